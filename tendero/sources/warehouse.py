@@ -94,6 +94,20 @@ class Warehouse:
             w = w.partitionBy("sale_month")
         w.parquet(f"{self.root}/{name}")
 
+    def write_rejects(self, load_id: int, rejects: DataFrame) -> None:
+        """Keep the rows a load set aside, with their reason, beside the
+        load. Overwriting the load's own folder makes a rerun idempotent."""
+        if not self.root:
+            raise RuntimeError("this warehouse is read-only")
+        rejects.write.mode("overwrite").parquet(f"{self.root}/load_rejects/load_id={load_id}")
+
+    def rejects(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.root}/load_rejects")
+        except AnalysisException:
+            return self.spark.createDataFrame(
+                [], "file_id long, row_pos long, reason string, load_id long")
+
 
 def star_sales(fact: DataFrame, dim_date: DataFrame, dim_branch: DataFrame,
                dim_product: DataFrame, dim_category: DataFrame,
