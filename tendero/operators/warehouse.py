@@ -31,12 +31,12 @@ WEEKDAY_NAMES = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado"
 
 # -- rejects and ids ----------------------------------------------------------
 
-def load_rejects(clean: DataFrame) -> DataFrame:
+def load_rejects(clean: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Clean rows that cannot be loaded: a null branch, product, category or
     payment method, listed in that order in ``reason``."""
     missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in DIM_FIELDS]
     return (clean.where(" OR ".join(f"{c} IS NULL" for c in DIM_FIELDS))
-            .select(*LINEAGE, F.concat_ws(",", *missing).alias("reason")))
+            .select(*LINEAGE, F.concat_ws(",", *missing).alias("reason"), *(extra or [])))
 
 
 def loadable(clean: DataFrame) -> DataFrame:
@@ -72,16 +72,26 @@ def assign_sale_id(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 # -- dimensions -----------------------------------------------------------------
+#
+# A batch may hold several ordered loads (column ``_load``: 1, 2, ... in
+# arrival order). New members are numbered by (first load that has them,
+# name), which is what loading the files one after another would give.
+
+def _with_load(df: DataFrame) -> DataFrame:
+    return df if "_load" in df.columns else df.withColumn("_load", F.lit(1))
+
 
 def _numbered(new_names: DataFrame, stored_ids: DataFrame, id_col: str) -> DataFrame:
-    """Give new names ids after the largest stored id, in name order. The
-    window runs over the (few) new names only."""
+    """Give new names ids after the largest stored id, in (first load, name)
+    order. The window runs over the few new names only."""
     top = stored_ids.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    return new_names.withColumn(id_col, top + F.row_number().over(Window.orderBy("name")).cast("long"))
+    order = Window.orderBy("_first_load", "name")
+    return new_names.withColumn(id_col, top + F.row_number().over(order).cast("long"))
 
 
 def _new_names(good: DataFrame, column: str, stored: DataFrame) -> DataFrame:
-    names = good.where(F.col(column).isNotNull()).select(F.col(column).alias("name")).distinct()
+    names = (_with_load(good).where(F.col(column).isNotNull())
+             .groupBy(F.col(column).alias("name")).agg(F.min("_load").alias("_first_load")))
     return names.join(bounded_broadcast(stored.select("name")), "name", "left_anti")
 
 
@@ -105,12 +115,14 @@ def new_payments(good: DataFrame, dim_payment: DataFrame) -> DataFrame:
 
 def new_products(good: DataFrame, dim_product: DataFrame, categories: DataFrame) -> DataFrame:
     """Products not yet stored, with new ids and the id of the category of
-    their first row by ``(sale_ts, file_id, row_pos)``. ``categories`` holds
-    stored and newly added categories. ``min_by`` aggregates partially, so a
-    product with a large share of the rows is combined before the shuffle."""
-    first = (good.where(F.col("product").isNotNull())
+    their first row by ``(sale_ts, file_id, row_pos)`` in the first load that
+    has them. ``categories`` holds stored and newly added categories. The
+    min of a struct aggregates partially, so a product holding a large share
+    of the rows is combined on each task before the shuffle."""
+    first = (_with_load(good).where(F.col("product").isNotNull())
              .groupBy(F.col("product").alias("name"))
-             .agg(F.min_by("category", F.struct("sale_ts", *LINEAGE)).alias("_category")))
+             .agg(F.min(F.struct("_load", "sale_ts", *LINEAGE, "category")).alias("_f"))
+             .select("name", F.col("_f._load").alias("_first_load"), F.col("_f.category").alias("_category")))
     fresh = first.join(bounded_broadcast(dim_product.select("name")), "name", "left_anti")
     numbered = _numbered(fresh, dim_product, "product_id")
     cats = bounded_broadcast(categories.select(F.col("name").alias("_category"), "category_id"))
@@ -147,21 +159,22 @@ def build_fact(clean: DataFrame, dim_branch: DataFrame, dim_product: DataFrame,
         "product": dim_product.select(F.col("name").alias("product"), "product_id"),
         "payment": dim_payment.select(F.col("name").alias("payment_method"), "payment_id"),
     })
+    extra = ["_load"] if "_load" in clean.columns else []
     return (clean
             .join(dims["branch"], "branch", "left")
             .join(dims["product"], "product", "left")
             .join(dims["payment"], "payment_method", "left")
-            .select(*LINEAGE, "sale_id", day_of("sale_ts").alias("sale_date"), "branch_id",
+            .select(*LINEAGE, *extra, "sale_id", day_of("sale_ts").alias("sale_date"), "branch_id",
                     "product_id", "payment_id", "quantity", "unit_price", "total", "stock"))
 
 
-def first_per_id(rows: DataFrame) -> DataFrame:
-    """The first row (smallest lineage) of each non-null ``sale_id``. A min of
-    the lineage struct aggregates partially, so a repeated id is combined on
-    each task before the shuffle."""
+def first_per_id(rows: DataFrame, order: list[str] = LINEAGE) -> DataFrame:
+    """The first row (smallest ``order``) of each non-null ``sale_id``. A min
+    of a struct aggregates partially, so a repeated id is combined on each
+    task before the shuffle."""
     return (rows.where(F.col("sale_id").isNotNull())
-            .groupBy("sale_id").agg(F.min(F.struct(*LINEAGE)).alias("_first"))
-            .select("sale_id", "_first.file_id", "_first.row_pos"))
+            .groupBy("sale_id").agg(F.min(F.struct(*order)).alias("_first"))
+            .select("sale_id", *[F.col(f"_first.{c}").alias(c) for c in order]))
 
 
 def insert_if_absent(batch: DataFrame, stored_facts: DataFrame) -> DataFrame:
@@ -173,135 +186,178 @@ def insert_if_absent(batch: DataFrame, stored_facts: DataFrame) -> DataFrame:
 
 # -- the loads ----------------------------------------------------------------
 
+@dataclass
+class Load:
+    """One load of a batch: its rank in arrival order, file name and source."""
+
+    rank: int
+    file_name: str
+    source_id: int | None = None
+    load_id: int | None = None
+    new_rows: int = 0
+
+
 @dataclass
 class LoadResult:
-    load_id: int | None
-    new_rows: int
+    loads: list[Load]
     rejects: DataFrame
     counts: dict[str, int]
 
+    @property
+    def load_id(self) -> int | None:
+        return self.loads[0].load_id if self.loads else None
+
+    @property
+    def new_rows(self) -> int:
+        return sum(l.new_rows for l in self.loads)
+
 
 def _append_dimensions(wh: Warehouse, good: DataFrame, brand_prefix: str) -> dict[str, int]:
     """Append new members of the five dimensions; returns rows written.
-    Categories go first, since new products look up their category id."""
+    Categories go before products, which look up their category id."""
     written = {}
-    branches = materialize(new_branches(good, wh.table("dim_branch"), brand_prefix))
-    written["branches"] = branches.count()
-    if written["branches"]:
-        wh.append("dim_branch", branches)
-    cats = materialize(new_categories(good, wh.table("dim_category")))
-    written["categories"] = cats.count()
-    if written["categories"]:
-        wh.append("dim_category", cats)
-    prods = materialize(new_products(good, wh.table("dim_product"), wh.table("dim_category")))
-    written["products"] = prods.count()
-    if written["products"]:
-        wh.append("dim_product", prods)
-    pays = materialize(new_payments(good, wh.table("dim_payment")))
-    written["payments"] = pays.count()
-    if written["payments"]:
-        wh.append("dim_payment", pays)
-    dates = materialize(new_dates(good, wh.table("dim_date")))
-    written["dates"] = dates.count()
-    if written["dates"]:
-        wh.append("dim_date", dates)
+    steps = [
+        ("branches", "dim_branch", lambda: new_branches(good, wh.table("dim_branch"), brand_prefix)),
+        ("categories", "dim_category", lambda: new_categories(good, wh.table("dim_category"))),
+        ("products", "dim_product",
+         lambda: new_products(good, wh.table("dim_product"), wh.table("dim_category"))),
+        ("payments", "dim_payment", lambda: new_payments(good, wh.table("dim_payment"))),
+        ("dates", "dim_date", lambda: new_dates(good, wh.table("dim_date"))),
+    ]
+    for key, table, build in steps:
+        rows = materialize(build())
+        written[key] = rows.count()
+        if written[key]:
+            wh.append(table, rows)
     return written
 
 
-def _append_facts(wh: Warehouse, good: DataFrame, load_id: int | None) -> None:
-    facts = build_fact(good, wh.table("dim_branch"), wh.table("dim_product"), wh.table("dim_payment"))
-    admitted = insert_if_absent(facts.select("sale_id", *LINEAGE), wh.table("fact_sales"))
-    new = facts.join(admitted, ["sale_id", *LINEAGE], "left_semi")
+def _append_facts(wh: Warehouse, good: DataFrame, load_ids: dict[int, int | None]) -> None:
+    """Append each batch sale id not stored yet, from its first good row by
+    (load rank, lineage), stamped with the id of the load holding it."""
+    facts = build_fact(_with_load(good), wh.table("dim_branch"), wh.table("dim_product"),
+                       wh.table("dim_payment"))
+    admitted = (first_per_id(facts.select("sale_id", "_load", *LINEAGE), ["_load", *LINEAGE])
+                .join(wh.table("fact_sales").select("sale_id"), "sale_id", "left_anti"))
+    ids = F.create_map(*[x for r, lid in load_ids.items() for x in (F.lit(r), F.lit(lid).cast("long"))])
+    new = (facts.join(admitted, ["sale_id", "_load", *LINEAGE], "left_semi")
+           .withColumn("load_id", F.element_at(ids, F.col("_load")))
+           .withColumn("sale_month", sale_month()))
     # Materialize before appending to the table the anti-join reads.
-    new = materialize(new.withColumn("load_id", F.lit(load_id).cast("long"))
-                      .withColumn("sale_month", sale_month()))
-    wh.append("fact_sales", new.drop(*LINEAGE))
+    new = materialize(new)
+    wh.append("fact_sales", new.drop(*LINEAGE, "_load"))
 
 
-def batch_profile(batch: DataFrame) -> DataFrame:
-    """Date range and distinct counts of a whole batch, rejected rows
-    included: the descriptive part of a history row."""
+def batch_profile(batch: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Date range and distinct counts of a whole batch (rejected rows
+    included): the descriptive part of a history row."""
     d = day_of("sale_ts")
-    return batch.agg(
+    return batch.groupBy(*(by or [])).agg(
         F.min(d).alias("period_start"), F.max(d).alias("period_end"),
-        F.count_distinct("branch").alias("branches"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("product").alias("products"))
-
-
-def record_load(wh: Warehouse, batch: DataFrame, load_id: int, file_name: str,
-                loaded_at: datetime, new_rows: int) -> DataFrame:
-    """The history row of one load; also appended to ``load_history``."""
-    row = batch_profile(batch).select(
-        F.lit(load_id).cast("long").alias("load_id"), F.lit(file_name).alias("file_name"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
-        F.lit(new_rows).cast("long").alias("new_rows"),
-        "period_start", "period_end",
-        F.col("branches").cast("long"), F.col("categories").cast("long"),
-        F.col("products").cast("long"))
-    row = materialize(row)
-    wh.append("load_history", row)
-    return row
-
-
-def _next_load_id(wh: Warehouse) -> int:
-    ids = (wh.table("load_history").select("load_id")
-           .unionByName(wh.table("load_journal").select("load_id")))
-    return int(ids.agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]) + 1
-
-
-def unfinished_load(wh: Warehouse, file_name: str, source_id: int | None = None) -> int | None:
-    """The id of a started load of ``file_name`` (and source) that has no
-    history row yet, if any."""
-    j = wh.table("load_journal").where(F.col("file_name") == file_name)
-    if source_id is not None:
-        j = j.where(F.col("source_id") == source_id)
-    open_ = j.join(wh.table("load_history").select("load_id"), "load_id", "left_anti")
-    r = open_.agg(F.max("load_id")).first()[0]
-    return int(r) if r is not None else None
+        F.count_distinct("branch").cast("long").alias("branches"),
+        F.count_distinct("category").cast("long").alias("categories"),
+        F.count_distinct("product").cast("long").alias("products"))
+
+
+def history_rows(spark, batch: DataFrame, loads: list[Load], loaded_at: datetime) -> DataFrame:
+    """One history row per load: its id, file name, time and new facts, with
+    the date range and distinct counts of its whole batch."""
+    meta = spark.createDataFrame(
+        [(l.rank, l.load_id, l.file_name, l.new_rows) for l in loads],
+        "_load int, load_id long, file_name string, new_rows long")
+    prof = batch_profile(_with_load(batch), ["_load"])
+    return (meta.join(prof, "_load", "left")
+            .select("load_id", "file_name", F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+                    "new_rows", "period_start", "period_end",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("branches", "categories", "products")]))
+
+
+def record_load(wh: Warehouse, batch: DataFrame, loads: list[Load], loaded_at: datetime) -> DataFrame:
+    """Append the history rows of ``loads`` to ``load_history``."""
+    rows = materialize(history_rows(wh.spark, batch, loads, loaded_at))
+    wh.append("load_history", rows)
+    return rows
+
+
+def _resolve_load_ids(wh: Warehouse, loads: list[Load], loaded_at: datetime) -> None:
+    """Reuse the id of an open (journaled, not logged) load of the same file
+    and source; give the others new ids and journal them."""
+    journal = wh.table("load_journal")
+    open_ = (journal.join(wh.table("load_history").select("load_id"), "load_id", "left_anti")
+             .select("load_id", "file_name", "source_id").collect())
+    used: set[int] = set()
+    for l in loads:
+        for r in sorted(open_, key=lambda r: r["load_id"]):
+            if r["file_name"] == l.file_name and r["source_id"] == l.source_id and r["load_id"] not in used:
+                l.load_id = r["load_id"]
+                used.add(r["load_id"])
+                break
+    fresh = [l for l in loads if l.load_id is None]
+    if fresh:
+        ids = (wh.table("load_history").select("load_id").unionByName(journal.select("load_id"))
+               .agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0])
+        for i, l in enumerate(fresh, start=1):
+            l.load_id = int(ids) + i
+        wh.append("load_journal", wh.spark.createDataFrame(
+            [(l.load_id, l.file_name, l.source_id, loaded_at) for l in fresh],
+            "load_id long, file_name string, source_id long, started_at timestamp_ntz"))
+
+
+def load_batches(wh: Warehouse, clean: DataFrame, loads: list[Load],
+                 loaded_at: datetime | None = None, brand_prefix: str = BRAND_PREFIX) -> LoadResult:
+    """Load clean rows holding one or more ordered loads (column ``_load``
+    with the rank of each of ``loads``) as if each were loaded after the
+    previous one.
+
+    Order of writes: journal rows, rejects, new dimension members, new facts,
+    history rows. Running it again after a stop finishes the open loads:
+    members and facts already written are stored, so they are not written
+    twice, and each load's ``new_rows`` counts the facts of both runs."""
+    loaded_at = loaded_at or datetime.now().replace(microsecond=0)
+    batch = materialize(assign_sale_id(_with_load(clean), by=["_load"]))
+    _resolve_load_ids(wh, loads, loaded_at)
+    by_rank = {l.rank: l.load_id for l in loads}
+    ids = F.create_map(*[x for r, lid in by_rank.items() for x in (F.lit(r), F.lit(lid).cast("long"))])
+    rejects = load_rejects(batch.withColumn("load_id", F.element_at(ids, F.col("_load"))),
+                           extra=["load_id"])
+    wh.write_rejects(rejects)
+    good = loadable(batch)
+    counts = _append_dimensions(wh, good, brand_prefix)
+    _append_facts(wh, good, by_rank)
+    appended = {r["load_id"]: r["n"] for r in wh.table("fact_sales")
+                .where(F.col("load_id").isin(list(by_rank.values())))
+                .groupBy("load_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for l in loads:
+        l.new_rows = int(appended.get(l.load_id, 0))
+    record_load(wh, batch, loads, loaded_at)
+    return LoadResult(loads=loads, rejects=rejects.drop("load_id"), counts=counts)
 
 
 def star_incremental_load(wh: Warehouse, clean: DataFrame, file_name: str,
                           loaded_at: datetime | None = None, brand_prefix: str = BRAND_PREFIX,
                           source_id: int | None = None) -> LoadResult:
-    """Add a clean batch to the warehouse and log it.
-
-    Order of writes: journal row, new dimension members, new facts, history
-    row. Running it again after a stop resumes the open load of the same
-    file: members and facts already written are stored and so not written
-    again, and ``new_rows`` counts the facts of both runs."""
-    loaded_at = loaded_at or datetime.now().replace(microsecond=0)
-    batch = materialize(assign_sale_id(clean))
-    load_id = unfinished_load(wh, file_name, source_id)
-    if load_id is None:
-        load_id = _next_load_id(wh)
-        journal = wh.spark.createDataFrame(
-            [(load_id, file_name, source_id, loaded_at)],
-            "load_id long, file_name string, source_id long, started_at timestamp_ntz")
-        wh.append("load_journal", journal)
-    good = loadable(batch)
-    rejects = load_rejects(batch)
-    wh.write_rejects(load_id, rejects)
-    counts = _append_dimensions(wh, good, brand_prefix)
-    _append_facts(wh, good, load_id)
-    new_rows = wh.table("fact_sales").where(F.col("load_id") == load_id).count()
-    record_load(wh, batch, load_id, file_name, loaded_at, new_rows)
-    return LoadResult(load_id=load_id, new_rows=new_rows, rejects=rejects, counts=counts)
+    """Add one clean batch to the warehouse and log it (see
+    :func:`load_batches`). Loading the same batch again appends nothing,
+    returns 0 and still logs."""
+    return load_batches(wh, clean.withColumn("_load", F.lit(1)),
+                        [Load(rank=1, file_name=file_name, source_id=source_id)], loaded_at, brand_prefix)
 
 
 def star_initial_load(wh: Warehouse, clean: DataFrame, brand_prefix: str = BRAND_PREFIX) -> LoadResult:
     """Build the five dimensions and the facts into an empty warehouse.
-    Returns the rows written to each dimension, the distinct sale dates and
-    the number of rows loaded (not rejected)."""
-    batch = materialize(assign_sale_id(clean))
+    Counts: rows written to each dimension, distinct sale dates and rows
+    loaded (not rejected). No history row is written."""
+    batch = materialize(assign_sale_id(_with_load(clean), by=["_load"]))
     good = loadable(batch)
-    wh.write_rejects(0, load_rejects(batch))
+    rejects = load_rejects(batch)
+    wh.write_rejects(rejects.withColumn("load_id", F.lit(0).cast("long")))
     counts = _append_dimensions(wh, good, brand_prefix)
-    _append_facts(wh, good, None)
+    _append_facts(wh, good, {1: None})
     stats = good.agg(F.count_distinct(day_of("sale_ts")).alias("dates"),
                      F.count(F.lit(1)).alias("input_rows")).first()
     counts = {**counts, "dates": int(stats["dates"]), "input_rows": int(stats["input_rows"])}
-    return LoadResult(load_id=None, new_rows=0, rejects=load_rejects(batch), counts=counts)
+    return LoadResult(loads=[], rejects=rejects, counts=counts)
 
 
 # -- reading back -------------------------------------------------------------

@@ -94,12 +94,14 @@ class Warehouse:
             w = w.partitionBy("sale_month")
         w.parquet(f"{self.root}/{name}")
 
-    def write_rejects(self, load_id: int, rejects: DataFrame) -> None:
-        """Keep the rows a load set aside, with their reason, beside the
-        load. Overwriting the load's own folder makes a rerun idempotent."""
+    def write_rejects(self, rejects: DataFrame) -> None:
+        """Keep the rows loads set aside, with their reason, beside the loads
+        (partitioned by ``load_id``). Only the partitions of these loads are
+        overwritten, so a rerun of a load replaces its own rejects."""
         if not self.root:
             raise RuntimeError("this warehouse is read-only")
-        rejects.write.mode("overwrite").parquet(f"{self.root}/load_rejects/load_id={load_id}")
+        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id").parquet(f"{self.root}/load_rejects"))
 
     def rejects(self) -> DataFrame:
         try:
