@@ -178,3 +178,153 @@ def export_clean(spark: SparkSession, folder: str, out: str | None = None, fmt:
     rows = an.filter_sales(clean(spark, folder).rows, start, end, branches, categories)
     export_sales(rows, out, fmt=fmt, overwrite=overwrite)
     return read_export(spark, out, fmt=fmt)
+
+
+# -- SQL stating the same results, for DuckDB over the upload tables ----------
+
+_WS = r"[\s\x{0B}\x{85}\pZ]"
+_REQUIRED = "['FECHA', 'SUCURSAL', 'PRODUCTO', 'CATEGORIA', 'CANTIDAD', 'PRECIO_UNITARIO', " \
+            "'TOTAL_VENTA', 'STOCK_ACTUAL', 'METODO_PAGO']"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _title(expr: str) -> str:
+    return (f"array_to_string(list_transform(regexp_extract_all({expr}, '(\\p{{L}}+|\\P{{L}}+)'), "
+            f"lambda w: CASE WHEN regexp_matches(w, '^\\p{{L}}') THEN upper(w[1]) || lower(w[2:]) ELSE w END), '')")
+
+
+def _number(expr: str) -> str:
+    s = _strip(expr)
+    return (f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({s} AS DOUBLE)) THEN TRY_CAST({s} AS DOUBLE) END)")
+
+
+def _sale_ts(expr: str) -> str:
+    s = _strip(expr)
+    date = ("([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}"
+            "|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})")
+    pattern = date + "( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)?"
+    p = f"string_split_regex({s}, '[-/ :]')"
+    yf = f"(length({p}[1]) = 4)"
+
+    def part(i: int) -> str:
+        return f"lpad(coalesce({p}[{i}], '0'), 2, '0')"
+
+    text = (f"(CASE WHEN {yf} THEN {p}[1] ELSE {p}[3] END) || '-' || {part(2)} || '-' || "
+            f"lpad(CASE WHEN {yf} THEN {p}[3] ELSE {p}[1] END, 2, '0') || ' ' || "
+            f"{part(4)} || ':' || {part(5)} || ':' || {part(6)}")
+    return (f"(CASE WHEN regexp_full_match({s}, '{pattern}') "
+            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END)")
+
+
+ACCEPTED_ROWS_SQL = f"""accepted AS (
+  SELECT r.* FROM workbook_rows r JOIN workbook_files f ON r.file_id = f.file_id
+  WHERE list_has_all(list_transform(f.header, lambda h: upper(h)), {_REQUIRED}))"""
+
+
+def _alias(field: str) -> str:
+    return (f"(SELECT alias, min(canonical) AS canonical FROM value_aliases "
+            f"WHERE field = '{field}' GROUP BY alias)")
+
+
+READ_WORKBOOKS_SQL = f"WITH {ACCEPTED_ROWS_SQL} SELECT * FROM accepted"
+
+CONFORM_COLUMNS_SQL = f"""WITH h AS (SELECT file_id, list_transform(header, lambda x: upper(x)) AS header_upper
+                                     FROM workbook_files)
+SELECT file_id, header_upper,
+       list_filter({_REQUIRED}, lambda x: NOT list_contains(header_upper, x)) AS missing,
+       list_contains(header_upper, 'ID_VENTA') AS has_id,
+       len(list_filter({_REQUIRED}, lambda x: NOT list_contains(header_upper, x))) = 0 AS valid
+FROM h"""
+
+_CELL_LIST = ", ".join(["sale_id", "sale_ts", "branch", "product", "category", "quantity",
+                        "unit_price", "total", "stock", "payment_method", "note"])
+
+PROFILE_NULLS_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+c AS (SELECT {", ".join(f"count_if({x} IS NULL) AS {x}" for x in _CELL_LIST.split(", "))} FROM accepted)
+SELECT column_name, CAST(nulls AS BIGINT) AS nulls
+FROM (UNPIVOT c ON {_CELL_LIST} INTO NAME column_name VALUE nulls) WHERE nulls > 0"""
+
+PROFILE_DATASET_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT COUNT(*) AS rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {_CELL_LIST} FROM accepted)) AS duplicates,
+       CAST(SUM({" + ".join(f"CAST({x} IS NULL AS INTEGER)" for x in _CELL_LIST.split(", "))}) AS BIGINT) AS null_cells,
+       count_if({_number("quantity")} <= 0) AS quantity_le_zero,
+       count_if({_number("stock")} < 0) AS stock_negative,
+       COUNT(DISTINCT category) AS distinct_categories,
+       COUNT(DISTINCT branch) AS distinct_branches,
+       COUNT(DISTINCT payment_method) AS distinct_payments
+FROM accepted"""
+
+DROP_EXACT_DUPLICATES_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT file_id, row_pos FROM (
+  SELECT file_id, row_pos, ROW_NUMBER() OVER (PARTITION BY {_CELL_LIST} ORDER BY file_id, row_pos) AS n
+  FROM accepted) WHERE n = 1"""
+
+PARSE_DATES_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT file_id, row_pos, ts AS sale_ts FROM (
+  SELECT file_id, row_pos, {_sale_ts("sale_ts")} AS ts FROM accepted) WHERE ts IS NOT NULL"""
+
+CANONICALIZE_CATEGORY_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT r.file_id, r.row_pos,
+       CASE WHEN r.category IS NULL THEN NULL WHEN a.canonical IS NOT NULL THEN a.canonical
+            ELSE {_title("r.category")} END AS category
+FROM accepted r LEFT JOIN {_alias("category")} a ON lower({_strip("r.category")}) = a.alias"""
+
+CANONICALIZE_BRANCH_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT r.file_id, r.row_pos,
+       CASE WHEN r.branch IS NULL THEN NULL WHEN a.canonical IS NOT NULL THEN a.canonical
+            ELSE {_title("r.branch")} END AS branch
+FROM accepted r LEFT JOIN {_alias("branch")} a
+  ON replace(lower({_strip("r.branch")}), '  ', ' ') = a.alias"""
+
+CANONICALIZE_PAYMENT_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT r.file_id, r.row_pos,
+       CASE WHEN r.payment_method IS NULL THEN NULL WHEN a.canonical IS NOT NULL THEN a.canonical
+            ELSE {_title("r.payment_method")} END AS payment_method
+FROM accepted r LEFT JOIN {_alias("payment")} a ON lower({_strip("r.payment_method")}) = a.alias"""
+
+IMPUTE_PAYMENT_SQL = f"""WITH p AS ({CANONICALIZE_PAYMENT_SQL})
+SELECT file_id, row_pos, coalesce(payment_method, 'Efectivo') AS payment_method FROM p"""
+
+_NORMALIZED_PRODUCT = _title(f"regexp_replace({_strip('product')}, '{_WS}+', ' ', 'g')")
+
+NORMALIZE_PRODUCT_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT file_id, row_pos, {_NORMALIZED_PRODUCT} AS product FROM accepted"""
+
+COERCE_NUMERIC_SQL = f"""WITH {ACCEPTED_ROWS_SQL}
+SELECT file_id, row_pos, {_number("quantity")} AS quantity, {_number("unit_price")} AS unit_price,
+       {_number("total")} AS total, {_number("stock")} AS stock
+FROM accepted"""
+
+IMPUTE_PRICE_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+t AS (SELECT file_id, row_pos, {_NORMALIZED_PRODUCT} AS product, {_number("unit_price")} AS price
+      FROM accepted),
+m AS (SELECT product, median(price) AS med FROM t
+      WHERE product IS NOT NULL AND price IS NOT NULL GROUP BY product)
+SELECT t.file_id, t.row_pos, coalesce(t.price, m.med) AS unit_price
+FROM t LEFT JOIN m ON t.product = m.product"""
+
+IMPUTE_STOCK_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+t AS (SELECT file_id, row_pos, {_number("stock")} AS stock FROM accepted)
+SELECT file_id, row_pos, coalesce(stock, (SELECT median(stock) FROM t)) AS stock FROM t"""
+
+DROP_INVALID_QUANTITY_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+t AS (SELECT file_id, row_pos, {_number("quantity")} AS quantity FROM accepted)
+SELECT * FROM t WHERE quantity > 0"""
+
+CLAMP_STOCK_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+t AS (SELECT file_id, row_pos, {_number("stock")} AS stock FROM accepted)
+SELECT file_id, row_pos, CASE WHEN stock < 0 THEN 0.0 ELSE stock END AS stock FROM t"""
+
+RECOMPUTE_TOTAL_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+t AS (SELECT file_id, row_pos, {_number("quantity")} AS q, {_number("unit_price")} AS p FROM accepted)
+SELECT file_id, row_pos, CAST(round_even(q * p * 100, 0) / 100 AS DECIMAL(18,2)) AS total FROM t"""
+
+APPROX_PRICE_MEDIANS_CHECK_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+t AS (SELECT {_NORMALIZED_PRODUCT} AS product, {_number("unit_price")} AS price FROM accepted)
+SELECT product, COUNT(*) AS prices, list(price) AS price_values
+FROM t WHERE product IS NOT NULL AND price IS NOT NULL GROUP BY product"""
