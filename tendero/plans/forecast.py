@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import forecast as fo
-from .analytics import star_sales
+from .analytics import STAR_SALES_SQL, star_sales
 
 
 def demand_series(spark: SparkSession, folder: str, grain: str = "daily",
@@ -59,3 +59,15 @@ def forecast_total_demand(spark: SparkSession, folder: str, horizon: int = 30) -
 def forecast_by_grain(spark: SparkSession, folder: str, grain: str = "weekly", horizon: int = 30) -> DataFrame:
     series = fo.demand_series(star_sales(spark, folder), grain)
     return fo.forecast_demand(series, ["product"], horizon, grain).forecast
+
+
+# -- SQL stating the same results, for DuckDB over the stored tables ----------
+
+DEMAND_SERIES_SQL = f"""WITH {STAR_SALES_SQL}
+SELECT product, CAST(sale_ts AS DATE) AS ds, CAST(SUM(CAST(quantity AS DECIMAL(28,9))) AS DOUBLE) AS y
+FROM star WHERE product IS NOT NULL GROUP BY 1, 2"""
+
+FORECAST_ELIGIBILITY_SQL = f"""WITH s AS ({DEMAND_SERIES_SQL})
+SELECT product, COUNT(*) AS points, COUNT(*) >= 10 AS eligible,
+       CASE WHEN COUNT(*) < 10 THEN 'fewer than 10 points' END AS reason
+FROM s GROUP BY product"""

@@ -18,6 +18,8 @@ from ..operators import warehouse as wo
 from ..session import scratch_dir
 from ..sources.warehouse import Warehouse, read_star as star_read, read_star_period as star_period
 from . import cleaning as cp
+from .analytics import STAR_SALES_SQL
+from .cleaning import ACCEPTED_ROWS_SQL
 
 DEFAULT_FILE_NAME = "batch"
 
@@ -146,3 +148,42 @@ def star_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     return wo.star_consistency_check(
         wh.table("fact_sales"), wh.table("dim_date"), wh.table("dim_branch"),
         wh.table("dim_product"), wh.table("dim_category"), wh.table("dim_payment"))
+
+
+# -- SQL stating the same results, for DuckDB over the stored tables ----------
+
+READ_STAR_SQL = f"WITH {STAR_SALES_SQL} SELECT * FROM star"
+
+READ_STAR_PERIOD_SQL = f"""WITH {STAR_SALES_SQL}
+SELECT * FROM star WHERE CAST(sale_ts AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"""
+
+RELOAD_LOAD_SQL = f"""WITH {STAR_SALES_SQL},
+newest AS (SELECT period_start, period_end FROM load_history
+           ORDER BY loaded_at DESC, load_id DESC LIMIT 1)
+SELECT star.* FROM star, newest
+WHERE CAST(sale_ts AS DATE) BETWEEN newest.period_start AND newest.period_end"""
+
+LOAD_HISTORY_SQL = """SELECT file_name, loaded_at, new_rows, period_start, period_end, branches,
+       categories, products FROM load_history"""
+
+STAR_CONSISTENCY_CHECK_SQL = """WITH f AS (
+  SELECT d.date_id IS NULL AS md, b.branch_id IS NULL AS mb, p.product_id IS NULL AS mp,
+         p.product_id IS NOT NULL AND c.category_id IS NULL AS mc, m.payment_id IS NULL AS mm
+  FROM fact_sales s
+  LEFT JOIN dim_date d ON s.sale_date = d.date_id
+  LEFT JOIN dim_branch b ON s.branch_id = b.branch_id
+  LEFT JOIN dim_product p ON s.product_id = p.product_id
+  LEFT JOIN dim_category c ON p.category_id = c.category_id
+  LEFT JOIN dim_payment m ON s.payment_id = m.payment_id),
+c AS (SELECT count_if(md) AS missing_date, count_if(mb) AS missing_branch,
+             count_if(mp) AS missing_product, count_if(mc) AS missing_category,
+             count_if(mm) AS missing_payment FROM f)
+SELECT reason, CAST(facts AS BIGINT) AS facts
+FROM (UNPIVOT c ON missing_date, missing_branch, missing_product, missing_category, missing_payment
+      INTO NAME reason VALUE facts) WHERE facts > 0"""
+
+INSERT_IF_ABSENT_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+firsts AS (SELECT sale_id, min({{'f': file_id, 'r': row_pos}}) AS first
+           FROM accepted WHERE sale_id IS NOT NULL GROUP BY sale_id)
+SELECT sale_id, first.f AS file_id, first.r AS row_pos FROM firsts
+WHERE sale_id NOT IN (SELECT sale_id FROM fact_sales)"""
