@@ -81,14 +81,22 @@ def _alias_key(column: str) -> F.Column:
     return key
 
 
-def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | None = None) -> DataFrame:
+def checked_aliases(aliases: DataFrame) -> DataFrame:
+    """The alias table after one size check: broadcast when small. Lookups
+    derived from it are never larger, so they may be broadcast as well."""
+    return bounded_broadcast(aliases)
+
+
+def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | None = None,
+                 checked: bool = False) -> DataFrame:
     """Replace ``column`` by its canonical name when its key (stripped,
     lower-cased; for branches also with double spaces squeezed once) is a
     listed alias; otherwise title-case the original, untrimmed cell. Null
     stays null. The alias table is a small lookup, broadcast after a size
-    check."""
+    check (``checked`` says the caller already made it)."""
     field = field or ALIAS_FIELDS[column]
-    lookup = bounded_broadcast(alias_lookup(aliases, field))
+    lookup = alias_lookup(aliases, field)
+    lookup = F.broadcast(lookup) if checked else bounded_broadcast(lookup)
     return (df.withColumn("_key", _alias_key(column))
             .join(lookup, "_key", "left")
             .withColumn(column, F.when(F.col(column).isNull(), F.lit(None).cast("string"))
@@ -97,16 +105,16 @@ def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | No
             .drop("_key", "_canon"))
 
 
-def canonicalize_category(df: DataFrame, aliases: DataFrame) -> DataFrame:
-    return canonicalize(df, aliases, "category")
+def canonicalize_category(df: DataFrame, aliases: DataFrame, checked: bool = False) -> DataFrame:
+    return canonicalize(df, aliases, "category", checked=checked)
 
 
-def canonicalize_branch(df: DataFrame, aliases: DataFrame) -> DataFrame:
-    return canonicalize(df, aliases, "branch")
+def canonicalize_branch(df: DataFrame, aliases: DataFrame, checked: bool = False) -> DataFrame:
+    return canonicalize(df, aliases, "branch", checked=checked)
 
 
-def canonicalize_payment(df: DataFrame, aliases: DataFrame) -> DataFrame:
-    return canonicalize(df, aliases, "payment_method")
+def canonicalize_payment(df: DataFrame, aliases: DataFrame, checked: bool = False) -> DataFrame:
+    return canonicalize(df, aliases, "payment_method", checked=checked)
 
 
 def normalize_product(df: DataFrame) -> DataFrame:
@@ -190,9 +198,11 @@ def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str]) -> DataFrame:
           .withColumn("_raw_payment", F.col("payment_method"))
           .withColumn("sale_ts", parse_sale_ts("sale_ts"))
           .withColumn("_date_ok", F.col("sale_ts").isNotNull()))
-    df = canonicalize_category(df, aliases)
-    df = canonicalize_branch(df, aliases)
-    df = canonicalize_payment(df, aliases)
+    small = checked_aliases(aliases)
+    checked = small is not aliases
+    df = canonicalize_category(df, small, checked)
+    df = canonicalize_branch(df, small, checked)
+    df = canonicalize_payment(df, small, checked)
     df = normalize_product(df)
     df = coerce_numeric(df)
     return (df.withColumn("_price_was_null", F.col("unit_price").isNull())

@@ -81,6 +81,36 @@ def _with_load(df: DataFrame) -> DataFrame:
     return df if "_load" in df.columns else df.withColumn("_load", F.lit(1))
 
 
+def _loadable_flag() -> F.Column:
+    return F.coalesce(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in DIM_FIELDS)), F.lit(False))
+
+
+MEMBER_KINDS = {"branch": "branch", "category": "category", "product": "product",
+                "payment": "payment_method"}
+
+
+def batch_members(batch: DataFrame) -> DataFrame:
+    """Every distinct dimension value of a batch, per load, in one pass.
+
+    Rows ``(kind, name, _load, loadable, first)``: ``kind`` is branch,
+    category, product, payment or date (``name`` then holds the date as
+    yyyy-MM-dd); ``loadable`` says whether a row that a load keeps has it;
+    for products ``first`` is the first such row by (sale_ts, lineage) with
+    its category. The result is as small as the set of distinct names, so
+    every dimension and the history profile are derived from it without
+    reading the batch again."""
+    b = _with_load(batch).withColumn("_ok", _loadable_flag())
+    kinds = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("name")) for k, c in MEMBER_KINDS.items()]
+    kinds.append(F.struct(F.lit("date").alias("kind"),
+                          F.date_format(day_of("sale_ts"), "yyyy-MM-dd").alias("name")))
+    m = (b.select("_load", "_ok", "sale_ts", *LINEAGE, "category", F.explode(F.array(*kinds)).alias("m"))
+         .where(F.col("m.name").isNotNull()))
+    first = F.when(F.col("_ok") & (F.col("m.kind") == "product"),
+                   F.struct("sale_ts", *LINEAGE, "category"))
+    return (m.groupBy(F.col("m.kind").alias("kind"), F.col("m.name").alias("name"), "_load")
+            .agg(F.max("_ok").alias("loadable"), F.min(first).alias("first")))
+
+
 def _numbered(new_names: DataFrame, stored_ids: DataFrame, id_col: str) -> DataFrame:
     """Give new names ids after the largest stored id, in (first load, name)
     order. The window runs over the few new names only."""
@@ -89,46 +119,64 @@ def _numbered(new_names: DataFrame, stored_ids: DataFrame, id_col: str) -> DataF
     return new_names.withColumn(id_col, top + F.row_number().over(order).cast("long"))
 
 
-def _new_names(good: DataFrame, column: str, stored: DataFrame) -> DataFrame:
-    names = (_with_load(good).where(F.col(column).isNotNull())
-             .groupBy(F.col(column).alias("name")).agg(F.min("_load").alias("_first_load")))
+def _new_names(members: DataFrame, kind: str, stored: DataFrame) -> DataFrame:
+    names = (members.where((F.col("kind") == kind) & F.col("loadable"))
+             .groupBy("name").agg(F.min("_load").alias("_first_load")))
     return names.join(bounded_broadcast(stored.select("name")), "name", "left_anti")
 
 
-def new_branches(good: DataFrame, dim_branch: DataFrame, brand_prefix: str = BRAND_PREFIX) -> DataFrame:
+def new_branches(members: DataFrame, dim_branch: DataFrame, brand_prefix: str = BRAND_PREFIX) -> DataFrame:
     """Branches not yet stored, with new ids and their district (the name
-    with every occurrence of the brand prefix removed)."""
-    new = _numbered(_new_names(good, "branch", dim_branch), dim_branch, "branch_id")
+    with every occurrence of the brand prefix removed). ``members`` comes
+    from :func:`batch_members`."""
+    new = _numbered(_new_names(members, "branch", dim_branch), dim_branch, "branch_id")
     return new.select("branch_id", "name",
                       F.replace(F.col("name"), F.lit(brand_prefix), F.lit("")).alias("district"))
 
 
-def new_categories(good: DataFrame, dim_category: DataFrame) -> DataFrame:
-    return _numbered(_new_names(good, "category", dim_category), dim_category,
+def new_categories(members: DataFrame, dim_category: DataFrame) -> DataFrame:
+    return _numbered(_new_names(members, "category", dim_category), dim_category,
                      "category_id").select("category_id", "name")
 
 
-def new_payments(good: DataFrame, dim_payment: DataFrame) -> DataFrame:
-    return _numbered(_new_names(good, "payment_method", dim_payment), dim_payment,
+def new_payments(members: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    return _numbered(_new_names(members, "payment", dim_payment), dim_payment,
                      "payment_id").select("payment_id", "name")
 
 
-def new_products(good: DataFrame, dim_product: DataFrame, categories: DataFrame) -> DataFrame:
+def new_products(members: DataFrame, dim_product: DataFrame, categories: DataFrame) -> DataFrame:
     """Products not yet stored, with new ids and the id of the category of
     their first row by ``(sale_ts, file_id, row_pos)`` in the first load that
-    has them. ``categories`` holds stored and newly added categories. The
-    min of a struct aggregates partially, so a product holding a large share
-    of the rows is combined on each task before the shuffle."""
-    first = (_with_load(good).where(F.col("product").isNotNull())
-             .groupBy(F.col("product").alias("name"))
-             .agg(F.min(F.struct("_load", "sale_ts", *LINEAGE, "category")).alias("_f"))
-             .select("name", F.col("_f._load").alias("_first_load"), F.col("_f.category").alias("_category")))
+    has them. ``categories`` holds stored and newly added categories."""
+    first = (members.where((F.col("kind") == "product") & F.col("loadable"))
+             .groupBy("name").agg(F.min(F.struct("_load", "first")).alias("_f"))
+             .select("name", F.col("_f._load").alias("_first_load"),
+                     F.col("_f.first.category").alias("_category")))
     fresh = first.join(bounded_broadcast(dim_product.select("name")), "name", "left_anti")
     numbered = _numbered(fresh, dim_product, "product_id")
     cats = bounded_broadcast(categories.select(F.col("name").alias("_category"), "category_id"))
     return numbered.join(cats, "_category", "left").select("product_id", "name", "category_id")
 
 
+def new_dates(members: DataFrame, dim_date: DataFrame) -> DataFrame:
+    observed = (members.where((F.col("kind") == "date") & F.col("loadable"))
+                .select(F.col("name").cast("date").alias("date_id")).distinct())
+    return calendar(observed.join(bounded_broadcast(dim_date.select("date_id")), "date_id", "left_anti"))
+
+
+def batch_profile(members: DataFrame) -> DataFrame:
+    """Per load: date range and distinct branches, categories and products
+    of the whole batch (rejected rows included), the descriptive part of a
+    history row."""
+    k = F.col("kind")
+    return members.groupBy("_load").agg(
+        F.min(F.when(k == "date", F.col("name"))).cast("date").alias("period_start"),
+        F.max(F.when(k == "date", F.col("name"))).cast("date").alias("period_end"),
+        F.count_if(k == "branch").cast("long").alias("branches"),
+        F.count_if(k == "category").cast("long").alias("categories"),
+        F.count_if(k == "product").cast("long").alias("products"))
+
+
 def calendar(dates: DataFrame, column: str = "date_id") -> DataFrame:
     """Calendar attributes with Spanish month and weekday names; ``iso_week``
     is the ISO 8601 week (weeks start on Monday)."""
@@ -143,11 +191,6 @@ def calendar(dates: DataFrame, column: str = "date_id") -> DataFrame:
     )
 
 
-def new_dates(good: DataFrame, dim_date: DataFrame) -> DataFrame:
-    observed = good.select(day_of("sale_ts").alias("date_id")).where("date_id IS NOT NULL").distinct()
-    return calendar(observed.join(bounded_broadcast(dim_date.select("date_id")), "date_id", "left_anti"))
-
-
 # -- facts ------------------------------------------------------------------------
 
 def build_fact(clean: DataFrame, dim_branch: DataFrame, dim_product: DataFrame,
@@ -168,20 +211,41 @@ def build_fact(clean: DataFrame, dim_branch: DataFrame, dim_product: DataFrame,
                     "product_id", "payment_id", "quantity", "unit_price", "total", "stock"))
 
 
-def first_per_id(rows: DataFrame, order: list[str] = LINEAGE) -> DataFrame:
-    """The first row (smallest ``order``) of each non-null ``sale_id``. A min
-    of a struct aggregates partially, so a repeated id is combined on each
-    task before the shuffle."""
+FACT_COLUMNS = ["sale_date", "branch_id", "product_id", "payment_id", "quantity", "unit_price",
+                "total", "stock"]
+
+
+def first_per_id(rows: DataFrame, order: list[str] = LINEAGE, carry: list[str] | None = None) -> DataFrame:
+    """The first row (smallest ``order``) of each non-null ``sale_id``, with
+    the ``carry`` columns of that row. A min of a struct aggregates
+    partially, so a repeated id is combined on each task before the
+    shuffle."""
+    carry = carry or []
     return (rows.where(F.col("sale_id").isNotNull())
-            .groupBy("sale_id").agg(F.min(F.struct(*order)).alias("_first"))
-            .select("sale_id", *[F.col(f"_first.{c}").alias(c) for c in order]))
+            .groupBy("sale_id").agg(F.min(F.struct(*order, *carry)).alias("_first"))
+            .select("sale_id", *[F.col(f"_first.{c}").alias(c) for c in order + carry]))
+
+
+def not_stored(candidates: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """Candidates (one row per ``sale_id``) whose id no stored fact has.
+
+    When the candidate ids pass a size check they are broadcast and the
+    stored ids are only scanned against them, so the stored facts are never
+    shuffled; a larger batch falls back to a shuffled anti-join."""
+    ids = candidates.select("sale_id")
+    checked = bounded_broadcast(ids)
+    if checked is ids:
+        return candidates.join(stored_facts.select("sale_id"), "sale_id", "left_anti")
+    hits = stored_facts.select("sale_id").join(checked, "sale_id", "left_semi")
+    # At most one hit per candidate id, so this side is bounded by the same check.
+    return candidates.join(F.broadcast(hits), "sale_id", "left_anti")
 
 
 def insert_if_absent(batch: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """``(sale_id, file_id, row_pos)`` of each batch id that no stored fact
     has, with the lineage of its first batch row. Stored ids win whatever
     their content; later copies in the batch are ignored."""
-    return first_per_id(batch).join(stored_facts.select("sale_id"), "sale_id", "left_anti")
+    return not_stored(materialize(first_per_id(batch)), stored_facts)
 
 
 # -- the loads ----------------------------------------------------------------
@@ -212,17 +276,17 @@ class LoadResult:
         return sum(l.new_rows for l in self.loads)
 
 
-def _append_dimensions(wh: Warehouse, good: DataFrame, brand_prefix: str) -> dict[str, int]:
+def _append_dimensions(wh: Warehouse, members: DataFrame, brand_prefix: str) -> dict[str, int]:
     """Append new members of the five dimensions; returns rows written.
     Categories go before products, which look up their category id."""
     written = {}
     steps = [
-        ("branches", "dim_branch", lambda: new_branches(good, wh.table("dim_branch"), brand_prefix)),
-        ("categories", "dim_category", lambda: new_categories(good, wh.table("dim_category"))),
+        ("branches", "dim_branch", lambda: new_branches(members, wh.table("dim_branch"), brand_prefix)),
+        ("categories", "dim_category", lambda: new_categories(members, wh.table("dim_category"))),
         ("products", "dim_product",
-         lambda: new_products(good, wh.table("dim_product"), wh.table("dim_category"))),
-        ("payments", "dim_payment", lambda: new_payments(good, wh.table("dim_payment"))),
-        ("dates", "dim_date", lambda: new_dates(good, wh.table("dim_date"))),
+         lambda: new_products(members, wh.table("dim_product"), wh.table("dim_category"))),
+        ("payments", "dim_payment", lambda: new_payments(members, wh.table("dim_payment"))),
+        ("dates", "dim_date", lambda: new_dates(members, wh.table("dim_date"))),
     ]
     for key, table, build in steps:
         rows = materialize(build())
@@ -237,35 +301,22 @@ def _append_facts(wh: Warehouse, good: DataFrame, load_ids: dict[int, int | None
     (load rank, lineage), stamped with the id of the load holding it."""
     facts = build_fact(_with_load(good), wh.table("dim_branch"), wh.table("dim_product"),
                        wh.table("dim_payment"))
-    admitted = (first_per_id(facts.select("sale_id", "_load", *LINEAGE), ["_load", *LINEAGE])
-                .join(wh.table("fact_sales").select("sale_id"), "sale_id", "left_anti"))
+    first = materialize(first_per_id(facts, ["_load", *LINEAGE], FACT_COLUMNS))
     ids = F.create_map(*[x for r, lid in load_ids.items() for x in (F.lit(r), F.lit(lid).cast("long"))])
-    new = (facts.join(admitted, ["sale_id", "_load", *LINEAGE], "left_semi")
+    new = (not_stored(first, wh.table("fact_sales"))
            .withColumn("load_id", F.element_at(ids, F.col("_load")))
            .withColumn("sale_month", sale_month()))
     # Materialize before appending to the table the anti-join reads.
-    new = materialize(new)
-    wh.append("fact_sales", new.drop(*LINEAGE, "_load"))
-
-
-def batch_profile(batch: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Date range and distinct counts of a whole batch (rejected rows
-    included): the descriptive part of a history row."""
-    d = day_of("sale_ts")
-    return batch.groupBy(*(by or [])).agg(
-        F.min(d).alias("period_start"), F.max(d).alias("period_end"),
-        F.count_distinct("branch").cast("long").alias("branches"),
-        F.count_distinct("category").cast("long").alias("categories"),
-        F.count_distinct("product").cast("long").alias("products"))
+    wh.append("fact_sales", materialize(new))
 
 
-def history_rows(spark, batch: DataFrame, loads: list[Load], loaded_at: datetime) -> DataFrame:
+def history_rows(spark, members: DataFrame, loads: list[Load], loaded_at: datetime) -> DataFrame:
     """One history row per load: its id, file name, time and new facts, with
     the date range and distinct counts of its whole batch."""
     meta = spark.createDataFrame(
         [(l.rank, l.load_id, l.file_name, l.new_rows) for l in loads],
         "_load int, load_id long, file_name string, new_rows long")
-    prof = batch_profile(_with_load(batch), ["_load"])
+    prof = batch_profile(members)
     return (meta.join(prof, "_load", "left")
             .select("load_id", "file_name", F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
                     "new_rows", "period_start", "period_end",
@@ -273,9 +324,10 @@ def history_rows(spark, batch: DataFrame, loads: list[Load], loaded_at: datetime
                       for c in ("branches", "categories", "products")]))
 
 
-def record_load(wh: Warehouse, batch: DataFrame, loads: list[Load], loaded_at: datetime) -> DataFrame:
-    """Append the history rows of ``loads`` to ``load_history``."""
-    rows = materialize(history_rows(wh.spark, batch, loads, loaded_at))
+def record_load(wh: Warehouse, members: DataFrame, loads: list[Load], loaded_at: datetime) -> DataFrame:
+    """Append the history rows of ``loads`` to ``load_history``; ``members``
+    comes from :func:`batch_members` of the whole batch."""
+    rows = materialize(history_rows(wh.spark, members, loads, loaded_at))
     wh.append("load_history", rows)
     return rows
 
@@ -322,15 +374,15 @@ def load_batches(wh: Warehouse, clean: DataFrame, loads: list[Load],
     rejects = load_rejects(batch.withColumn("load_id", F.element_at(ids, F.col("_load"))),
                            extra=["load_id"])
     wh.write_rejects(rejects)
-    good = loadable(batch)
-    counts = _append_dimensions(wh, good, brand_prefix)
-    _append_facts(wh, good, by_rank)
+    members = materialize(batch_members(batch))
+    counts = _append_dimensions(wh, members, brand_prefix)
+    _append_facts(wh, loadable(batch), by_rank)
     appended = {r["load_id"]: r["n"] for r in wh.table("fact_sales")
                 .where(F.col("load_id").isin(list(by_rank.values())))
                 .groupBy("load_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     for l in loads:
         l.new_rows = int(appended.get(l.load_id, 0))
-    record_load(wh, batch, loads, loaded_at)
+    record_load(wh, members, loads, loaded_at)
     return LoadResult(loads=loads, rejects=rejects.drop("load_id"), counts=counts)
 
 
@@ -352,7 +404,7 @@ def star_initial_load(wh: Warehouse, clean: DataFrame, brand_prefix: str = BRAND
     good = loadable(batch)
     rejects = load_rejects(batch)
     wh.write_rejects(rejects.withColumn("load_id", F.lit(0).cast("long")))
-    counts = _append_dimensions(wh, good, brand_prefix)
+    counts = _append_dimensions(wh, materialize(batch_members(batch)), brand_prefix)
     _append_facts(wh, good, {1: None})
     stats = good.agg(F.count_distinct(day_of("sale_ts")).alias("dates"),
                      F.count(F.lit(1)).alias("input_rows")).first()

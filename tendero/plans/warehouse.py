@@ -40,32 +40,33 @@ def assign_sale_id(spark: SparkSession, folder: str) -> DataFrame:
     return wo.assign_sale_id(clean_batch(spark, folder)).select("file_id", "row_pos", "sale_id")
 
 
+def members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dimension values of the clean uploads, from one pass."""
+    return wo.batch_members(clean_batch(spark, folder))
+
+
 def build_dim_branch(spark: SparkSession, folder: str, brand_prefix: str = wo.BRAND_PREFIX) -> DataFrame:
-    good = wo.loadable(clean_batch(spark, folder))
-    return wo.new_branches(good, stored(spark, folder).table("dim_branch"), brand_prefix)
+    return wo.new_branches(members(spark, folder), stored(spark, folder).table("dim_branch"), brand_prefix)
 
 
 def build_dim_category(spark: SparkSession, folder: str) -> DataFrame:
-    good = wo.loadable(clean_batch(spark, folder))
-    return wo.new_categories(good, stored(spark, folder).table("dim_category"))
+    return wo.new_categories(members(spark, folder), stored(spark, folder).table("dim_category"))
 
 
 def build_dim_payment(spark: SparkSession, folder: str) -> DataFrame:
-    good = wo.loadable(clean_batch(spark, folder))
-    return wo.new_payments(good, stored(spark, folder).table("dim_payment"))
+    return wo.new_payments(members(spark, folder), stored(spark, folder).table("dim_payment"))
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    good = wo.loadable(clean_batch(spark, folder))
-    return wo.new_dates(good, stored(spark, folder).table("dim_date"))
+    return wo.new_dates(members(spark, folder), stored(spark, folder).table("dim_date"))
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     wh = stored(spark, folder)
-    good = wo.loadable(clean_batch(spark, folder))
+    m = members(spark, folder)
     cats = wh.table("dim_category")
-    all_cats = cats.select("category_id", "name").unionByName(wo.new_categories(good, cats))
-    return wo.new_products(good, wh.table("dim_product"), all_cats)
+    all_cats = cats.select("category_id", "name").unionByName(wo.new_categories(m, cats))
+    return wo.new_products(m, wh.table("dim_product"), all_cats)
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,8 +92,14 @@ def bounded_broadcasts(tables: dict[str, DataFrame], max_rows: int = BROADCAST_M
     return {n: (F.broadcast(tables[n]) if sizes.get(n, 0) <= max_rows else tables[n]) for n in names}
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared checkpoint folder,
-    so later stages survive lost executors and do not recompute shuffles."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a parquet table in a fresh folder of
+    the shared checkpoint folder and reading it back.
+
+    Later stages then survive lost executors without recomputing shuffles,
+    the plan runs once (a reliable RDD checkpoint would compute it twice),
+    and the planner sees the table's real size."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
