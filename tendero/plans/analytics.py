@@ -84,6 +84,12 @@ def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
     return ops.filter_domains(star_sales(spark, folder))
 
 
+def executive_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's data over the stored sales (no cleaning section)."""
+    from ..operators.report import executive_report as report
+    return report(star_sales(spark, folder))
+
+
 # -- SQL stating the same results, for DuckDB over the stored tables ----------
 
 def _r(expr: str, n: int) -> str:

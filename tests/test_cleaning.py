@@ -97,3 +97,18 @@ def test_per_file_medians_stay_within_a_file(spark):
     # Each file keeps its own copy of every clean row; none is a duplicate of the other file.
     assert per.rows.count() == 16
     assert per.audit.count() == 2
+
+
+def test_executive_report(spark, result):
+    from tendero.operators.report import executive_report
+    rows = {(r["section"], r["position"], r["metric"]): (r["label"], r["amount"])
+            for r in executive_report(result.rows, result.audit).collect()}
+    assert rows[("period", 1, "first_sale")] == ("03/01/2025", None)
+    assert rows[("period", 2, "last_sale")] == ("12/02/2025", None)
+    assert rows[("kpi", 1, "revenue")] == (None, 106.0)
+    assert rows[("kpi", 7, "days")] == (None, 40.0)
+    assert rows[("top_products", 1, "revenue")] == ("Leche 400G", 78.12)
+    assert rows[("abc", 2, "revenue")] == ("B", 13.0)
+    assert rows[("branches", 1, "revenue")] == ("Store North", 85.0)
+    assert rows[("cleaning", 1, "amount")] == ("duplicates_removed", 1.0)
+    assert sum(1 for k in rows if k[0] == "kpi") == 7
