@@ -328,3 +328,61 @@ APPROX_PRICE_MEDIANS_CHECK_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
 t AS (SELECT {_NORMALIZED_PRODUCT} AS product, {_number("unit_price")} AS price FROM accepted)
 SELECT product, COUNT(*) AS prices, list(price) AS price_values
 FROM t WHERE product IS NOT NULL AND price IS NOT NULL GROUP BY product"""
+
+_CELLS_PARTITION = ", ".join(["sale_id", "sale_ts", "branch", "product", "category", "quantity", "unit_price",
+                              "total", "stock", "payment_method", "note"])
+
+_CLEAN_STEPS_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+dedup AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY {_CELLS_PARTITION} ORDER BY file_id, row_pos) AS n,
+              COUNT(*) OVER (PARTITION BY {_CELLS_PARTITION}) AS copies
+    FROM accepted) WHERE n = 1),
+typed AS (
+  SELECT d.file_id, d.row_pos, d.sale_id, d.copies, {_sale_ts("d.sale_ts")} AS ts,
+         d.category AS raw_category, d.branch AS raw_branch, d.payment_method AS raw_payment,
+         CASE WHEN d.category IS NULL THEN NULL WHEN ca.canonical IS NOT NULL THEN ca.canonical
+              ELSE {_title("d.category")} END AS category,
+         CASE WHEN d.branch IS NULL THEN NULL WHEN ba.canonical IS NOT NULL THEN ba.canonical
+              ELSE {_title("d.branch")} END AS branch,
+         CASE WHEN d.payment_method IS NULL THEN NULL WHEN pa.canonical IS NOT NULL THEN pa.canonical
+              ELSE {_title("d.payment_method")} END AS payment,
+         {_title(f"regexp_replace({_strip('d.product')}, '{_WS}+', ' ', 'g')")} AS product,
+         {_number("d.quantity")} AS q, {_number("d.unit_price")} AS p, {_number("d.stock")} AS st, d.note
+  FROM dedup d
+  LEFT JOIN {_alias("category")} ca ON lower({_strip("d.category")}) = ca.alias
+  LEFT JOIN {_alias("branch")} ba ON replace(lower({_strip("d.branch")}), '  ', ' ') = ba.alias
+  LEFT JOIN {_alias("payment")} pa ON lower({_strip("d.payment_method")}) = pa.alias),
+valid AS (SELECT * FROM typed WHERE ts IS NOT NULL),
+pm AS (SELECT product, median(p) AS med FROM valid WHERE product IS NOT NULL AND p IS NOT NULL
+       GROUP BY product),
+sm AS (SELECT median(st) AS med FROM valid),
+filled AS (
+  SELECT v.*, coalesce(v.p, pm.med) AS price, coalesce(v.st, sm.med) AS stock_filled,
+         coalesce(v.payment, 'Efectivo') AS pay
+  FROM valid v LEFT JOIN pm ON v.product = pm.product CROSS JOIN sm)"""
+
+CLEAN_SALES_SQL = _CLEAN_STEPS_SQL + """
+SELECT file_id, row_pos, sale_id, ts AS sale_ts, branch, product, category, q AS quantity,
+       price AS unit_price,
+       CASE WHEN abs(q * price) < 1e16 THEN CAST(round_even(q * price * 100, 0) / 100 AS DECIMAL(18,2)) END
+         AS total,
+       CASE WHEN stock_filled < 0 THEN 0.0 ELSE stock_filled END AS stock, pay AS payment_method, note
+FROM filled WHERE q > 0"""
+
+CLEANING_AUDIT_SQL = _CLEAN_STEPS_SQL + """
+SELECT (SELECT CAST(SUM(copies) - COUNT(*) AS BIGINT) FROM typed) AS duplicates_removed,
+       (SELECT count_if(ts IS NULL) FROM typed) AS invalid_dates_removed,
+       (SELECT COUNT(DISTINCT raw_category) - COUNT(DISTINCT category) FROM valid) AS categories_merged,
+       (SELECT COUNT(DISTINCT raw_branch) - COUNT(DISTINCT branch) FROM valid) AS branches_merged,
+       (SELECT COUNT(DISTINCT raw_payment) - COUNT(DISTINCT payment) FROM valid) AS payments_merged,
+       (SELECT count_if(p IS NULL) FROM valid) AS prices_imputed,
+       (SELECT count_if(st IS NULL) FROM valid) AS stock_imputed,
+       (SELECT count_if(payment IS NULL) FROM valid) AS payments_imputed,
+       (SELECT count_if(q <= 0) FROM valid) AS invalid_quantities_removed,
+       (SELECT count_if(q > 0 AND stock_filled < 0) FROM filled) AS negative_stock_fixed,
+       (SELECT COUNT(*) FROM accepted) AS initial_rows,
+       (SELECT count_if(q > 0) FROM filled) AS final_rows,
+       (SELECT COUNT(*) FROM accepted) - (SELECT count_if(q > 0) FROM filled) AS removed_rows,
+       round_even((SELECT count_if(q > 0) FROM filled) * 1000.0 / NULLIF((SELECT COUNT(*) FROM accepted), 0), 0)
+         / 10 AS quality_pct"""

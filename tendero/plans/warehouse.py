@@ -19,7 +19,7 @@ from ..session import scratch_dir
 from ..sources.warehouse import Warehouse, read_star as star_read, read_star_period as star_period
 from . import cleaning as cp
 from .analytics import STAR_SALES_SQL
-from .cleaning import ACCEPTED_ROWS_SQL
+from .cleaning import ACCEPTED_ROWS_SQL, CLEAN_SALES_SQL
 
 DEFAULT_FILE_NAME = "batch"
 
@@ -188,3 +188,72 @@ firsts AS (SELECT sale_id, min({{'f': file_id, 'r': row_pos}}) AS first
            FROM accepted WHERE sale_id IS NOT NULL GROUP BY sale_id)
 SELECT sale_id, first.f AS file_id, first.r AS row_pos FROM firsts
 WHERE sale_id NOT IN (SELECT sale_id FROM fact_sales)"""
+
+_CLEAN = f"clean AS ({CLEAN_SALES_SQL})"
+_LOADABLE = ("branch IS NOT NULL AND product IS NOT NULL AND category IS NOT NULL "
+             "AND payment_method IS NOT NULL")
+
+LOAD_REJECTS_SQL = f"""WITH {_CLEAN}
+SELECT file_id, row_pos,
+       concat_ws(',', CASE WHEN branch IS NULL THEN 'branch' END, CASE WHEN product IS NULL THEN 'product' END,
+                 CASE WHEN category IS NULL THEN 'category' END,
+                 CASE WHEN payment_method IS NULL THEN 'payment_method' END) AS reason
+FROM clean WHERE NOT ({_LOADABLE})"""
+
+ASSIGN_SALE_ID_SQL = f"""WITH {_CLEAN},
+numbered AS (
+  SELECT file_id, row_pos, sale_id, CAST(sale_ts AS DATE) AS d, branch, product, quantity,
+         ROW_NUMBER() OVER (PARTITION BY CAST(sale_ts AS DATE), branch, product, quantity
+                            ORDER BY file_id, row_pos) AS n
+  FROM clean WHERE sale_id IS NULL)
+SELECT file_id, row_pos, sale_id FROM clean WHERE sale_id IS NOT NULL
+UNION ALL
+SELECT file_id, row_pos,
+       substr(md5(strftime(d, '%Y-%m-%d') || '|' || coalesce(branch, '') || '|' || coalesce(product, '') || '|'
+                  || coalesce(CAST(quantity AS VARCHAR), '') || '|' || CAST(n AS VARCHAR)), 1, 24) AS sale_id
+FROM numbered"""
+
+
+def _new_members_sql(column: str, table: str, id_col: str, extra: str = "") -> str:
+    return f"""WITH {_CLEAN},
+names AS (SELECT DISTINCT {column} AS name FROM clean WHERE {_LOADABLE}
+          AND {column} NOT IN (SELECT name FROM {table} WHERE name IS NOT NULL))
+SELECT (SELECT coalesce(max({id_col}), 0) FROM {table}) + ROW_NUMBER() OVER (ORDER BY name) AS {id_col},
+       name{extra}
+FROM names"""
+
+
+BUILD_DIM_BRANCH_SQL = _new_members_sql("branch", "dim_branch", "branch_id",
+                                        ", replace(name, 'Nova ', '') AS district")
+BUILD_DIM_CATEGORY_SQL = _new_members_sql("category", "dim_category", "category_id")
+BUILD_DIM_PAYMENT_SQL = _new_members_sql("payment_method", "dim_payment", "payment_id")
+
+BUILD_DIM_DATE_SQL = f"""WITH {_CLEAN},
+d AS (SELECT DISTINCT CAST(sale_ts AS DATE) AS date_id FROM clean WHERE {_LOADABLE}
+      AND CAST(sale_ts AS DATE) NOT IN (SELECT date_id FROM dim_date))
+SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month,
+       ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre', 'Octubre',
+        'Noviembre', 'Diciembre'][month(date_id)] AS month_name,
+       CAST(quarter(date_id) AS INTEGER) AS quarter, CAST(weekofyear(date_id) AS INTEGER) AS iso_week,
+       ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][isodow(date_id)] AS weekday_name
+FROM d"""
+
+BUILD_DIM_PRODUCT_SQL = f"""WITH {_CLEAN},
+new_cats AS ({BUILD_DIM_CATEGORY_SQL}),
+cats AS (SELECT category_id, name FROM dim_category UNION ALL SELECT category_id, name FROM new_cats),
+firsts AS (SELECT product AS name, arg_min(category, {{'t': sale_ts, 'f': file_id, 'r': row_pos}}) AS category
+           FROM clean WHERE {_LOADABLE} GROUP BY product),
+fresh AS (SELECT * FROM firsts WHERE name NOT IN (SELECT name FROM dim_product WHERE name IS NOT NULL))
+SELECT (SELECT coalesce(max(product_id), 0) FROM dim_product) + ROW_NUMBER() OVER (ORDER BY fresh.name)
+         AS product_id,
+       fresh.name, cats.category_id
+FROM fresh LEFT JOIN cats ON fresh.category = cats.name"""
+
+BUILD_FACT_SQL = f"""WITH {_CLEAN},
+ids AS ({ASSIGN_SALE_ID_SQL})
+SELECT c.file_id, c.row_pos, ids.sale_id, CAST(c.sale_ts AS DATE) AS sale_date, b.branch_id, p.product_id,
+       m.payment_id, c.quantity, c.unit_price, c.total, c.stock
+FROM clean c JOIN ids ON c.file_id = ids.file_id AND c.row_pos = ids.row_pos
+LEFT JOIN dim_branch b ON c.branch = b.name
+LEFT JOIN dim_product p ON c.product = p.name
+LEFT JOIN dim_payment m ON c.payment_method = m.name"""

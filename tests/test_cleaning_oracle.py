@@ -52,3 +52,12 @@ def test_approx_medians_within_rank_error(spark, sf001):
         below = sum(v < med for v in values)
         above = sum(v > med for v in values)
         assert below <= 0.51 * n and above <= 0.51 * n, (product, n, below, above)
+
+
+@pytest.mark.parametrize("name,job,sql,key", [
+    ("clean_sales", C.clean_sales, C.CLEAN_SALES_SQL, KEY),
+    ("cleaning_audit", C.cleaning_audit, C.CLEANING_AUDIT_SQL, None),
+], ids=["clean_sales", "cleaning_audit"])
+def test_whole_cleaning_matches_sql(spark, folder, name, job, sql, key):
+    cols, rows = duck_rows(duck(folder), sql)
+    assert_rows_match(job(spark, folder), cols, rows, key)

@@ -37,3 +37,21 @@ def test_matches_sql(spark, folder, name, job, sql, key):
 def test_read_star_is_ordered_by_date(spark, sf001):
     days = [r["sale_ts"] for r in W.read_star(spark, sf001).select("sale_ts").collect()]
     assert days == sorted(days)
+
+
+BUILD_CASES = [
+    ("load_rejects", W.load_rejects, W.LOAD_REJECTS_SQL, ["file_id", "row_pos"]),
+    ("assign_sale_id", W.assign_sale_id, W.ASSIGN_SALE_ID_SQL, ["file_id", "row_pos"]),
+    ("build_dim_branch", W.build_dim_branch, W.BUILD_DIM_BRANCH_SQL, ["name"]),
+    ("build_dim_category", W.build_dim_category, W.BUILD_DIM_CATEGORY_SQL, ["name"]),
+    ("build_dim_payment", W.build_dim_payment, W.BUILD_DIM_PAYMENT_SQL, ["name"]),
+    ("build_dim_date", W.build_dim_date, W.BUILD_DIM_DATE_SQL, ["date_id"]),
+    ("build_dim_product", W.build_dim_product, W.BUILD_DIM_PRODUCT_SQL, ["name"]),
+    ("build_fact", W.build_fact, W.BUILD_FACT_SQL, ["file_id", "row_pos"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", BUILD_CASES, ids=[c[0] for c in BUILD_CASES])
+def test_builders_match_sql(spark, folder, name, job, sql, key):
+    cols, rows = duck_rows(duck(folder), sql)
+    assert_rows_match(job(spark, folder), cols, rows, key)
