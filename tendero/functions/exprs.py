@@ -147,3 +147,24 @@ def days_elapsed(start: Column | str, end: Column | str) -> Column:
 
 def lineage_struct() -> Column:
     return F.struct(F.col("file_id"), F.col("row_pos"))
+
+
+# Lineage (file_id, row_pos) packed into one decimal(38,0) that sorts the same
+# way: file_id * 10^19 + row_pos, with 0 <= row_pos < 10^19. A min over it is
+# a fixed-width aggregate, so Spark can hash-aggregate instead of sorting.
+def _lineage_scale() -> Column:
+    return F.lit(str(10 ** 19)).cast("decimal(20,0)")
+
+
+def lineage_key() -> Column:
+    return (F.col("file_id").cast("decimal(38,0)") * _lineage_scale()
+            + F.col("row_pos").cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
+def lineage_file(key: Column | str) -> Column:
+    return F.floor(col(key) / _lineage_scale()).cast("long")
+
+
+def lineage_row(key: Column | str) -> Column:
+    whole = F.floor(col(key) / _lineage_scale()).cast("decimal(38,0)") * _lineage_scale()
+    return (col(key) - whole).cast("long")

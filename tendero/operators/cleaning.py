@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import (
-    lineage_struct, normalize_text, parse_number, parse_sale_ts, rnd, strip_ws, title_case,
+    lineage_file, lineage_key, lineage_row, normalize_text, parse_number, parse_sale_ts, rnd,
+    strip_ws, title_case,
 )
 from ..schema import CELLS, CLEAN_SALES, LINEAGE
 from ..session import bounded_broadcast, materialize
@@ -56,8 +57,8 @@ def drop_exact_duplicates(raw: DataFrame, cells: list[str] = CELLS) -> DataFrame
     part in the comparison. Grouping by the cells aggregates partially on
     each task, so many copies of one row are combined before the shuffle."""
     return (raw.groupBy(*cells)
-            .agg(F.min(lineage_struct()).alias("_first"))
-            .select("_first.file_id", "_first.row_pos", *cells))
+            .agg(F.min(lineage_key()).alias("_first"))
+            .select(lineage_file("_first").alias("file_id"), lineage_row("_first").alias("row_pos"), *cells))
 
 
 def parse_dates(df: DataFrame) -> DataFrame:
@@ -182,7 +183,48 @@ class CleanResult:
     flagged: DataFrame
 
 
-def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str]) -> DataFrame:
+SPELLING_COLUMNS = {"category": "category", "branch": "branch", "payment_method": "payment",
+                    "product": None}
+
+
+def spelling_table(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every distinct raw spelling of category, branch, payment method and
+    product with its cleaned value: ``(column, raw_value, clean_value)``.
+
+    Raw rows repeat a few thousand spellings; cleaning each spelling once
+    (alias lookup, title case, whitespace folding) and joining the small
+    result back turns per-row regular-expression work into one hash lookup
+    per row."""
+    vals = (raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("raw_value")) for c in SPELLING_COLUMNS
+    ])).alias("v")).select("v.*").where(F.col("raw_value").isNotNull()).distinct())
+    lookups = None
+    for column, field in SPELLING_COLUMNS.items():
+        if field is None:
+            continue
+        lk = alias_lookup(aliases, field).select(F.lit(column).alias("column"), "_key", "_canon")
+        lookups = lk if lookups is None else lookups.unionByName(lk)
+    key = (F.when(F.col("column") == "branch", F.replace(F.lower(strip_ws("raw_value")), F.lit("  "), F.lit(" ")))
+           .otherwise(F.lower(strip_ws("raw_value"))))
+    keyed = vals.withColumn("_key", key).join(bounded_broadcast(lookups), ["column", "_key"], "left")
+    clean = (F.when(F.col("column") == "product", normalize_text("raw_value"))
+             .when(F.col("_canon").isNotNull(), F.col("_canon"))
+             .otherwise(title_case("raw_value")))
+    return keyed.select("column", "raw_value", clean.alias("clean_value"))
+
+
+def apply_spellings(df: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Replace the four text columns by their cleaned spellings. ``spellings``
+    must be size-checked by the caller; a null cell stays null."""
+    for column in SPELLING_COLUMNS:
+        lk = (spellings.where(F.col("column") == column)
+              .select(F.col("raw_value").alias(column), F.col("clean_value").alias("_clean")))
+        df = df.join(F.broadcast(lk), column, "left").withColumn(column, F.col("_clean")).drop("_clean")
+    return df
+
+
+def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str],
+                spellings: DataFrame | None = None) -> DataFrame:
     """Steps 1-7 with bad dates flagged instead of dropped.
 
     ``_copies`` is the number of raw rows each surviving row stands for and
@@ -190,20 +232,24 @@ def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str]) -> DataFrame:
     merge counters, and null flags taken before any filling."""
     dedup_keys = by + [c for c in CELLS if c not in by]
     deduped = (raw.groupBy(*dedup_keys)
-               .agg(F.min(lineage_struct()).alias("_first"), F.count(F.lit(1)).alias("_copies"))
-               .select("_first.file_id", "_first.row_pos", *CELLS, "_copies"))
+               .agg(F.min(lineage_key()).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+               .select(lineage_file("_first").alias("file_id"), lineage_row("_first").alias("row_pos"),
+                       *CELLS, "_copies"))
     df = (deduped
           .withColumn("_raw_category", F.col("category"))
           .withColumn("_raw_branch", F.col("branch"))
           .withColumn("_raw_payment", F.col("payment_method"))
           .withColumn("sale_ts", parse_sale_ts("sale_ts"))
           .withColumn("_date_ok", F.col("sale_ts").isNotNull()))
-    small = checked_aliases(aliases)
-    checked = small is not aliases
-    df = canonicalize_category(df, small, checked)
-    df = canonicalize_branch(df, small, checked)
-    df = canonicalize_payment(df, small, checked)
-    df = normalize_product(df)
+    if spellings is not None:
+        df = apply_spellings(df, spellings)
+    else:
+        small = checked_aliases(aliases)
+        checked = small is not aliases
+        df = canonicalize_category(df, small, checked)
+        df = canonicalize_branch(df, small, checked)
+        df = canonicalize_payment(df, small, checked)
+        df = normalize_product(df)
     df = coerce_numeric(df)
     return (df.withColumn("_price_was_null", F.col("unit_price").isNull())
               .withColumn("_stock_was_null", F.col("stock").isNull())
@@ -286,7 +332,14 @@ def clean_sales(raw: DataFrame, aliases: DataFrame, by: list[str] | None = None,
     same materialized rows and never repeat the dedup shuffle. Steps 8-13
     are map-only over them (a broadcast median lookup and one scalar)."""
     by = list(by or [])
-    typed = _typed_rows(raw, aliases, by)
+    spellings = None
+    if checkpoint:
+        # Distinct spellings are few: clean them once, materialized, and
+        # broadcast them back when the size check allows.
+        spellings = materialize(spelling_table(raw, aliases))
+        if bounded_broadcast(spellings) is spellings:
+            spellings = None
+    typed = _typed_rows(raw, aliases, by, spellings)
     if checkpoint:
         typed = materialize(typed)
     flagged = _impute_and_flag(typed, by, checkpoint)

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import day_of
+from ..functions.exprs import day_of, lineage_file, lineage_key, lineage_row
 from ..schema import LINEAGE
 from ..session import bounded_broadcast, bounded_broadcasts, materialize
 from ..sources.warehouse import Warehouse, sale_month
@@ -90,25 +90,28 @@ MEMBER_KINDS = {"branch": "branch", "category": "category", "product": "product"
 
 
 def batch_members(batch: DataFrame) -> DataFrame:
-    """Every distinct dimension value of a batch, per load, in one pass.
+    """Every distinct dimension value of a batch, per load.
 
     Rows ``(kind, name, _load, loadable, first)``: ``kind`` is branch,
     category, product, payment or date (``name`` then holds the date as
     yyyy-MM-dd); ``loadable`` says whether a row that a load keeps has it;
     for products ``first`` is the first such row by (sale_ts, lineage) with
-    its category. The result is as small as the set of distinct names, so
-    every dimension and the history profile are derived from it without
-    reading the batch again."""
+    its category. Both aggregations reduce the batch to its distinct names,
+    so every dimension and the history profile are derived from this small
+    table without reading the batch again."""
     b = _with_load(batch).withColumn("_ok", _loadable_flag())
     kinds = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("name")) for k, c in MEMBER_KINDS.items()]
     kinds.append(F.struct(F.lit("date").alias("kind"),
                           F.date_format(day_of("sale_ts"), "yyyy-MM-dd").alias("name")))
-    m = (b.select("_load", "_ok", "sale_ts", *LINEAGE, "category", F.explode(F.array(*kinds)).alias("m"))
-         .where(F.col("m.name").isNotNull()))
-    first = F.when(F.col("_ok") & (F.col("m.kind") == "product"),
-                   F.struct("sale_ts", *LINEAGE, "category"))
-    return (m.groupBy(F.col("m.kind").alias("kind"), F.col("m.name").alias("name"), "_load")
-            .agg(F.max("_ok").alias("loadable"), F.min(first).alias("first")))
+    names = (b.select("_load", "_ok", F.explode(F.array(*kinds)).alias("m"))
+             .where(F.col("m.name").isNotNull())
+             .groupBy(F.col("m.kind").alias("kind"), F.col("m.name").alias("name"), "_load")
+             .agg(F.max("_ok").alias("loadable")))
+    firsts = (b.where(F.col("_ok"))
+              .groupBy(F.col("product").alias("name"), "_load")
+              .agg(F.min(F.struct("sale_ts", *LINEAGE, "category")).alias("first"))
+              .withColumn("kind", F.lit("product")))
+    return names.join(firsts, ["kind", "name", "_load"], "left")
 
 
 def _numbered(new_names: DataFrame, stored_ids: DataFrame, id_col: str) -> DataFrame:
@@ -221,6 +224,11 @@ def first_per_id(rows: DataFrame, order: list[str] = LINEAGE, carry: list[str] |
     partially, so a repeated id is combined on each task before the
     shuffle."""
     carry = carry or []
+    if order == LINEAGE and not carry:
+        # Packed lineage: a fixed-width min that Spark hash-aggregates.
+        return (rows.where(F.col("sale_id").isNotNull())
+                .groupBy("sale_id").agg(F.min(lineage_key()).alias("_k"))
+                .select("sale_id", lineage_file("_k").alias("file_id"), lineage_row("_k").alias("row_pos")))
     return (rows.where(F.col("sale_id").isNotNull())
             .groupBy("sale_id").agg(F.min(F.struct(*order, *carry)).alias("_first"))
             .select("sale_id", *[F.col(f"_first.{c}").alias(c) for c in order + carry]))
