@@ -51,6 +51,28 @@ def _quantity_text(q: F.Column) -> F.Column:
             .otherwise(q.cast("string")))
 
 
+def number_within(df: DataFrame, keys: list, name: str = "_n") -> DataFrame:
+    """Number rows 1, 2, ... within each group of ``keys`` in lineage order.
+
+    A group may be very large (a best-selling product), so it is never sent
+    to one task whole: rows are numbered within (group, file) — a file is a
+    bounded upload — and each (group, file) adds the row counts of the
+    group's earlier files, taken from a small per-(group, file) count table.
+    """
+    counts = df.groupBy(*keys, "file_id").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*keys).orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).drop("_c")
+    local = Window.partitionBy(*keys, "file_id").orderBy("row_pos")
+    # Group keys may be null (a row without product): join null-safely.
+    cols = [*keys, "file_id"]
+    offsets = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(cols)], "_off")
+    cond = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(cols)]
+    return (df.withColumn("_local", F.row_number().over(local))
+            .join(offsets, cond, "inner")
+            .withColumn(name, F.col("_off") + F.col("_local"))
+            .drop("_off", "_local", *[f"_o{i}" for i in range(len(cols))]))
+
+
 def assign_sale_id(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Keep a present sale id; otherwise generate a stable one.
 
@@ -60,14 +82,15 @@ def assign_sale_id(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     sale gets the same id in separate loads, and ids are distinct within a
     batch. ``by`` restricts the numbering to groups (e.g. one file)."""
     by = list(by or [])
-    d = day_of("sale_ts")
-    w = Window.partitionBy(*by, d, "branch", "product", "quantity").orderBy(*LINEAGE)
-    parts = [F.date_format(d, "yyyy-MM-dd"), F.col("branch"), F.col("product"),
+    missing = (clean.where(F.col("sale_id").isNull())
+               .withColumn("_day", day_of("sale_ts")))
+    keys = [*by, "_day", "branch", "product", "quantity"]
+    numbered = number_within(missing, keys)
+    parts = [F.date_format("_day", "yyyy-MM-dd"), F.col("branch"), F.col("product"),
              _quantity_text(F.col("quantity"))]
-    missing = clean.where(F.col("sale_id").isNull())
-    numbered = missing.withColumn("_n", F.row_number().over(w))
     text = F.concat_ws("|", *[F.coalesce(p, F.lit("")) for p in parts], F.col("_n").cast("string"))
-    generated = numbered.withColumn("sale_id", F.substring(F.md5(text), 1, 24)).drop("_n")
+    generated = (numbered.withColumn("sale_id", F.substring(F.md5(text), 1, 24))
+                 .drop("_n", "_day").select(*clean.columns))
     return clean.where(F.col("sale_id").isNotNull()).unionByName(generated)
 
 
