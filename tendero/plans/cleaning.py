@@ -332,11 +332,17 @@ FROM t WHERE product IS NOT NULL AND price IS NOT NULL GROUP BY product"""
 _CELLS_PARTITION = ", ".join(["sale_id", "sale_ts", "branch", "product", "category", "quantity", "unit_price",
                               "total", "stock", "payment_method", "note"])
 
-_CLEAN_STEPS_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
+def _clean_steps_sql(per_file: bool) -> str:
+    """The thirteen steps as CTEs; ``per_file`` takes duplicates and medians
+    within each file."""
+    part = "file_id, " if per_file else ""
+    join_sm = "LEFT JOIN sm ON v.file_id = sm.file_id" if per_file else "CROSS JOIN sm"
+    join_pm = "v.product = pm.product AND v.file_id = pm.file_id" if per_file else "v.product = pm.product"
+    return f"""WITH {ACCEPTED_ROWS_SQL},
 dedup AS (
   SELECT * FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY {_CELLS_PARTITION} ORDER BY file_id, row_pos) AS n,
-              COUNT(*) OVER (PARTITION BY {_CELLS_PARTITION}) AS copies
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY {part}{_CELLS_PARTITION} ORDER BY file_id, row_pos) AS n,
+              COUNT(*) OVER (PARTITION BY {part}{_CELLS_PARTITION}) AS copies
     FROM accepted) WHERE n = 1),
 typed AS (
   SELECT d.file_id, d.row_pos, d.sale_id, d.copies, {_sale_ts("d.sale_ts")} AS ts,
@@ -354,13 +360,17 @@ typed AS (
   LEFT JOIN {_alias("branch")} ba ON replace(lower({_strip("d.branch")}), '  ', ' ') = ba.alias
   LEFT JOIN {_alias("payment")} pa ON lower({_strip("d.payment_method")}) = pa.alias),
 valid AS (SELECT * FROM typed WHERE ts IS NOT NULL),
-pm AS (SELECT product, median(p) AS med FROM valid WHERE product IS NOT NULL AND p IS NOT NULL
-       GROUP BY product),
-sm AS (SELECT median(st) AS med FROM valid),
+pm AS (SELECT {part}product, median(p) AS med FROM valid WHERE product IS NOT NULL AND p IS NOT NULL
+       GROUP BY {part}product),
+sm AS (SELECT {part}median(st) AS med FROM valid {"GROUP BY file_id" if per_file else ""}),
 filled AS (
   SELECT v.*, coalesce(v.p, pm.med) AS price, coalesce(v.st, sm.med) AS stock_filled,
          coalesce(v.payment, 'Efectivo') AS pay
-  FROM valid v LEFT JOIN pm ON v.product = pm.product CROSS JOIN sm)"""
+  FROM valid v LEFT JOIN pm ON {join_pm} {join_sm})"""
+
+
+_CLEAN_STEPS_SQL = _clean_steps_sql(False)
+
 
 CLEAN_SALES_SQL = _CLEAN_STEPS_SQL + """
 SELECT file_id, row_pos, sale_id, ts AS sale_ts, branch, product, category, q AS quantity,
@@ -386,3 +396,22 @@ SELECT (SELECT CAST(SUM(copies) - COUNT(*) AS BIGINT) FROM typed) AS duplicates_
        (SELECT COUNT(*) FROM accepted) - (SELECT count_if(q > 0) FROM filled) AS removed_rows,
        round_even((SELECT count_if(q > 0) FROM filled) * 1000.0 / NULLIF((SELECT COUNT(*) FROM accepted), 0), 0)
          / 10 AS quality_pct"""
+
+_CLEAN_OUTPUT = """
+SELECT file_id, row_pos, sale_id, ts AS sale_ts, branch, product, category, q AS quantity,
+       price AS unit_price,
+       CASE WHEN abs(q * price) < 1e16 THEN CAST(round_even(q * price * 100, 0) / 100 AS DECIMAL(18,2)) END
+         AS total,
+       CASE WHEN stock_filled < 0 THEN 0.0 ELSE stock_filled END AS stock, pay AS payment_method, note
+FROM filled WHERE q > 0"""
+
+CLEAN_PER_FILE_SQL = _clean_steps_sql(True) + _CLEAN_OUTPUT
+
+UPLOAD_ANALYSIS_SQL = f"""WITH clean AS ({CLEAN_SALES_SQL})
+SELECT CAST(COALESCE(SUM(total), 0) AS DOUBLE) AS revenue, COUNT(DISTINCT product) AS products,
+       COUNT(*) AS transactions, CAST(SUM(total) AS DOUBLE) / NULLIF(COUNT(total), 0) AS avg_ticket,
+       CAST(TRUNC(COALESCE(SUM(CAST(quantity AS DECIMAL(28,9))), 0)) AS BIGINT) AS units,
+       COUNT(DISTINCT branch) AS branches, COUNT(DISTINCT category) AS categories,
+       MIN(sale_ts) AS first_sale, MAX(sale_ts) AS last_sale,
+       datesub('day', MIN(sale_ts), MAX(sale_ts)) AS days
+FROM clean"""

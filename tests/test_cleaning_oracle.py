@@ -57,7 +57,9 @@ def test_approx_medians_within_rank_error(spark, sf001):
 @pytest.mark.parametrize("name,job,sql,key", [
     ("clean_sales", C.clean_sales, C.CLEAN_SALES_SQL, KEY),
     ("cleaning_audit", C.cleaning_audit, C.CLEANING_AUDIT_SQL, None),
-], ids=["clean_sales", "cleaning_audit"])
+    ("clean_per_file", C.clean_per_file, C.CLEAN_PER_FILE_SQL, KEY),
+    ("upload_analysis", C.upload_analysis, C.UPLOAD_ANALYSIS_SQL, None),
+], ids=["clean_sales", "cleaning_audit", "clean_per_file", "upload_analysis"])
 def test_whole_cleaning_matches_sql(spark, folder, name, job, sql, key):
     cols, rows = duck_rows(duck(folder), sql)
     assert_rows_match(job(spark, folder), cols, rows, key)
