@@ -36,3 +36,24 @@ def con(sf001):
 def test_matches_sql(spark, sf001, con, name, job, sql, key):
     cols, rows = duck_rows(con, sql)
     assert_rows_match(job(spark, sf001), cols, rows, key)
+
+
+def test_report_equals_single_operators(spark, sf001):
+    from tendero.operators import analytics as an
+    from tendero.operators.report import executive_report
+    sales = A.star_sales(spark, sf001)
+    rep = {(r["section"], r["position"], r["metric"]): (r["label"], r["amount"])
+           for r in executive_report(sales).collect()}
+    k = an.kpis(sales).first()
+    for i, m in enumerate(["revenue", "transactions", "avg_ticket", "units", "products", "branches", "days"]):
+        assert rep[("kpi", i + 1, m)][1] == pytest.approx(float(k[m]), rel=1e-12)
+    for r in an.top_products(sales).collect():
+        assert rep[("top_products", r["position"], "revenue")] == (r["product"], r["revenue"])
+    for r in an.abc_summary(an.abc_classification(sales)).collect():
+        pos = {"A": 1, "B": 2, "C": 3}[r["abc_class"]]
+        assert rep[("abc", pos, "products")][1] == r["products"]
+        assert rep[("abc", pos, "revenue")][1] == r["revenue"]
+        assert rep[("abc", pos, "share_pct")][1] == r["share_pct"]
+    for i, r in enumerate(an.sales_by_branch(sales).collect()):
+        assert rep[("branches", i + 1, "revenue")] == (r["branch"], r["revenue"])
+    assert rep[("period", 1, "first_sale")][0] == k["first_sale"].strftime("%d/%m/%Y")
