@@ -370,13 +370,14 @@ def _resolve_load_ids(wh: Warehouse, loads: list[Load], loaded_at: datetime) ->
     open_ = (journal.join(wh.table("load_history").select("load_id"), "load_id", "left_anti")
              .select("load_id", "file_name", "source_id").collect())
     used: set[int] = set()
-    for l in loads:
+    for l in sorted(loads, key=lambda l: l.rank):
         for r in sorted(open_, key=lambda r: r["load_id"]):
             if r["file_name"] == l.file_name and r["source_id"] == l.source_id and r["load_id"] not in used:
                 l.load_id = r["load_id"]
                 used.add(r["load_id"])
                 break
-    fresh = [l for l in loads if l.load_id is None]
+    # New ids follow arrival order.
+    fresh = sorted((l for l in loads if l.load_id is None), key=lambda l: l.rank)
     if fresh:
         ids = (wh.table("load_history").select("load_id").unionByName(journal.select("load_id"))
                .agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0])
