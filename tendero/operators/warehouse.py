@@ -307,9 +307,13 @@ class LoadResult:
         return sum(l.new_rows for l in self.loads)
 
 
-def _append_dimensions(wh: Warehouse, members: DataFrame, brand_prefix: str) -> dict[str, int]:
-    """Append new members of the five dimensions; returns rows written.
-    Categories go before products, which look up their category id."""
+def _append_dimensions(wh: Warehouse, members: DataFrame, brand_prefix: str,
+                       count: bool = False) -> dict[str, int]:
+    """Append new members of the five dimensions. Categories go before
+    products, which look up their category id. Each append reads the stored
+    table as listed when its plan was made, so appending to the table it
+    reads is safe. With ``count`` the new members are materialized and
+    counted first (the initial load reports them)."""
     written = {}
     steps = [
         ("branches", "dim_branch", lambda: new_branches(members, wh.table("dim_branch"), brand_prefix)),
@@ -320,10 +324,13 @@ def _append_dimensions(wh: Warehouse, members: DataFrame, brand_prefix: str) ->
         ("dates", "dim_date", lambda: new_dates(members, wh.table("dim_date"))),
     ]
     for key, table, build in steps:
-        rows = materialize(build())
-        written[key] = rows.count()
-        if written[key]:
-            wh.append(table, rows)
+        rows = build()
+        if count:
+            rows = materialize(rows)
+            written[key] = rows.count()
+            if not written[key]:
+                continue
+        wh.append(table, rows)
     return written
 
 
@@ -337,8 +344,9 @@ def _append_facts(wh: Warehouse, good: DataFrame, load_ids: dict[int, int | None
     new = (not_stored(first, wh.table("fact_sales"))
            .withColumn("load_id", F.element_at(ids, F.col("_load")))
            .withColumn("sale_month", sale_month()))
-    # Materialize before appending to the table the anti-join reads.
-    wh.append("fact_sales", materialize(new))
+    # The anti-join reads the fact files listed when the plan was made; the
+    # appended files only appear when the write commits.
+    wh.append("fact_sales", new)
 
 
 def history_rows(spark, members: DataFrame, loads: list[Load], loaded_at: datetime) -> DataFrame:
@@ -436,7 +444,7 @@ def star_initial_load(wh: Warehouse, clean: DataFrame, brand_prefix: str = BRAND
     good = loadable(batch)
     rejects = load_rejects(batch)
     wh.write_rejects(rejects.withColumn("load_id", F.lit(0).cast("long")))
-    counts = _append_dimensions(wh, materialize(batch_members(batch)), brand_prefix)
+    counts = _append_dimensions(wh, materialize(batch_members(batch)), brand_prefix, count=True)
     _append_facts(wh, good, {1: None})
     stats = good.agg(F.count_distinct(day_of("sale_ts")).alias("dates"),
                      F.count(F.lit(1)).alias("input_rows")).first()
