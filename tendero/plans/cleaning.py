@@ -151,19 +151,21 @@ def clean_per_file(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.schema(CLEAN_SALES).parquet(f"{out}/rows")
 
 
-def upload_analysis(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
-                    branches: list[str] | None = None, categories: list[str] | None = None) -> DataFrame:
-    """The upload flow: accept files, profile the raw rows, clean with an
-    audit, filter, and return the headline indicators of the clean rows.
-    The profile and the audit describe the unfiltered input; they are kept
-    on the returned frame's session as temporary views ``upload_profile``
-    and ``upload_audit``."""
+def upload_analysis(spark: SparkSession, folder: str, out: str | None = None, start: str | None = None,
+                    end: str | None = None, branches: list[str] | None = None,
+                    categories: list[str] | None = None) -> DataFrame:
+    """The upload flow: set aside files missing required columns, profile the
+    raw rows, clean them with an audit, filter, and return the headline
+    indicators of the clean rows. The rejected rows, the profile and the
+    audit (all of the unfiltered input) are written under ``out``; the clean
+    rows are materialized once since several results read them."""
+    out = out or scratch_dir(spark, "upload")
     wb = workbooks(spark, folder)
-    cl.profile_dataset(wb.rows).createOrReplaceTempView("upload_profile")
+    write_table(wb.rejects, f"{out}/rejects")
+    write_table(cl.profile_dataset(wb.rows), f"{out}/profile")
     res = cl.clean_sales(wb.rows, aliases(spark, folder))
-    res.audit.createOrReplaceTempView("upload_audit")
-    # The clean rows feed several results: materialize them once.
     rows = materialize(res.rows)
+    write_table(res.audit, f"{out}/audit")
     return an.kpis(an.filter_sales(rows, start, end, branches, categories))
 
 
