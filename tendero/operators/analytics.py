@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import (
-    day_of, days_elapsed, exact_sum, money_mean, money_sum, month_start, rnd, week_start,
+    day_of, days_elapsed, exact_sum, money_mean, money_sum, rnd, week_start,
 )
 
 GRAINS = ("daily", "weekly", "monthly")

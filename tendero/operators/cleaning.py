@@ -26,14 +26,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import (
     lineage_file, lineage_key, lineage_row, normalize_text, parse_number, parse_sale_ts, rnd,
     strip_ws, title_case,
 )
-from ..schema import CELLS, CLEAN_SALES, LINEAGE
+from ..schema import CELLS, CLEAN_SALES
 from ..session import bounded_broadcast, materialize
 
 DEFAULT_PAYMENT = "Efectivo"
@@ -405,9 +405,3 @@ def approx_price_medians(df: DataFrame, rel_error: float = 0.01) -> DataFrame:
             .groupBy("product")
             .agg(F.count(F.lit(1)).alias("prices"),
                  F.percentile_approx("unit_price", 0.5, accuracy).alias("price_median")))
-
-
-def first_by_lineage(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``: the one with the smallest lineage."""
-    w = Window.partitionBy(key).orderBy(*LINEAGE)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -9,7 +9,6 @@ shared checkpoint folder unless given an output folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import analytics as an
 from ..operators import cleaning as cl

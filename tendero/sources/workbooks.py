@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import CELLS, ID_HEADER, LINEAGE, REQUIRED_HEADERS, WORKBOOK_FILES, WORKBOOK_ROWS
+from ..schema import CELLS, ID_HEADER, LINEAGE, REQUIRED_HEADERS, WORKBOOK_ROWS
 from ..session import bounded_broadcast
 
 
@@ -70,8 +70,3 @@ def read_workbooks(files: DataFrame, rows: DataFrame) -> WorkbookRows:
         .alias("reason"),
     )
     return WorkbookRows(rows=accepted, rejects=rejects)
-
-
-def files_schema_check(files: DataFrame) -> DataFrame:
-    """Cast a file table to the declared workbook-file schema."""
-    return files.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WORKBOOK_FILES.fields])
