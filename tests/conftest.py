@@ -28,7 +28,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         # Only a test sets its own checkpoint folder, and only when none is configured.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tendero-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tendero-ckpt-"))
     yield session
 
 
