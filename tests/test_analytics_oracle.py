@@ -57,3 +57,11 @@ def test_report_equals_single_operators(spark, sf001):
     for i, r in enumerate(an.sales_by_branch(sales).collect()):
         assert rep[("branches", i + 1, "revenue")] == (r["branch"], r["revenue"])
     assert rep[("period", 1, "first_sale")][0] == k["first_sale"].strftime("%d/%m/%Y")
+
+
+def test_abc_by_ranges_equals_one_pass(spark, sf001):
+    from tendero.operators import analytics as an
+    sales = A.star_sales(spark, sf001)
+    one = sorted(map(tuple, an.abc_classification(sales).collect()))
+    ranged = sorted(map(tuple, an.abc_classification(sales, single_pass_max=40).collect()))
+    assert ranged == one
