@@ -82,20 +82,22 @@ def _alias_key(column: str) -> F.Column:
     return key
 
 
-def checked_aliases(aliases: DataFrame) -> DataFrame:
+def checked_aliases(aliases: DataFrame, cache_key: tuple | None = None) -> DataFrame:
     """The alias table after one size check: broadcast when small. Lookups
     derived from it are never larger, so they may be broadcast as well."""
-    return bounded_broadcast(aliases)
+    return bounded_broadcast(aliases, cache_key=cache_key)
 
 
 def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | None = None,
-                 checked: bool = False) -> DataFrame:
+                 checked: bool = False, aliases_key: tuple | None = None) -> DataFrame:
     """Replace ``column`` by its canonical name when its key (stripped,
     lower-cased; for branches also with double spaces squeezed once) is a
     listed alias; otherwise title-case the original, untrimmed cell. Null
     stays null. The alias table is a small lookup, broadcast after a size
     check (``checked`` says the caller already made it)."""
     field = field or ALIAS_FIELDS[column]
+    if not checked and aliases_key is not None:
+        checked = checked_aliases(aliases, aliases_key) is not aliases
     lookup = alias_lookup(aliases, field)
     lookup = F.broadcast(lookup) if checked else bounded_broadcast(lookup)
     return (df.withColumn("_key", _alias_key(column))
@@ -106,16 +108,19 @@ def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | No
             .drop("_key", "_canon"))
 
 
-def canonicalize_category(df: DataFrame, aliases: DataFrame, checked: bool = False) -> DataFrame:
-    return canonicalize(df, aliases, "category", checked=checked)
+def canonicalize_category(df: DataFrame, aliases: DataFrame, checked: bool = False,
+                          aliases_key: tuple | None = None) -> DataFrame:
+    return canonicalize(df, aliases, "category", checked=checked, aliases_key=aliases_key)
 
 
-def canonicalize_branch(df: DataFrame, aliases: DataFrame, checked: bool = False) -> DataFrame:
-    return canonicalize(df, aliases, "branch", checked=checked)
+def canonicalize_branch(df: DataFrame, aliases: DataFrame, checked: bool = False,
+                        aliases_key: tuple | None = None) -> DataFrame:
+    return canonicalize(df, aliases, "branch", checked=checked, aliases_key=aliases_key)
 
 
-def canonicalize_payment(df: DataFrame, aliases: DataFrame, checked: bool = False) -> DataFrame:
-    return canonicalize(df, aliases, "payment_method", checked=checked)
+def canonicalize_payment(df: DataFrame, aliases: DataFrame, checked: bool = False,
+                         aliases_key: tuple | None = None) -> DataFrame:
+    return canonicalize(df, aliases, "payment_method", checked=checked, aliases_key=aliases_key)
 
 
 def normalize_product(df: DataFrame) -> DataFrame:
@@ -187,7 +192,7 @@ SPELLING_COLUMNS = {"category": "category", "branch": "branch", "payment_method"
                     "product": None}
 
 
-def spelling_table(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def spelling_table(raw: DataFrame, aliases: DataFrame, aliases_key: tuple | None = None) -> DataFrame:
     """Every distinct raw spelling of category, branch, payment method and
     product with its cleaned value: ``(column, raw_value, clean_value)``.
 
@@ -206,7 +211,10 @@ def spelling_table(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         lookups = lk if lookups is None else lookups.unionByName(lk)
     key = (F.when(F.col("column") == "branch", F.replace(F.lower(strip_ws("raw_value")), F.lit("  "), F.lit(" ")))
            .otherwise(F.lower(strip_ws("raw_value"))))
-    keyed = vals.withColumn("_key", key).join(bounded_broadcast(lookups), ["column", "_key"], "left")
+    # The lookups are never larger than the alias table: one check covers both.
+    small = checked_aliases(aliases, aliases_key) is not aliases
+    lookups = F.broadcast(lookups) if small else lookups
+    keyed = vals.withColumn("_key", key).join(lookups, ["column", "_key"], "left")
     clean = (F.when(F.col("column") == "product", normalize_text("raw_value"))
              .when(F.col("_canon").isNotNull(), F.col("_canon"))
              .otherwise(title_case("raw_value")))
@@ -224,7 +232,7 @@ def apply_spellings(df: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str],
-                spellings: DataFrame | None = None) -> DataFrame:
+                spellings: DataFrame | None = None, aliases_key: tuple | None = None) -> DataFrame:
     """Steps 1-7 with bad dates flagged instead of dropped.
 
     ``_copies`` is the number of raw rows each surviving row stands for and
@@ -244,7 +252,7 @@ def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str],
     if spellings is not None:
         df = apply_spellings(df, spellings)
     else:
-        small = checked_aliases(aliases)
+        small = checked_aliases(aliases, aliases_key)
         checked = small is not aliases
         df = canonicalize_category(df, small, checked)
         df = canonicalize_branch(df, small, checked)
@@ -323,7 +331,7 @@ def _audit(flagged: DataFrame, by: list[str]) -> DataFrame:
 
 
 def clean_sales(raw: DataFrame, aliases: DataFrame, by: list[str] | None = None,
-                checkpoint: bool = True) -> CleanResult:
+                checkpoint: bool = True, aliases_key: tuple | None = None) -> CleanResult:
     """Run the thirteen steps over all raw rows (or, with ``by``, over each
     group alone, e.g. ``["file_id"]`` to clean every file separately).
 
@@ -336,10 +344,10 @@ def clean_sales(raw: DataFrame, aliases: DataFrame, by: list[str] | None = None,
     if checkpoint:
         # Distinct spellings are few: clean them once, materialized, and
         # broadcast them back when the size check allows.
-        spellings = materialize(spelling_table(raw, aliases))
+        spellings = materialize(spelling_table(raw, aliases, aliases_key))
         if bounded_broadcast(spellings) is spellings:
             spellings = None
-    typed = _typed_rows(raw, aliases, by, spellings)
+    typed = _typed_rows(raw, aliases, by, spellings, aliases_key)
     if checkpoint:
         typed = materialize(typed)
     flagged = _impute_and_flag(typed, by, checkpoint)

@@ -65,13 +65,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tendero-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      cache_key: tuple | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the planner falls back to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    unmarked, so the planner falls back to a shuffle join. ``cache_key``
+    names an input that never changes (a stored, read-only table), whose
+    count is then taken once per process."""
+    return bounded_broadcasts({"t": df}, max_rows, cache_key)["t"]
 
 
 # Row counts of read-only tables, keyed by the caller (a stored table's size
