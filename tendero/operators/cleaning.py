@@ -331,9 +331,11 @@ def _audit(flagged: DataFrame, by: list[str]) -> DataFrame:
 
 
 def clean_sales(raw: DataFrame, aliases: DataFrame, by: list[str] | None = None,
-                checkpoint: bool = True, aliases_key: tuple | None = None) -> CleanResult:
+                checkpoint: bool = True, aliases_key: tuple | None = None,
+                sort: bool = False) -> CleanResult:
     """Run the thirteen steps over all raw rows (or, with ``by``, over each
     group alone, e.g. ``["file_id"]`` to clean every file separately).
+    ``sort`` orders the clean rows by date, then lineage.
 
     The deduplicated, typed rows are checkpointed to the shared checkpoint
     folder once, so the clean table, the medians and the audit all read the
@@ -352,6 +354,9 @@ def clean_sales(raw: DataFrame, aliases: DataFrame, by: list[str] | None = None,
         typed = materialize(typed)
     flagged = _impute_and_flag(typed, by, checkpoint)
     rows = flagged.where("_kept").select(*[f.name for f in CLEAN_SALES.fields])
+    if sort:
+        # A global sort is a range shuffle: only when a caller needs the order.
+        rows = rows.orderBy("sale_ts", "file_id", "row_pos")
     audit = _audit(flagged, by)
     if not by:
         # A global aggregate over no rows still gives one row of zeros.

@@ -21,11 +21,13 @@ def forecast_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 HORIZON_RANGE = (7, 90)
 
 
-def forecast_demand(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
-    """Daily forecast of every eligible product, ``horizon`` days ahead (7 to 90)."""
+def forecast_demand(spark: SparkSession, folder: str, horizon: int = 30,
+                    product: str | None = None) -> DataFrame:
+    """Daily forecast of every eligible product (or of one), ``horizon`` days
+    ahead (7 to 90)."""
     if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
         raise ValueError(f"horizon must be between {HORIZON_RANGE[0]} and {HORIZON_RANGE[1]} days")
-    series = fo.demand_series(star_sales(spark, folder))
+    series = fo.demand_series(star_sales(spark, folder), product=product)
     return fo.forecast_demand(series, ["product"], horizon).forecast
 
 

@@ -112,3 +112,9 @@ def test_executive_report(spark, result):
     assert rows[("branches", 1, "revenue")] == ("Store North", 85.0)
     assert rows[("cleaning", 1, "amount")] == ("duplicates_removed", 1.0)
     assert sum(1 for k in rows if k[0] == "kpi") == 7
+
+
+def test_sorted_clean_rows(spark):
+    rows = cl.clean_sales(fx.raw(spark), fx.aliases(spark), sort=True).rows.collect()
+    keys = [(r["sale_ts"], r["file_id"], r["row_pos"]) for r in rows]
+    assert keys == sorted(keys) and len(keys) == 8
