@@ -455,10 +455,11 @@ def star_initial_load(wh: Warehouse, clean: DataFrame, brand_prefix: str = BRAND
 # -- reading back -------------------------------------------------------------
 
 def load_history(history: DataFrame) -> DataFrame:
-    """Stored loads, newest first (equal times by load id)."""
+    """Stored loads, newest first (equal times by load id). The load time is
+    stored without zone and listed as a timestamp of the session's zone."""
     return (history.orderBy(F.col("loaded_at").desc(), F.col("load_id").asc())
-            .select("file_name", "loaded_at", "new_rows", "period_start", "period_end",
-                    "branches", "categories", "products"))
+            .select("file_name", F.col("loaded_at").cast("timestamp").alias("loaded_at"), "new_rows",
+                    "period_start", "period_end", "branches", "categories", "products"))
 
 
 def load_period(history: DataFrame, load_id: int | None = None) -> tuple | None:

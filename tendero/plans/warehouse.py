@@ -108,7 +108,8 @@ def record_load(spark: SparkSession, folder: str, root: str | None = None,
                 file_name: str = DEFAULT_FILE_NAME) -> DataFrame:
     """Load the clean uploads and return the history row the load wrote."""
     wh, res = incremental(spark, folder, root, file_name)
-    return wh.table("load_history").where(F.col("load_id").isin([l.load_id for l in res.loads]))
+    hist = wh.table("load_history").where(F.col("load_id").isin([l.load_id for l in res.loads]))
+    return hist.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
