@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import (
     day_of, days_elapsed, exact_sum, money_mean, money_sum, rnd, week_start,
 )
-from ..session import materialize
+from ..session import materialize, ship_package
 
 GRAINS = ("daily", "weekly", "monthly")
 ABC_LIMITS = (80, 95)
@@ -63,6 +63,7 @@ def _running_sum_by_ranges(rev: DataFrame, partitions: int) -> DataFrame:
     import pandas as pd
     from pyspark import TaskContext
 
+    ship_package(rev.sparkSession)
     ordered = (rev.repartitionByRange(partitions, F.col("rev_dec").desc(), F.col("product").asc())
                .sortWithinPartitions(F.col("rev_dec").desc(), F.col("product").asc()))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exprs import day_of, exact_sum, month_start, rnd, week_start
-from ..session import materialize
+from ..session import materialize, ship_package
 from .additive_model import day_numbers, future_dates, model_for
 
 GRAINS = ("daily", "weekly", "monthly")
@@ -116,6 +116,7 @@ def forecast_demand(series: DataFrame, by: Sequence[str] = ("product",), horizon
         + [T.StructField("ds", T.DateType()), T.StructField("yhat", T.DoubleType()),
            T.StructField("yhat_lower", T.DoubleType()), T.StructField("yhat_upper", T.DoubleType()),
            T.StructField("status", T.StringType())])
+    ship_package(series.sparkSession)
     fitted = eligible.groupBy(*key_cols).applyInPandas(_fit_function(key_cols, horizon, grain), out_schema)
     if checkpoint:
         # The fit is the expensive step: run it once for both outputs.
@@ -215,5 +216,6 @@ def forecast_backtest(series: DataFrame, by: Sequence[str] = ("product",), windo
     schema = T.StructType([series.schema[k] for k in by] + [
         T.StructField("held_out", T.LongType()), T.StructField("covered", T.LongType()),
         T.StructField("mae", T.DoubleType())])
+    ship_package(series.sparkSession)
     res = series.groupBy(*by).applyInPandas(_backtest_function(by, window, min_points), schema)
     return res.select(*by, "held_out", "covered", rnd("mae", 2).alias("mae"))

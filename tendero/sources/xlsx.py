@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import CELLS, HEADER_OF, WORKBOOK_FILES, WORKBOOK_ROWS
+from ..session import ship_package
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -151,6 +152,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_xlsx_uploads(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(workbook_files, workbook_rows)`` of every ``.xlsx`` under ``path``.
     The file id is a 64-bit hash of the file's path."""
+    ship_package(spark)
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
            .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
                    "content"))
