@@ -72,3 +72,40 @@ def test_read_uploads_feeds_the_upload_tables(spark, tmp_path):
     got = wb.rows.select("sale_id", "sale_ts", "quantity", "unit_price").orderBy("sale_id").collect()
     assert [tuple(r) for r in got] == [("T1", "03/01/2025", "2", "1.5"), ("T2", "04/01/2025", "1", "2")]
     assert [r["sale_id"] for r in rows.join(wb.rejects, ["file_id", "row_pos"]).collect()] == ["T9"]
+
+
+def test_workbooks_to_star_to_report(spark, tmp_path):
+    """Workbooks (made up for the test) -> clean -> empty warehouse -> star read -> report."""
+    from tendero.operators import cleaning as cl
+    from tendero.operators import warehouse as wo
+    from tendero.operators.report import executive_report
+    from tendero.sources.warehouse import Warehouse, read_star
+
+    uploads = tmp_path / "uploads"
+    uploads.mkdir()
+    make_xlsx(uploads / "ene.xlsx", HEADER, [
+        ["T1", (45660, "date"), "nova centro", "leche  400g", "lacteos", 2, 4.5, 9, 10, "efectivo"],
+        ["T1", (45660, "date"), "nova centro", "leche  400g", "lacteos", 2, 4.5, 9, 10, "efectivo"],
+        ["T2", "04/01/2025", "NOVA LOMAS", "pan", "Panadería", 3, None, 6, -2, "Tarjeta"],
+        ["T3", "05/01/2025", "Nova Lomas", "pan", "panaderia", 1, 2, 2, 8, None]])
+    files, raw = read_xlsx_uploads(spark, str(uploads))
+    from .fixtures import aliases as fixture_aliases
+    aliases = fixture_aliases(spark).unionByName(spark.createDataFrame(
+        [(100, "branch", "nova centro", "Nova Centro"), (101, "branch", "nova lomas", "Nova Lomas"),
+         (102, "category", "panaderia", "Panadería"), (103, "category", "panadería", "Panadería")],
+        "alias_id long, field string, alias string, canonical string"))
+    res = cl.clean_sales(read_workbooks(files, raw).rows, aliases)
+    audit = res.audit.first()
+    assert (audit["initial_rows"], audit["duplicates_removed"], audit["final_rows"]) == (4, 1, 3)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load = wo.star_initial_load(wh, res.rows)
+    assert load.counts["input_rows"] == 3 and load.counts["branches"] == 2
+    sales = {r["sale_id"]: r for r in read_star(wh).collect()}
+    assert sales["T1"]["branch"] == "Nova Centro" and sales["T1"]["product"] == "Leche 400G"
+    assert sales["T2"]["unit_price"] == 2.0 and sales["T2"]["stock"] == 0.0
+    assert sales["T3"]["payment_method"] == "Efectivo"
+    report = {(r["section"], r["metric"], r["position"]): r["amount"]
+              for r in executive_report(read_star(wh), res.audit).collect()}
+    assert report[("kpi", "transactions", 2)] == 3.0
+    assert report[("kpi", "revenue", 1)] == 9.0 + 6.0 + 2.0
+    assert report[("cleaning", "amount", 1)] == 1.0
