@@ -85,3 +85,49 @@ def test_breakdowns_add_up(spark, sf001):
     assert sum(r["transactions"] for r in an.sales_by_branch(sales).collect()) == k["transactions"]
     assert sum(r["transactions"] for r in an.sales_monthly(sales).collect()) == k["transactions"]
     assert abs(sum(r["revenue"] for r in an.sales_by_category(sales).collect()) - k["revenue"]) < 0.01 * 10
+
+
+DATE_RULE = re.compile(r"(\d{1,2})([/-])(\d{1,2})\2(\d{4})|(\d{4})([/-])(\d{1,2})\6(\d{1,2})")
+
+
+def py_date(s):
+    from datetime import datetime as dt
+    if s is None:
+        return None
+    t = s.strip()
+    m = re.fullmatch(r"(?P<d>[0-9/-]+)(?: (?P<h>\d{1,2}):(?P<mi>\d{1,2})(?::(?P<s>\d{1,2}))?)?", t)
+    if not m:
+        return None
+    dm = DATE_RULE.fullmatch(m.group("d"))
+    if not dm:
+        return None
+    if dm.group(1):
+        day, month, year = int(dm.group(1)), int(dm.group(3)), int(dm.group(4))
+    else:
+        year, month, day = int(dm.group(5)), int(dm.group(7)), int(dm.group(8))
+    try:
+        return dt(year, month, day, int(m.group("h") or 0), int(m.group("mi") or 0), int(m.group("s") or 0))
+    except ValueError:
+        return None
+
+
+@st.composite
+def date_texts(draw):
+    d, mo = draw(st.integers(0, 32)), draw(st.integers(0, 13))
+    y = draw(st.integers(1990, 2030))
+    sep = draw(st.sampled_from(["/", "-", "/-"]))
+    s1, s2 = (sep[0], sep[-1])
+    pad = draw(st.booleans())
+    fmt = (lambda v: f"{v:02d}") if pad else str
+    body = draw(st.sampled_from([f"{fmt(d)}{s1}{fmt(mo)}{s2}{y}", f"{y}{s1}{fmt(mo)}{s2}{fmt(d)}"]))
+    if draw(st.booleans()):
+        h, mi, se = draw(st.integers(0, 25)), draw(st.integers(0, 61)), draw(st.integers(0, 61))
+        body += draw(st.sampled_from([f" {h}:{mi:02d}", f" {h}:{mi:02d}:{se:02d}", f"  {h}:{mi:02d}"]))
+    return draw(st.sampled_from(["", " ", "\t"])) + body + draw(st.sampled_from(["", " "]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(date_texts(), min_size=20, max_size=80))
+def test_date_parsing(spark, values):
+    from tendero.functions.exprs import parse_sale_ts
+    assert run(spark, values, parse_sale_ts) == [py_date(v) for v in values]
