@@ -60,8 +60,11 @@ class LanguageModel:
 
     def __init__(self, rows: np.ndarray, langs: list[str], landmarks: int, ridge: float = 1e-2) -> None:
         self.langs = sorted(set(langs))
-        target = np.array([[lang == k for k in self.langs] for lang in langs], np.float64).reshape(len(langs), -1)
-        chosen = rows[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)] if len(rows) else rows
+        self.matrix = np.zeros((PLACES, len(self.langs)), np.float32)
+        if not langs:
+            return
+        target = np.array([[lang == k for k in self.langs] for lang in langs], np.float64)
+        chosen = rows[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)]
         values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
         good = values > 1e-6
         project = vectors[:, good] / np.sqrt(values[good])
