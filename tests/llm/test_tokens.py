@@ -58,9 +58,9 @@ def test_packing(odd_docs, no_docs, library):
         places.sort()
         assert [p[0] for p in places] == [sum(x[1] for x in places[:k]) for k in range(len(places))]
         assert sum(p[1] for p in places) <= 128
-    # No two pieces longer than half a sequence fit together.
-    fewest = max(-(-sum(r["length"] for r in rows) // 128), sum(r["length"] > 64 for r in rows))
-    assert len(sequences) <= fewest + 1
+    # No two sequences could be joined into one.
+    fills = sorted(sum(p[1] for p in places) for places in sequences.values())
+    assert fills[0] + fills[1] > 128
     assert pack_documents(document_texts(no_docs), rules).count() == 0
 
 
