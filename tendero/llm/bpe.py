@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tendero.session import ship_package
 
 # Distinct chunks of text whose ids a worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 250_000
+REMEMBERED_CHUNKS = 400_000
 NO_PAIR = np.iinfo(np.int64).max
 # Control characters that Python's split() takes for white space, but the
 # tokenizer's pattern does not.
@@ -78,6 +78,10 @@ class Codec:
         keys = pairs[:, 0] * self.size + pairs[:, 1]
         self.ranks = np.argsort(keys, kind="stable")
         self.keys, self.merged = keys[self.ranks], merged[self.ranks]
+        # Pairs of bytes, the second one inside a word or at its end, are looked
+        # up so often that their answers are kept in tables.
+        first, second = np.repeat(self.inner, 512), np.tile(np.append(self.inner, self.last), 256)
+        self.byte_rank, self.byte_into = self.pairs(first, second)
         self.forget()
 
     def forget(self) -> None:
@@ -85,13 +89,12 @@ class Codec:
         self.ids = np.zeros(0, np.int64)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
-    def pairs(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of the pair that starts at each given place, and what it merges
-        into; ``NO_PAIR`` where no rule fits or the word ends."""
-        key = ids[at] * self.size + ids[at + 1]
+    def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair of symbols, and what it merges into; ``NO_PAIR``
+        where no rule fits."""
+        key = left * self.size + right
         found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        known = (self.keys[found] == key) & (word[at] == word[at + 1])
-        return np.where(known, self.ranks[found], NO_PAIR), self.merged[found]
+        return np.where(self.keys[found] == key, self.ranks[found], NO_PAIR), self.merged[found]
 
     def merge(self, raw: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of many words at once, and the word of each id. Given are
@@ -100,7 +103,8 @@ class Codec:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         ends = np.append(word[1:] != word[:-1], True)
         ids = np.where(ends, self.last[raw], self.inner[raw])
-        rank, into = (np.append(x, NO_PAIR) for x in self.pairs(ids, word, np.arange(len(ids) - 1)))
+        pair = raw * np.int64(512) + np.append(raw[1:], 0) + 256 * np.append(ends[1:], False)
+        rank, into = np.where(ends, NO_PAIR, self.byte_rank[pair]), self.byte_into[pair]
         done_ids, done_words = [], []
         while len(ids):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
@@ -121,12 +125,14 @@ class Codec:
             place = np.cumsum(keep) - 1
             ids, word, rank, into = ids[keep], word[keep], rank[keep], into[keep]
             # Only pairs beside a merged symbol are new.
-            changed = np.zeros(len(ids), bool)
-            changed[place[run]] = changed[np.maximum(place[run] - 1, 0)] = True
-            near = np.flatnonzero(changed)
-            rank[near] = NO_PAIR
-            near = near[near < len(ids) - 1]
-            rank[near], into[near] = self.pairs(ids, word, near)
+            merged = place[run]
+            rank[merged] = NO_PAIR
+            after = merged[merged < len(ids) - 1]
+            after = after[word[after] == word[after + 1]]
+            rank[after], into[after] = self.pairs(ids[after], ids[after + 1])
+            before = merged[merged > 0] - 1
+            before = before[word[before] == word[before + 1]]
+            rank[before], into[before] = self.pairs(ids[before], ids[before + 1])
         ids, word = np.concatenate(done_ids), np.concatenate(done_words)
         order = np.argsort(word, kind="stable")
         return ids[order], word[order]
