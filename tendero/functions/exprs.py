@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact sums of measures stored as doubles: quantities and prices carry a few
-# decimals, so summing them as decimals makes totals independent of partition
-# order. Nine fraction digits keep every value the sales data can hold.
+# Measures stored as doubles mostly carry a few decimals. Those that this type
+# holds unchanged are summed in it, so totals don't depend on partition order.
 EXACT_MEASURE = "decimal(28,9)"
 
 # Leading/trailing whitespace of every Unicode kind (space, tab, newline,
@@ -53,10 +52,30 @@ def money_sum(x: Column | str) -> Column:
     return F.coalesce(F.sum(col(x)), F.lit(0)).cast("double")
 
 
+def measure_parts(x: Column | str) -> tuple[Column, Column]:
+    """A double measure as a decimal if that holds it unchanged, else as it is:
+    tiny fractions, thirds and huge numbers. One of the two is always null."""
+    exact = col(x).try_cast(EXACT_MEASURE)
+    same = F.coalesce(exact.cast("double") == col(x), F.lit(False))
+    return F.when(same, exact), F.when(~same, col(x))
+
+
+def joined_sum(exact: Column | str, rest: Column | str) -> Column:
+    """Sum of both parts of a measure; null when there are no values."""
+    return F.coalesce(F.sum(exact).cast("double") + F.coalesce(F.sum(rest), F.lit(0.0)), F.sum(rest))
+
+
+def whole_sum(exact: Column | str, rest: Column | str) -> Column:
+    """Sum of both parts of a measure, cut to a whole number: 0 when there are
+    no values, null when no bigint can hold it."""
+    total = F.coalesce(joined_sum(exact, rest), F.lit(0.0)).try_cast("long")
+    return F.when(F.count(rest) == 0, F.coalesce(F.sum(exact), F.lit(0)).try_cast("long")).otherwise(total)
+
+
 def exact_sum(x: Column | str) -> Column:
-    """Sum of a double measure computed in decimal, so the result does not
-    depend on the order in which partitions are combined."""
-    return F.sum(col(x).cast(EXACT_MEASURE)).cast("double")
+    """Sum of a double measure of any size, computed in decimal as far as
+    decimals hold its values."""
+    return joined_sum(*measure_parts(x))
 
 
 def money_mean(x: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import (
-    day_of, days_elapsed, exact_sum, money_mean, money_sum, rnd, week_start,
+    day_of, days_elapsed, exact_sum, measure_parts, money_mean, money_sum, rnd, week_start, whole_sum,
 )
 from ..session import materialize, ship_package
 
@@ -28,7 +28,8 @@ def kpis(sales: DataFrame) -> DataFrame:
     """One unrounded row of headline indicators.
 
     revenue (0 when no totals), distinct products, transactions (rows),
-    avg_ticket (mean of non-null totals), units (summed quantity truncated),
+    avg_ticket (mean of non-null totals), units (summed quantity truncated, null
+    beyond the range of a bigint),
     distinct branches and categories, first and last sale, and whole days
     elapsed between them. Empty input gives zero counts and null dates."""
     return sales.agg(
@@ -36,7 +37,7 @@ def kpis(sales: DataFrame) -> DataFrame:
         F.count_distinct("product").alias("products"),
         F.count(F.lit(1)).alias("transactions"),
         money_mean("total").alias("avg_ticket"),
-        F.coalesce(F.sum(F.col("quantity").cast("decimal(28,9)")), F.lit(0)).cast("long").alias("units"),
+        whole_sum(*measure_parts("quantity")).alias("units"),
         F.count_distinct("branch").alias("branches"),
         F.count_distinct("category").alias("categories"),
         F.min("sale_ts").alias("first_sale"),
@@ -291,7 +292,7 @@ def branch_category_matrix(sales: DataFrame) -> DataFrame:
     piv = (sales.where(F.col("branch").isNotNull() & F.col("category").isNotNull())
            .groupBy("branch").pivot("category", cats)
            .agg(F.coalesce(F.sum("total"), F.lit(0))))
-    return piv.select("branch", *[rnd(F.coalesce(F.col(f"`{c}`"), F.lit(0)), 2).alias(c) for c in cats]).orderBy("branch")
+    return piv.select("branch", *[rnd(F.coalesce(F.col(f"`{c.replace('`', '``')}`"), F.lit(0)), 2).alias(c) for c in cats]).orderBy("branch")
 
 
 def filter_sales(sales: DataFrame, start: date | str | None = None, end: date | str | None = None,

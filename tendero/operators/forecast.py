@@ -81,7 +81,7 @@ def _fit_function(by: list[str], horizon: int, grain: str):
                                 "yhat_upper": hi, "status": "ok"})
         except Exception as exc:  # one failed fit must not stop the other series
             out = pd.DataFrame({"ds": [None], "yhat": [None], "yhat_lower": [None],
-                                "yhat_upper": [None], "status": [f"failed: {exc}"[:500]]})
+                                "yhat_upper": [None], "status": [f"failed: {exc}"]})
         for k, v in keys.items():
             out[k] = v
         return out[[*by, "ds", "yhat", "yhat_lower", "yhat_upper", "status"]]

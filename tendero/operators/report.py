@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import EXACT_MEASURE, days_elapsed, rnd
+from ..functions.exprs import days_elapsed, measure_parts, rnd, whole_sum
 from ..session import materialize
 from . import analytics as an
 from .cleaning import cleaning_actions
@@ -26,11 +26,12 @@ ABC_METRICS = ["products", "revenue", "share_pct"]
 
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Sums and counts per (product, branch, category), null keys included."""
+    exact, rest = measure_parts("quantity")
     return sales.groupBy("product", "branch", "category").agg(
         F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("rev"),
         F.count(F.lit(1)).alias("tx"),
         F.count("total").alias("n_total"),
-        F.sum(F.col("quantity").cast(EXACT_MEASURE)).alias("units"),
+        F.sum(exact).alias("units"), F.sum(rest).alias("other_units"),
         F.min("sale_ts").alias("first_sale"),
         F.max("sale_ts").alias("last_sale"))
 
@@ -41,7 +42,7 @@ def _kpis(cube: DataFrame) -> DataFrame:
         F.count_distinct("product").alias("products"),
         F.coalesce(F.sum("tx"), F.lit(0)).alias("transactions"),
         F.try_divide(F.sum("rev").cast("double"), F.sum("n_total").cast("double")).alias("avg_ticket"),
-        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        whole_sum("units", "other_units").alias("units"),
         F.count_distinct("branch").alias("branches"),
         F.count_distinct("category").alias("categories"),
         F.min("first_sale").alias("first_sale"),

@@ -46,9 +46,16 @@ def loadable(clean: DataFrame) -> DataFrame:
 def _quantity_text(q: F.Column) -> F.Column:
     """The shortest decimal text that reads back to the same double, with at
     least one decimal place (2 gives 2.0)."""
-    whole_big = (F.abs(q) >= 1e7) & (F.abs(q) < 1e16) & (q == F.floor(q))
-    return (F.when(whole_big, F.concat(q.cast("long").cast("string"), F.lit(".0")))
-            .otherwise(q.cast("string")))
+    text = q.cast("string")
+    # From 1e7 on and below 0.001 the text has an exponent: 1.25E7, 1.0E-4.
+    power = F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)", 1), r"\.0$|\.", "")
+    large = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    fraction = F.substring(large, power + 2, F.length(large))
+    plain = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+             .otherwise(F.concat(F.substring(large, F.lit(1), power + 1), F.lit("."),
+                                 F.when(fraction == "", "0").otherwise(fraction))))
+    return F.when(power.isNull(), text).otherwise(F.concat(F.when(q < 0, "-").otherwise(""), plain))
 
 
 def number_within(df: DataFrame, keys: list, name: str = "_n") -> DataFrame:
@@ -223,10 +230,15 @@ def build_fact(clean: DataFrame, dim_branch: DataFrame, dim_product: DataFrame,
                dim_payment: DataFrame) -> DataFrame:
     """Fact rows: names replaced by stored keys (exact match, null when
     none), the timestamp cut to its date. Category hangs off the product."""
+
+    def keys(dim: DataFrame, name: str, key: str) -> DataFrame:
+        # A name stored twice counts under its smallest key, so no sale is doubled.
+        return dim.groupBy(F.col("name").alias(name)).agg(F.min(key).alias(key))
+
     dims = bounded_broadcasts({
-        "branch": dim_branch.select(F.col("name").alias("branch"), "branch_id"),
-        "product": dim_product.select(F.col("name").alias("product"), "product_id"),
-        "payment": dim_payment.select(F.col("name").alias("payment_method"), "payment_id"),
+        "branch": keys(dim_branch, "branch", "branch_id"),
+        "product": keys(dim_product, "product", "product_id"),
+        "payment": keys(dim_payment, "payment_method", "payment_id"),
     })
     extra = ["_load"] if "_load" in clean.columns else []
     return (clean

@@ -35,8 +35,12 @@ def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks(spark, folder).rows
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_rows(spark, folder)
+def read_workbooks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows of the accepted workbooks. Rows of all other files are written to
+    ``<out>/rejects`` with the names of the columns their file lacks."""
+    found = workbooks(spark, folder)
+    write_table(found.rejects, f"{out or scratch_dir(spark, 'workbooks')}/rejects")
+    return found.rows
 
 
 def workbook_rejects(spark: SparkSession, folder: str) -> DataFrame:

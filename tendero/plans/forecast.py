@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import forecast as fo
+from ..session import scratch_dir
+from ..sinks import write_table
 from .analytics import STAR_SALES_SQL, star_sales
 
 
@@ -22,13 +24,18 @@ HORIZON_RANGE = (7, 90)
 
 
 def forecast_demand(spark: SparkSession, folder: str, horizon: int = 30,
-                    product: str | None = None) -> DataFrame:
+                    product: str | None = None, out: str | None = None) -> DataFrame:
     """Daily forecast of every eligible product (or of one), ``horizon`` days
-    ahead (7 to 90)."""
+    ahead (7 to 90). The forecast and a status for every product (ok, or why it
+    has none) are written to ``<out>/forecast`` and ``<out>/status``."""
     if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
         raise ValueError(f"horizon must be between {HORIZON_RANGE[0]} and {HORIZON_RANGE[1]} days")
+    out = out or scratch_dir(spark, "forecast")
     series = fo.demand_series(star_sales(spark, folder), product=product)
-    return fo.forecast_demand(series, ["product"], horizon).forecast
+    found = fo.forecast_demand(series, ["product"], horizon)
+    write_table(found.status, f"{out}/status")
+    write_table(found.forecast, f"{out}/forecast")
+    return spark.read.parquet(f"{out}/forecast")
 
 
 def forecast_all_products(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:

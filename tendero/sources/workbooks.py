@@ -17,9 +17,10 @@ from ..session import bounded_broadcast
 
 
 def _upper_header() -> F.Column:
-    # Upper-case without trimming, so 'CATEGORIA ' never equals CATEGORIA.
+    # Upper-case without trimming, so 'CATEGORIA ' never equals CATEGORIA. An
+    # empty header cell is empty text, which names no column.
     return F.transform(F.coalesce(F.col("header"), F.array().cast("array<string>")),
-                       lambda h: F.upper(h))
+                       lambda h: F.upper(F.coalesce(h, F.lit(""))))
 
 
 def conform_columns(files: DataFrame, require_id: bool = False) -> DataFrame:

@@ -11,24 +11,23 @@ from tendero.schema import CELLS, VALUE_ALIASES
 # product names, junk and missing numbers, a zero and a missing quantity,
 # negative stock and a row without product.
 GOLDEN = [
-    (1, "V1", "03/01/2025", "Store North", "leche 400g", "lacteos", "10", "4.00", "999", "10", "efectibo"),
-    (2, "V1", "03/01/2025", "Store North", "leche 400g", "lacteos", "10", "4.00", "999", "10", "efectibo"),
+    (1, "V1", "03/01/2025", "Store North", "leche 400g", "lactios", "10", "4.00", "999", "10", "efec."),
+    (2, "V1", "03/01/2025", "Store North", "leche 400g", "lactios", "10", "4.00", "999", "10", "efec."),
     (3, "V2", "05/01/2025", "stor north", " LECHE  400G ", "Lácteos", "8", "4.25", "34", "20", "Tarjeta"),
-    (4, "V3", "06/01/2025", "Store  South", "Leche 400g", "lacteo", "1", None, None, None, None),
+    (4, "V3", "06/01/2025", "Store  South", "Leche 400g", "lct", "1", None, None, None, None),
     (5, "V4", "31/02/2025", "Store North", "Leche 400g", "Lácteos", "1", "100", "100", "500", "Yape"),
-    (6, "V5", "01/02/2025", "Store South", "coca-cola", "bebida", "0", "6.00", "0", "30", "yapr"),
+    (6, "V5", "01/02/2025", "Store South", "coca-cola", "bebs", "0", "6.00", "0", "30", "yp"),
     (7, "V6", "02/02/2025", "Store South", "Coca-Cola", "BEBIDAS", "2", "4.00", "8", "-5", "Yape"),
-    (8, "V7", "03/02/2025", "Store North", "coca-cola", "Bebidas", "1", "abc", "5", "40", "tarjet"),
+    (8, "V7", "03/02/2025", "Store North", "coca-cola", "Bebidas", "1", "abc", "5", "40", "trj"),
     (9, "V8", "04/02/2025", "Store North", "pan", "panadería", None, "1.00", "1", "50", "Efectivo"),
     (10, "V9", "12/02/2025", "Store South", "pan", "panadería", "4", "2.22", "8.88", "5", "Efectivo"),
     (11, "V10", "12/02/2025", "Store North", None, "Snacks", "3", "2.00", "6", "15", "Yape"),
-    (12, "V11", "10/01/2025", "Store South", "sal", "avarrotes", "2", None, None, "25", "Tarjeta"),
+    (12, "V11", "10/01/2025", "Store South", "sal", "abarr.", "2", None, None, "25", "Tarjeta"),
 ]
 
-_CATEGORY = {"Snacks": ["snack"], "Lácteos": ["lacteos", "lacteo"], "Bebidas": ["bebida"],
-             "Limpieza": ["limpiesa"], "Cuidado Personal": ["cuid. personal"],
-             "Enlatados": ["enlatado"], "Abarrotes": ["abarrote", "avarrotes"]}
-_PAYMENT = {"Efectivo": ["efectibo"], "Tarjeta": ["tarjet"], "Yape": ["yapr"]}
+# Spellings made up for the tests.
+_CATEGORY = {"Snacks": ["piqueo"], "Lácteos": ["lactios", "lct"], "Bebidas": ["bebs"], "Abarrotes": ["abarr."]}
+_PAYMENT = {"Efectivo": ["efec."], "Tarjeta": ["trj"], "Yape": ["yp"]}
 _BRANCH = {f"Store {b}": [f"stor {b.lower()}"] for b in ["North", "South", "East", "West", "Old Town"]}
 
 

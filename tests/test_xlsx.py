@@ -84,8 +84,8 @@ def test_workbooks_to_star_to_report(spark, tmp_path):
     uploads = tmp_path / "uploads"
     uploads.mkdir()
     make_xlsx(uploads / "ene.xlsx", HEADER, [
-        ["T1", (45660, "date"), "nova centro", "leche  400g", "lacteos", 2, 4.5, 9, 10, "efectivo"],
-        ["T1", (45660, "date"), "nova centro", "leche  400g", "lacteos", 2, 4.5, 9, 10, "efectivo"],
+        ["T1", (45660, "date"), "nova centro", "leche  400g", "lactios", 2, 4.5, 9, 10, "efectivo"],
+        ["T1", (45660, "date"), "nova centro", "leche  400g", "lactios", 2, 4.5, 9, 10, "efectivo"],
         ["T2", "04/01/2025", "NOVA LOMAS", "pan", "Panadería", 3, None, 6, -2, "Tarjeta"],
         ["T3", "05/01/2025", "Nova Lomas", "pan", "panaderia", 1, 2, 2, 8, None]])
     files, raw = read_xlsx_uploads(spark, str(uploads))
