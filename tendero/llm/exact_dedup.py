@@ -57,8 +57,9 @@ def exact_duplicates(docs: DataFrame, with_digest: bool = False) -> DataFrame:
     digest = F.sha2(text, 256)
     hashed = materialize(docs.select("doc_id", compared.alias("compared"),
                                      (digest if with_digest else F.when(compared, digest)).alias("digest")), "digests")
-    groups = (hashed.where("compared").groupBy("digest")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
+    # Written first, so that Spark may split a large group in the join below.
+    groups = materialize(hashed.where("compared").groupBy("digest")
+                         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "groups")
     return hashed.join(groups, "digest", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "digest")
