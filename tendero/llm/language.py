@@ -55,21 +55,31 @@ def presence(texts: list[str | None]) -> np.ndarray:
     return rows
 
 
+def unpacked(packed: np.ndarray) -> np.ndarray:
+    """Presence rows from packed bits, scaled like those of :func:`presence`."""
+    rows = np.unpackbits(packed, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
 class LanguageModel:
-    """Languages, and the matrix that scores presence rows for each."""
+    """Languages, and the matrix that scores presence rows for each.
+
+    Learns from rows of n-gram presence, packed to bits; they are unpacked a few
+    hundred at a time."""
 
-    def __init__(self, rows: np.ndarray, langs: list[str], landmarks: int, ridge: float = 1e-2) -> None:
+    def __init__(self, packed: np.ndarray, langs: list[str], landmarks: int, ridge: float = 1e-2) -> None:
         self.langs = sorted(set(langs))
         self.matrix = np.zeros((PLACES, len(self.langs)), np.float32)
         if not langs:
             return
         target = np.array([[lang == k for k in self.langs] for lang in langs], np.float64)
-        chosen = rows[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)]
+        chosen = unpacked(packed[np.linspace(0, len(packed) - 1, min(landmarks, len(packed))).astype(int)])
         values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
         good = values > 1e-6
         project = vectors[:, good] / np.sqrt(values[good])
-        mapped = (rows @ chosen.T) @ project
-        weights = np.linalg.solve(mapped.T @ mapped + ridge * len(rows) * np.eye(mapped.shape[1]) / 100, mapped.T @ target)
+        mapped = np.vstack([(unpacked(packed[at:at + TEXTS_AT_ONCE]) @ chosen.T) @ project
+                            for at in range(0, len(packed), TEXTS_AT_ONCE)])
+        weights = np.linalg.solve(mapped.T @ mapped + ridge * len(packed) * np.eye(mapped.shape[1]) / 100, mapped.T @ target)
         self.matrix = (chosen.T @ (project @ weights)).astype(np.float32)
 
     def identify(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
@@ -101,8 +111,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, landmarks: int
     sample = rows.select("doc_id", "lang", "text").mapInPandas(packed, "doc_id long, lang string, found binary").toPandas()
     # In order of a hash, so that the landmarks are as mixed as the sample.
     sample = sample.sort_values(["found", "doc_id"], ignore_index=True).sample(frac=1, random_state=0)
-    bits = np.unpackbits(np.frombuffer(b"".join(sample["found"]), np.uint8).reshape(-1, PLACES // 8), axis=1).astype(np.float32)
-    return LanguageModel(bits / np.sqrt(np.maximum(bits.sum(axis=1, keepdims=True), 1)), sample["lang"].tolist(), landmarks)
+    packed_rows = np.frombuffer(b"".join(sample["found"]), np.uint8).reshape(-1, PLACES // 8)
+    return LanguageModel(packed_rows, sample["lang"].tolist(), landmarks)
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
