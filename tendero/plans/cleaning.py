@@ -9,9 +9,11 @@ shared checkpoint folder unless given an output folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import analytics as an
 from ..operators import cleaning as cl
+from ..operators.report import executive_report
 from ..schema import CLEAN_SALES, LINEAGE, VALUE_ALIASES, WORKBOOK_FILES, WORKBOOK_ROWS
 from ..session import materialize, scratch_dir
 from ..sources.tables import read_table
@@ -182,6 +184,24 @@ def upload_analysis(spark: SparkSession, folder: str, out: str | None = None, st
     return an.kpis(an.filter_sales(rows, start, end, branches, categories))
 
 
+def upload_report(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                  branches: list[str] | None = None, categories: list[str] | None = None) -> DataFrame:
+    """The executive report of the cleaned, optionally filtered uploads, with
+    what cleaning changed in all of them: sections ``cleaning`` (one row per
+    action) and ``cleaning_total`` (rows before, removed and after)."""
+    res = cl.clean_sales(raw_rows(spark, folder), aliases(spark, folder), aliases_key=aliases_key(folder))
+    rows, audit = materialize(res.rows), materialize(res.audit)
+    totals = F.posexplode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("amount"))
+                                    for m in ("initial_rows", "removed_rows", "final_rows")])).alias("place", "r")
+    nothing = F.lit(None).cast("string").alias("label")
+    actions = cl.cleaning_actions(audit).select(F.lit("cleaning").alias("section"), F.col("position").cast("int").alias("position"),
+                                                nothing, F.col("action").alias("metric"), F.col("amount").cast("double").alias("amount"))
+    counts = audit.select(totals).select(F.lit("cleaning_total").alias("section"), (F.col("place") + 1).alias("position"),
+                                         nothing, "r.metric", "r.amount")
+    report = executive_report(an.filter_sales(rows, start, end, branches, categories))
+    return report.unionByName(actions).unionByName(counts)
+
+
 def export_clean(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet",
                  overwrite: bool = False, start: str | None = None, end: str | None = None,
                  branches: list[str] | None = None, categories: list[str] | None = None) -> DataFrame:

@@ -71,6 +71,20 @@ def forecast_total_demand(spark: SparkSession, folder: str, horizon: int = 30) -
     return fo.forecast_demand(series, [], horizon).forecast
 
 
+def forecast_selection(spark: SparkSession, folder: str, product: str | None = None, grain: str = "weekly",
+                       horizon: int = 30, out: str | None = None) -> DataFrame:
+    """Forecast one product, or all sales together, by day, week or month:
+    observed periods with their demand ``y``, then those of the next
+    ``horizon`` days (7 to 90). The status is written to ``<out>/status``; it
+    says why a short series has no rows."""
+    if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
+        raise ValueError(f"horizon must be between {HORIZON_RANGE[0]} and {HORIZON_RANGE[1]} days")
+    series = fo.demand_series(star_sales(spark, folder), grain, [], product)
+    found = fo.forecast_demand(series, [], horizon, grain)
+    write_table(found.status, f"{out or scratch_dir(spark, 'forecast')}/status")
+    return found.forecast.join(series, "ds", "left").select("ds", "y", "yhat", "yhat_lower", "yhat_upper")
+
+
 def forecast_by_grain(spark: SparkSession, folder: str, grain: str = "weekly", horizon: int = 30) -> DataFrame:
     series = fo.demand_series(star_sales(spark, folder), grain)
     return fo.forecast_demand(series, ["product"], horizon, grain).forecast
