@@ -13,6 +13,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -227,7 +228,8 @@ def encode_texts(text: Column, rules: Broadcast) -> Column:
     def ids(texts: pd.Series) -> pd.Series:
         return pd.Series([x.astype(np.int32) for x in encoded(worker_codec(rules), texts)], dtype=object)
 
-    return ids(text)
+    # So marked, Spark never runs it anew for each use of the ids.
+    return ids.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, rules: Broadcast) -> Column:
@@ -239,3 +241,17 @@ def decode_ids(ids: Column, rules: Broadcast) -> Column:
         return pd.Series(["" if x is None else codec.decode(np.asarray(x, np.int64)) for x in lists], dtype=object)
 
     return text(ids)
+
+
+def token_digests(text: Column, rules: Broadcast) -> Column:
+    """Number of tokens, SHA-256 of the ids in decimal, and SHA-256 of the text
+    decoded from them, without ever holding the ids of more than a few texts."""
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        codec = worker_codec(rules)
+        rows = [(len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
+                 sha256(codec.decode(ids).encode()).hexdigest()) for ids in encoded(codec, texts)]
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return of(text)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm.bpe import decode_ids, encode_texts, tokenizer_rules
+from tendero.llm.bpe import token_digests, tokenizer_rules
 from tendero.llm.common import document_texts, fold
 from tendero.llm.exact_dedup import exact_duplicates
 from tendero.llm.html_text import extract_text
@@ -59,11 +59,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and give digests of both."""
     rules = tokenizer_rules(spark)
-    encoded = _documents(spark, folder).select("doc_id", encode_texts(F.col("text"), rules).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_ids(F.col("ids"), rules).alias("decoded"))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _documents(spark, folder).select("doc_id", token_digests(F.col("text"), rules).alias("d")).select("doc_id", "d.*")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
