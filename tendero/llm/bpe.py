@@ -254,4 +254,5 @@ def token_digests(text: Column, rules: Broadcast) -> Column:
                  sha256(codec.decode(ids).encode()).hexdigest()) for ids in encoded(codec, texts)]
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return of(text)
+    # So marked, Spark never runs it anew for each of its columns.
+    return of.asNondeterministic()(text)
