@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import (
     day_of, days_elapsed, exact_sum, measure_parts, money_mean, money_sum, rnd, week_start, whole_sum,
 )
-from ..session import materialize, ship_package
+from .ranges import running_sums
 
 GRAINS = ("daily", "weekly", "monthly")
 ABC_LIMITS = (80, 95)
@@ -51,50 +51,7 @@ def _product_revenue(sales: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("total"), F.lit(0)).alias("rev_dec")))
 
 
-# Products ranked in one ordered pass when there are at most this many; more
-# are ranked by range partitions with per-partition offsets.
-SINGLE_PASS_PRODUCTS = 1_000_000
-
-
-def _running_sum_by_ranges(rev: DataFrame, partitions: int) -> DataFrame:
-    """``cum_dec``: the exact running revenue in (revenue desc, product)
-    order, without sending every product to one task. Products are range
-    partitioned on that order, each partition sums its own rows in order,
-    and adds the totals of the partitions before it."""
-    import pandas as pd
-    from pyspark import TaskContext
-
-    ship_package(rev.sparkSession)
-    ordered = (rev.repartitionByRange(partitions, F.col("rev_dec").desc(), F.col("product").asc())
-               .sortWithinPartitions(F.col("rev_dec").desc(), F.col("product").asc()))
-
-    def local(batches):
-        pid = TaskContext.get().partitionId()
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        running, cum = 0, []
-        for v in pdf["rev_dec"]:
-            running += v
-            cum.append(running)
-        yield pd.DataFrame({"product": pdf["product"], "rev_dec": pdf["rev_dec"],
-                            "_local": cum, "_part": pid})
-
-    schema = (f"product string, rev_dec {rev.schema['rev_dec'].dataType.simpleString()}, "
-              f"_local decimal(38,2), _part int")
-    parts = materialize(ordered.mapInPandas(local, schema))
-    totals = parts.groupBy("_part").agg(F.sum("rev_dec").alias("_t"))
-    offsets = totals.select("_part", F.coalesce(
-        F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    # One row per partition: a size bounded by ``partitions``.
-    return (parts.join(F.broadcast(offsets), "_part")
-            .select("product", "rev_dec", (F.col("_off") + F.col("_local")).alias("cum_dec")))
-
-
-def abc_classification(sales: DataFrame, limits: tuple[float, float] = ABC_LIMITS,
-                       single_pass_max: int = SINGLE_PASS_PRODUCTS) -> DataFrame:
+def abc_classification(sales: DataFrame, limits: tuple[float, float] = ABC_LIMITS) -> DataFrame:
     """Pareto classes by cumulative share of revenue.
 
     Products are ordered by revenue descending, ties by name; the running
@@ -103,23 +60,12 @@ def abc_classification(sales: DataFrame, limits: tuple[float, float] = ABC_LIMIT
     shares are rounded to 2 places. A zero grand total gives null shares and
     class C.
 
-    The running sum is over products, never over sales: the per-product
-    revenue is materialized and counted, then ranked in one ordered pass
-    when it has at most ``single_pass_max`` rows, or by range partitions
-    otherwise."""
+    The running sum is over products, never over sales, and over ranges of
+    them, so a catalogue of any size is ranked by many tasks."""
     a_lim, b_lim = limits
-    rev = materialize(_product_revenue(sales), "product-revenue")
-    n = rev.count()
-    order = Window.orderBy(F.col("rev_dec").desc(), F.col("product").asc())
-    if n <= single_pass_max:
-        ranked = rev.withColumn("cum_dec", F.sum("rev_dec").over(
-            order.rowsBetween(Window.unboundedPreceding, 0)))
-    else:
-        ranked = _running_sum_by_ranges(rev, max(2, n // max(single_pass_max // 4, 1)))
-    grand_value = rev.agg(F.coalesce(F.sum("rev_dec"), F.lit(0))).scalar()
-    ranked = ranked.withColumn("grand", grand_value)
-    grand = F.col("grand")
-    cum100 = F.col("cum_dec") * 100
+    ranked = running_sums(_product_revenue(sales), "rev_dec", [F.col("rev_dec").desc(), F.col("product").asc()])
+    grand = F.col("whole")
+    cum100 = F.col("running") * 100
 
     def within(limit: float) -> F.Column:
         bound = grand * F.lit(limit)
@@ -130,7 +76,7 @@ def abc_classification(sales: DataFrame, limits: tuple[float, float] = ABC_LIMIT
         "product",
         rnd("rev_dec", 2).alias("revenue"),
         rnd(pct(F.col("rev_dec")), 2).alias("share_pct"),
-        rnd(pct(F.col("cum_dec")), 2).alias("cumulative_pct"),
+        rnd(pct(F.col("running")), 2).alias("cumulative_pct"),
         F.when(within(a_lim), "A").when(within(b_lim), "B").otherwise("C").alias("abc_class"),
     ).orderBy(F.col("revenue").desc(), "product")
 

@@ -34,7 +34,8 @@ from ..functions.exprs import (
     strip_ws, title_case,
 )
 from ..schema import CELLS, CLEAN_SALES
-from ..session import bounded_broadcast, materialize
+from ..session import materialize
+from .ranges import medians
 
 DEFAULT_PAYMENT = "Efectivo"
 NUMERIC = ["quantity", "unit_price", "total", "stock"]
@@ -82,24 +83,12 @@ def _alias_key(column: str) -> F.Column:
     return key
 
 
-def checked_aliases(aliases: DataFrame, cache_key: tuple | None = None) -> DataFrame:
-    """The alias table after one size check: broadcast when small. Lookups
-    derived from it are never larger, so they may be broadcast as well."""
-    return bounded_broadcast(aliases, cache_key=cache_key)
-
-
-def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | None = None,
-                 checked: bool = False, aliases_key: tuple | None = None) -> DataFrame:
+def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | None = None) -> DataFrame:
     """Replace ``column`` by its canonical name when its key (stripped,
     lower-cased; for branches also with double spaces squeezed once) is a
     listed alias; otherwise title-case the original, untrimmed cell. Null
-    stays null. The alias table is a small lookup, broadcast after a size
-    check (``checked`` says the caller already made it)."""
-    field = field or ALIAS_FIELDS[column]
-    if not checked and aliases_key is not None:
-        checked = checked_aliases(aliases, aliases_key) is not aliases
-    lookup = alias_lookup(aliases, field)
-    lookup = F.broadcast(lookup) if checked else bounded_broadcast(lookup)
+    stays null."""
+    lookup = alias_lookup(aliases, field or ALIAS_FIELDS[column])
     return (df.withColumn("_key", _alias_key(column))
             .join(lookup, "_key", "left")
             .withColumn(column, F.when(F.col(column).isNull(), F.lit(None).cast("string"))
@@ -108,19 +97,16 @@ def canonicalize(df: DataFrame, aliases: DataFrame, column: str, field: str | No
             .drop("_key", "_canon"))
 
 
-def canonicalize_category(df: DataFrame, aliases: DataFrame, checked: bool = False,
-                          aliases_key: tuple | None = None) -> DataFrame:
-    return canonicalize(df, aliases, "category", checked=checked, aliases_key=aliases_key)
+def canonicalize_category(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    return canonicalize(df, aliases, "category")
 
 
-def canonicalize_branch(df: DataFrame, aliases: DataFrame, checked: bool = False,
-                        aliases_key: tuple | None = None) -> DataFrame:
-    return canonicalize(df, aliases, "branch", checked=checked, aliases_key=aliases_key)
+def canonicalize_branch(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    return canonicalize(df, aliases, "branch")
 
 
-def canonicalize_payment(df: DataFrame, aliases: DataFrame, checked: bool = False,
-                         aliases_key: tuple | None = None) -> DataFrame:
-    return canonicalize(df, aliases, "payment_method", checked=checked, aliases_key=aliases_key)
+def canonicalize_payment(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    return canonicalize(df, aliases, "payment_method")
 
 
 def normalize_product(df: DataFrame) -> DataFrame:
@@ -136,9 +122,8 @@ def impute_price(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     null product, and products with no known price, keep a null price.
     ``by`` adds grouping keys (for example ``file_id`` to impute per file)."""
     keys = (by or []) + ["product"]
-    med = materialize(df.where(F.col("product").isNotNull() & F.col("unit_price").isNotNull())
-                      .groupBy(*keys).agg(F.median("unit_price").alias("_median_price")))
-    return (df.join(bounded_broadcast(med), keys, "left")
+    med = medians(df.where(F.col("product").isNotNull()), "unit_price", "_median_price", keys)
+    return (df.join(med, keys, "left")
             .withColumn("unit_price", F.coalesce("unit_price", "_median_price"))
             .drop("_median_price"))
 
@@ -148,10 +133,9 @@ def impute_stock(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     (negative ones included). Without ``by`` the median is one scalar
     subquery; with ``by`` it is one value per group, joined back."""
     if not by:
-        med = df.agg(F.median("stock")).scalar()
+        med = medians(df, "stock", "_median_stock").scalar()
         return df.withColumn("stock", F.coalesce(F.col("stock"), med))
-    meds = materialize(df.groupBy(*by).agg(F.median("stock").alias("_median_stock")))
-    return (df.join(bounded_broadcast(meds), by, "left")
+    return (df.join(medians(df, "stock", "_median_stock", by), by, "left")
             .withColumn("stock", F.coalesce("stock", "_median_stock")).drop("_median_stock"))
 
 
@@ -192,7 +176,7 @@ SPELLING_COLUMNS = {"category": "category", "branch": "branch", "payment_method"
                     "product": None}
 
 
-def spelling_table(raw: DataFrame, aliases: DataFrame, aliases_key: tuple | None = None) -> DataFrame:
+def spelling_table(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every distinct raw spelling of category, branch, payment method and
     product with its cleaned value: ``(column, raw_value, clean_value)``.
 
@@ -211,9 +195,6 @@ def spelling_table(raw: DataFrame, aliases: DataFrame, aliases_key: tuple | None
         lookups = lk if lookups is None else lookups.unionByName(lk)
     key = (F.when(F.col("column") == "branch", F.replace(F.lower(strip_ws("raw_value")), F.lit("  "), F.lit(" ")))
            .otherwise(F.lower(strip_ws("raw_value"))))
-    # The lookups are never larger than the alias table: one check covers both.
-    small = checked_aliases(aliases, aliases_key) is not aliases
-    lookups = F.broadcast(lookups) if small else lookups
     keyed = vals.withColumn("_key", key).join(lookups, ["column", "_key"], "left")
     clean = (F.when(F.col("column") == "product", normalize_text("raw_value"))
              .when(F.col("_canon").isNotNull(), F.col("_canon"))
@@ -222,17 +203,16 @@ def spelling_table(raw: DataFrame, aliases: DataFrame, aliases_key: tuple | None
 
 
 def apply_spellings(df: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Replace the four text columns by their cleaned spellings. ``spellings``
-    must be size-checked by the caller; a null cell stays null."""
+    """Replace the four text columns by their cleaned spellings; a null
+    cell stays null."""
     for column in SPELLING_COLUMNS:
         lk = (spellings.where(F.col("column") == column)
               .select(F.col("raw_value").alias(column), F.col("clean_value").alias("_clean")))
-        df = df.join(F.broadcast(lk), column, "left").withColumn(column, F.col("_clean")).drop("_clean")
+        df = df.join(lk, column, "left").withColumn(column, F.col("_clean")).drop("_clean")
     return df
 
 
-def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str],
-                spellings: DataFrame | None = None, aliases_key: tuple | None = None) -> DataFrame:
+def _typed_rows(raw: DataFrame, spellings: DataFrame, by: list[str]) -> DataFrame:
     """Steps 1-7 with bad dates flagged instead of dropped.
 
     ``_copies`` is the number of raw rows each surviving row stands for and
@@ -249,43 +229,24 @@ def _typed_rows(raw: DataFrame, aliases: DataFrame, by: list[str],
           .withColumn("_raw_payment", F.col("payment_method"))
           .withColumn("sale_ts", parse_sale_ts("sale_ts"))
           .withColumn("_date_ok", F.col("sale_ts").isNotNull()))
-    if spellings is not None:
-        df = apply_spellings(df, spellings)
-    else:
-        small = checked_aliases(aliases, aliases_key)
-        checked = small is not aliases
-        df = canonicalize_category(df, small, checked)
-        df = canonicalize_branch(df, small, checked)
-        df = canonicalize_payment(df, small, checked)
-        df = normalize_product(df)
-    df = coerce_numeric(df)
+    df = coerce_numeric(apply_spellings(df, spellings))
     return (df.withColumn("_price_was_null", F.col("unit_price").isNull())
               .withColumn("_stock_was_null", F.col("stock").isNull())
               .withColumn("_payment_was_null", F.col("payment_method").isNull()))
 
 
-def _impute_and_flag(typed: DataFrame, by: list[str], materialized: bool) -> DataFrame:
+def _impute_and_flag(typed: DataFrame, by: list[str]) -> DataFrame:
     """Steps 8-13 on typed rows. Medians cover the rows that survive step 2
     only, including those step 11 drops later."""
     valid = typed.where("_date_ok")
     keys = by + ["product"]
-    price_med = (valid.where(F.col("product").isNotNull() & F.col("unit_price").isNotNull())
-                 .groupBy(*keys).agg(F.median("unit_price").alias("_median_price")))
-    if materialized:
-        # One small row per product: materialize it so the size check and the
-        # join read it instead of recomputing the aggregation.
-        price_med = materialize(price_med)
-    df = (typed.join(bounded_broadcast(price_med), keys, "left")
+    price_med = medians(valid.where(F.col("product").isNotNull()), "unit_price", "_median_price", keys)
+    df = (typed.join(price_med, keys, "left")
           .withColumn("unit_price", F.when(F.col("_date_ok"), F.coalesce("unit_price", "_median_price"))
                       .otherwise(F.col("unit_price")))
           .drop("_median_price"))
-    if by:
-        stock_med = valid.groupBy(*by).agg(F.median("stock").alias("_median_stock"))
-        if materialized:
-            stock_med = materialize(stock_med)
-        df = df.join(bounded_broadcast(stock_med), by, "left")
-    else:
-        df = df.withColumn("_median_stock", valid.agg(F.median("stock")).scalar())
+    stock_med = medians(valid, "stock", "_median_stock", by)
+    df = df.join(stock_med, by, "left") if by else df.withColumn("_median_stock", stock_med.scalar())
     df = (df.withColumn("stock", F.coalesce("stock", "_median_stock")).drop("_median_stock")
             .withColumn("payment_method", F.coalesce(F.col("payment_method"), F.lit(DEFAULT_PAYMENT)))
             .withColumn("_qty_bad", F.col("quantity") <= 0)
@@ -297,24 +258,32 @@ def _impute_and_flag(typed: DataFrame, by: list[str], materialized: bool) -> Dat
 
 def _audit(flagged: DataFrame, by: list[str]) -> DataFrame:
     ok = F.col("_date_ok")
+    # Rows share a few spellings: they are added up per combination of them, and
+    # only that small table is counted for distinct values.
+    spelled = ["_date_ok", "_payment_was_null", "_raw_category", "category", "_raw_branch", "branch",
+               "_raw_payment", "payment_method"]
+    sums = {
+        "initial_rows": F.sum("_copies"),
+        "duplicates_removed": F.sum(F.col("_copies") - 1),
+        "invalid_dates_removed": F.count_if(~ok),
+        "prices_imputed": F.count_if(ok & F.col("_price_was_null")),
+        "stock_imputed": F.count_if(ok & F.col("_stock_was_null")),
+        "payments_imputed": F.count_if(ok & F.col("_payment_was_null")),
+        "invalid_quantities_removed": F.count_if(ok & F.col("_qty_bad")),
+        "negative_stock_fixed": F.count_if(F.col("_kept") & F.col("_stock_neg")),
+        "final_rows": F.count_if("_kept"),
+    }
+    combined = flagged.groupBy(*by, *spelled).agg(*[c.alias(n) for n, c in sums.items()])
 
     def distinct_when(c: str) -> F.Column:
         return F.count_distinct(F.when(ok, F.col(c)))
 
-    agg = flagged.groupBy(*by).agg(
-        F.sum("_copies").alias("initial_rows"),
-        F.sum(F.col("_copies") - 1).alias("duplicates_removed"),
-        F.count_if(~ok).alias("invalid_dates_removed"),
+    given_payment = F.count_distinct(F.when(ok & ~F.col("_payment_was_null"), F.col("payment_method")))
+    agg = combined.groupBy(*by).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sums],
         (distinct_when("_raw_category") - distinct_when("category")).alias("categories_merged"),
         (distinct_when("_raw_branch") - distinct_when("branch")).alias("branches_merged"),
-        (distinct_when("_raw_payment") - F.count_distinct(F.when(ok & ~F.col("_payment_was_null"),
-                                                                  F.col("payment_method")))).alias("payments_merged"),
-        F.count_if(ok & F.col("_price_was_null")).alias("prices_imputed"),
-        F.count_if(ok & F.col("_stock_was_null")).alias("stock_imputed"),
-        F.count_if(ok & F.col("_payment_was_null")).alias("payments_imputed"),
-        F.count_if(ok & F.col("_qty_bad")).alias("invalid_quantities_removed"),
-        F.count_if(F.col("_kept") & F.col("_stock_neg")).alias("negative_stock_fixed"),
-        F.count_if("_kept").alias("final_rows"),
+        (distinct_when("_raw_payment") - given_payment).alias("payments_merged"),
     )
     initial = F.coalesce(F.col("initial_rows"), F.lit(0)).cast("long")
     final = F.col("final_rows").cast("long")
@@ -331,8 +300,7 @@ def _audit(flagged: DataFrame, by: list[str]) -> DataFrame:
 
 
 def clean_sales(raw: DataFrame, aliases: DataFrame, by: list[str] | None = None,
-                checkpoint: bool = True, aliases_key: tuple | None = None,
-                sort: bool = False) -> CleanResult:
+                checkpoint: bool = True, sort: bool = False) -> CleanResult:
     """Run the thirteen steps over all raw rows (or, with ``by``, over each
     group alone, e.g. ``["file_id"]`` to clean every file separately).
     ``sort`` orders the clean rows by date, then lineage.
@@ -340,19 +308,12 @@ def clean_sales(raw: DataFrame, aliases: DataFrame, by: list[str] | None = None,
     The deduplicated, typed rows are checkpointed to the shared checkpoint
     folder once, so the clean table, the medians and the audit all read the
     same materialized rows and never repeat the dedup shuffle. Steps 8-13
-    are map-only over them (a broadcast median lookup and one scalar)."""
+    look the medians up and touch nothing else."""
     by = list(by or [])
-    spellings = None
-    if checkpoint:
-        # Distinct spellings are few: clean them once, materialized, and
-        # broadcast them back when the size check allows.
-        spellings = materialize(spelling_table(raw, aliases, aliases_key))
-        if bounded_broadcast(spellings) is spellings:
-            spellings = None
-    typed = _typed_rows(raw, aliases, by, spellings, aliases_key)
-    if checkpoint:
-        typed = materialize(typed)
-    flagged = _impute_and_flag(typed, by, checkpoint)
+    # Distinct spellings are few: each is cleaned once and joined back.
+    spellings = spelling_table(raw, aliases)
+    typed = _typed_rows(raw, materialize(spellings) if checkpoint else spellings, by)
+    flagged = _impute_and_flag(materialize(typed) if checkpoint else typed, by)
     rows = flagged.where("_kept").select(*[f.name for f in CLEAN_SALES.fields])
     if sort:
         # A global sort is a range shuffle: only when a caller needs the order.

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import day_of, lineage_file, lineage_key, lineage_row
 from ..schema import LINEAGE
-from ..session import bounded_broadcast, bounded_broadcasts, materialize
+from ..session import materialize
 from ..sources.warehouse import Warehouse, sale_month
+from .ranges import running_sums
 
 DIM_FIELDS = ["branch", "product", "category", "payment_method"]
 BRAND_PREFIX = "Nova "
+# Row positions of a file that are numbered together.
+STRETCH = 100_000
 # Calendar names stored in the date dimension.
 MONTH_NAMES = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",
                "Septiembre", "Octubre", "Noviembre", "Diciembre"]
@@ -62,22 +65,23 @@ def number_within(df: DataFrame, keys: list, name: str = "_n") -> DataFrame:
     """Number rows 1, 2, ... within each group of ``keys`` in lineage order.
 
     A group may be very large (a best-selling product), so it is never sent
-    to one task whole: rows are numbered within (group, file) — a file is a
-    bounded upload — and each (group, file) adds the row counts of the
-    group's earlier files, taken from a small per-(group, file) count table.
-    """
-    counts = df.groupBy(*keys, "file_id").agg(F.count(F.lit(1)).alias("_c"))
-    earlier = Window.partitionBy(*keys).orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
+    to one task whole: rows are numbered within a stretch of ``STRETCH`` row
+    positions of one file, and each stretch adds the row counts of the group's
+    earlier ones, taken from a small table of counts."""
+    places = ["file_id", "_stretch"]
+    df = df.withColumn("_stretch", F.floor(F.col("row_pos") / STRETCH))
+    counts = df.groupBy(*keys, *places).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*keys).orderBy(*places).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).drop("_c")
-    local = Window.partitionBy(*keys, "file_id").orderBy("row_pos")
+    local = Window.partitionBy(*keys, *places).orderBy("row_pos")
     # Group keys may be null (a row without product): join null-safely.
-    cols = [*keys, "file_id"]
+    cols = [*keys, *places]
     offsets = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(cols)], "_off")
     cond = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(cols)]
     return (df.withColumn("_local", F.row_number().over(local))
             .join(offsets, cond, "inner")
             .withColumn(name, F.col("_off") + F.col("_local"))
-            .drop("_off", "_local", *[f"_o{i}" for i in range(len(cols))]))
+            .drop("_off", "_local", "_stretch", *[f"_o{i}" for i in range(len(cols))]))
 
 
 def assign_sale_id(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -146,16 +150,16 @@ def batch_members(batch: DataFrame) -> DataFrame:
 
 def _numbered(new_names: DataFrame, stored_ids: DataFrame, id_col: str) -> DataFrame:
     """Give new names ids after the largest stored id, in (first load, name)
-    order. The window runs over the few new names only."""
+    order."""
     top = stored_ids.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    order = Window.orderBy("_first_load", "name")
-    return new_names.withColumn(id_col, top + F.row_number().over(order).cast("long"))
+    ranked = running_sums(new_names.withColumn("_one", F.lit(1)), "_one", [F.col("_first_load"), F.col("name")])
+    return ranked.withColumn(id_col, top + F.col("running").cast("long"))
 
 
 def _new_names(members: DataFrame, kind: str, stored: DataFrame) -> DataFrame:
     names = (members.where((F.col("kind") == kind) & F.col("loadable"))
              .groupBy("name").agg(F.min("_load").alias("_first_load")))
-    return names.join(bounded_broadcast(stored.select("name")), "name", "left_anti")
+    return names.join(stored.select("name"), "name", "left_anti")
 
 
 def new_branches(members: DataFrame, dim_branch: DataFrame, brand_prefix: str = BRAND_PREFIX) -> DataFrame:
@@ -185,16 +189,16 @@ def new_products(members: DataFrame, dim_product: DataFrame, categories: DataFra
              .groupBy("name").agg(F.min(F.struct("_load", "first")).alias("_f"))
              .select("name", F.col("_f._load").alias("_first_load"),
                      F.col("_f.first.category").alias("_category")))
-    fresh = first.join(bounded_broadcast(dim_product.select("name")), "name", "left_anti")
+    fresh = first.join(dim_product.select("name"), "name", "left_anti")
     numbered = _numbered(fresh, dim_product, "product_id")
-    cats = bounded_broadcast(categories.select(F.col("name").alias("_category"), "category_id"))
+    cats = categories.select(F.col("name").alias("_category"), "category_id")
     return numbered.join(cats, "_category", "left").select("product_id", "name", "category_id")
 
 
 def new_dates(members: DataFrame, dim_date: DataFrame) -> DataFrame:
     observed = (members.where((F.col("kind") == "date") & F.col("loadable"))
                 .select(F.col("name").cast("date").alias("date_id")).distinct())
-    return calendar(observed.join(bounded_broadcast(dim_date.select("date_id")), "date_id", "left_anti"))
+    return calendar(observed.join(dim_date.select("date_id"), "date_id", "left_anti"))
 
 
 def batch_profile(members: DataFrame) -> DataFrame:
@@ -235,16 +239,11 @@ def build_fact(clean: DataFrame, dim_branch: DataFrame, dim_product: DataFrame,
         # A name stored twice counts under its smallest key, so no sale is doubled.
         return dim.groupBy(F.col("name").alias(name)).agg(F.min(key).alias(key))
 
-    dims = bounded_broadcasts({
-        "branch": keys(dim_branch, "branch", "branch_id"),
-        "product": keys(dim_product, "product", "product_id"),
-        "payment": keys(dim_payment, "payment_method", "payment_id"),
-    })
     extra = ["_load"] if "_load" in clean.columns else []
     return (clean
-            .join(dims["branch"], "branch", "left")
-            .join(dims["product"], "product", "left")
-            .join(dims["payment"], "payment_method", "left")
+            .join(keys(dim_branch, "branch", "branch_id"), "branch", "left")
+            .join(keys(dim_product, "product", "product_id"), "product", "left")
+            .join(keys(dim_payment, "payment_method", "payment_id"), "payment_method", "left")
             .select(*LINEAGE, *extra, "sale_id", day_of("sale_ts").alias("sale_date"), "branch_id",
                     "product_id", "payment_id", "quantity", "unit_price", "total", "stock"))
 
@@ -272,16 +271,11 @@ def first_per_id(rows: DataFrame, order: list[str] = LINEAGE, carry: list[str] |
 def not_stored(candidates: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """Candidates (one row per ``sale_id``) whose id no stored fact has.
 
-    When the candidate ids pass a size check they are broadcast and the
-    stored ids are only scanned against them, so the stored facts are never
-    shuffled; a larger batch falls back to a shuffled anti-join."""
-    ids = candidates.select("sale_id")
-    checked = bounded_broadcast(ids)
-    if checked is ids:
-        return candidates.join(stored_facts.select("sale_id"), "sale_id", "left_anti")
-    hits = stored_facts.select("sale_id").join(checked, "sale_id", "left_semi")
-    # At most one hit per candidate id, so this side is bounded by the same check.
-    return candidates.join(F.broadcast(hits), "sale_id", "left_anti")
+    The stored ids that the candidates have are found first. That side is at
+    most as large as the batch, and Spark can filter the stored ids by those of
+    the batch before it shuffles them."""
+    hits = stored_facts.select("sale_id").join(candidates.select("sale_id"), "sale_id", "left_semi")
+    return candidates.join(hits, "sale_id", "left_anti")
 
 
 def insert_if_absent(batch: DataFrame, stored_facts: DataFrame) -> DataFrame:
@@ -346,15 +340,19 @@ def _append_dimensions(wh: Warehouse, members: DataFrame, brand_prefix: str,
     return written
 
 
-def _append_facts(wh: Warehouse, good: DataFrame, load_ids: dict[int, int | None]) -> None:
+def _load_ids(wh: Warehouse, loads: list[Load]) -> DataFrame:
+    """The id of each load of a batch by its rank: one row per file."""
+    return F.broadcast(wh.spark.createDataFrame([(l.rank, l.load_id) for l in loads], "_load int, load_id long"))
+
+
+def _append_facts(wh: Warehouse, good: DataFrame, load_ids: DataFrame) -> None:
     """Append each batch sale id not stored yet, from its first good row by
     (load rank, lineage), stamped with the id of the load holding it."""
     facts = build_fact(_with_load(good), wh.table("dim_branch"), wh.table("dim_product"),
                        wh.table("dim_payment"))
     first = materialize(first_per_id(facts, ["_load", *LINEAGE], FACT_COLUMNS))
-    ids = F.create_map(*[x for r, lid in load_ids.items() for x in (F.lit(r), F.lit(lid).cast("long"))])
     new = (not_stored(first, wh.table("fact_sales"))
-           .withColumn("load_id", F.element_at(ids, F.col("_load")))
+           .join(load_ids, "_load")
            .withColumn("sale_month", sale_month()))
     # The anti-join reads the fact files listed when the plan was made; the
     # appended files only appear when the write commits.
@@ -421,16 +419,15 @@ def load_batches(wh: Warehouse, clean: DataFrame, loads: list[Load],
     loaded_at = loaded_at or datetime.now().replace(microsecond=0)
     batch = materialize(assign_sale_id(_with_load(clean), by=["_load"]))
     _resolve_load_ids(wh, loads, loaded_at)
-    by_rank = {l.rank: l.load_id for l in loads}
-    ids = F.create_map(*[x for r, lid in by_rank.items() for x in (F.lit(r), F.lit(lid).cast("long"))])
-    rejects = load_rejects(batch.withColumn("load_id", F.element_at(ids, F.col("_load"))),
-                           extra=["load_id"])
+    load_ids = _load_ids(wh, loads)
+    rejects = load_rejects(batch.join(load_ids, "_load"), extra=["load_id"])
     wh.write_rejects(rejects)
     members = materialize(batch_members(batch))
     counts = _append_dimensions(wh, members, brand_prefix)
-    _append_facts(wh, loadable(batch), by_rank)
+    _append_facts(wh, loadable(batch), load_ids)
     appended = {r["load_id"]: r["n"] for r in wh.table("fact_sales")
-                .where(F.col("load_id").isin(list(by_rank.values())))
+                .where(F.col("load_id") >= min((l.load_id for l in loads), default=0))
+                .join(load_ids, "load_id", "left_semi")
                 .groupBy("load_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     for l in loads:
         l.new_rows = int(appended.get(l.load_id, 0))
@@ -457,7 +454,7 @@ def star_initial_load(wh: Warehouse, clean: DataFrame, brand_prefix: str = BRAND
     rejects = load_rejects(batch)
     wh.write_rejects(rejects.withColumn("load_id", F.lit(0).cast("long")))
     counts = _append_dimensions(wh, materialize(batch_members(batch)), brand_prefix, count=True)
-    _append_facts(wh, good, {1: None})
+    _append_facts(wh, good, _load_ids(wh, [Load(rank=1, file_name="")]))
     stats = good.agg(F.count_distinct(day_of("sale_ts")).alias("dates"),
                      F.count(F.lit(1)).alias("input_rows")).first()
     counts = {**counts, "dates": int(stats["dates"]), "input_rows": int(stats["input_rows"])}
@@ -496,15 +493,15 @@ def star_consistency_check(fact: DataFrame, dim_date: DataFrame, dim_branch: Dat
                            dim_product: DataFrame, dim_category: DataFrame,
                            dim_payment: DataFrame) -> DataFrame:
     """Facts a star read drops, counted per reason (a fact counts under every
-    reason it has; a null key is missing). Dimensions are broadcast after a
-    size check; the facts are scanned once, keys only."""
-    dims = bounded_broadcasts({
+    reason it has; a null key is missing). The facts are scanned once, keys
+    only."""
+    dims = {
         "date": dim_date.select(F.col("date_id").alias("sale_date"), F.lit(True).alias("_d")),
         "branch": dim_branch.select("branch_id", F.lit(True).alias("_b")),
         "product": dim_product.select("product_id", "category_id", F.lit(True).alias("_p")),
         "category": dim_category.select("category_id", F.lit(True).alias("_c")),
         "payment": dim_payment.select("payment_id", F.lit(True).alias("_m")),
-    })
+    }
     flagged = (fact.select("sale_date", "branch_id", "product_id", "payment_id")
                .join(dims["date"], "sale_date", "left")
                .join(dims["branch"], "branch_id", "left")

@@ -25,7 +25,7 @@ from ..sinks import write_table
 def workbooks(spark: SparkSession, folder: str) -> WorkbookRows:
     files = read_table(spark, folder, "workbook_files", WORKBOOK_FILES)
     rows = read_table(spark, folder, "workbook_rows", WORKBOOK_ROWS)
-    return read_wb(files, rows, files_key=("workbook_files", folder))
+    return read_wb(files, rows)
 
 
 def aliases(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,24 +69,16 @@ def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
     return cl.parse_dates(raw_rows(spark, folder)).select(*LINEAGE, "sale_ts")
 
 
-def aliases_key(folder: str) -> tuple:
-    """Names the stored alias table, whose size is then checked once."""
-    return ("value_aliases", folder)
-
-
 def canonicalize_category(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.canonicalize_category(raw_rows(spark, folder), aliases(spark, folder),
-                                    aliases_key=aliases_key(folder)).select(*LINEAGE, "category")
+    return cl.canonicalize_category(raw_rows(spark, folder), aliases(spark, folder)).select(*LINEAGE, "category")
 
 
 def canonicalize_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.canonicalize_branch(raw_rows(spark, folder), aliases(spark, folder),
-                                  aliases_key=aliases_key(folder)).select(*LINEAGE, "branch")
+    return cl.canonicalize_branch(raw_rows(spark, folder), aliases(spark, folder)).select(*LINEAGE, "branch")
 
 
 def canonicalize_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.canonicalize_payment(raw_rows(spark, folder), aliases(spark, folder),
-                                   aliases_key=aliases_key(folder)).select(*LINEAGE, "payment_method")
+    return cl.canonicalize_payment(raw_rows(spark, folder), aliases(spark, folder)).select(*LINEAGE, "payment_method")
 
 
 def normalize_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +100,7 @@ def impute_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_payment(spark: SparkSession, folder: str, default_method: str = cl.DEFAULT_PAYMENT) -> DataFrame:
-    canon = cl.canonicalize_payment(raw_rows(spark, folder), aliases(spark, folder),
-                                    aliases_key=aliases_key(folder))
+    canon = cl.canonicalize_payment(raw_rows(spark, folder), aliases(spark, folder))
     return cl.impute_payment(canon, default_method).select(*LINEAGE, "payment_method")
 
 
@@ -134,8 +125,7 @@ def approx_price_medians(spark: SparkSession, folder: str, rel_error: float = 0.
 
 
 def clean(spark: SparkSession, folder: str, by: list[str] | None = None) -> cl.CleanResult:
-    return cl.clean_sales(raw_rows(spark, folder), aliases(spark, folder), by=by,
-                          aliases_key=aliases_key(folder))
+    return cl.clean_sales(raw_rows(spark, folder), aliases(spark, folder), by=by)
 
 
 def clean_sales(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -178,7 +168,7 @@ def upload_analysis(spark: SparkSession, folder: str, out: str | None = None, st
     wb = workbooks(spark, folder)
     write_table(wb.rejects, f"{out}/rejects")
     write_table(cl.profile_dataset(wb.rows), f"{out}/profile")
-    res = cl.clean_sales(wb.rows, aliases(spark, folder), aliases_key=aliases_key(folder))
+    res = cl.clean_sales(wb.rows, aliases(spark, folder))
     rows = materialize(res.rows)
     write_table(res.audit, f"{out}/audit")
     return an.kpis(an.filter_sales(rows, start, end, branches, categories))
@@ -189,7 +179,7 @@ def upload_report(spark: SparkSession, folder: str, start: str | None = None, en
     """The executive report of the cleaned, optionally filtered uploads, with
     what cleaning changed in all of them: sections ``cleaning`` (one row per
     action) and ``cleaning_total`` (rows before, removed and after)."""
-    res = cl.clean_sales(raw_rows(spark, folder), aliases(spark, folder), aliases_key=aliases_key(folder))
+    res = cl.clean_sales(raw_rows(spark, folder), aliases(spark, folder))
     rows, audit = materialize(res.rows), materialize(res.audit)
     totals = F.posexplode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("amount"))
                                     for m in ("initial_rows", "removed_rows", "final_rows")])).alias("place", "r")

@@ -1,4 +1,4 @@
-"""Session settings, scratch folders and size-checked broadcasts."""
+"""Session settings, scratch folders and tables written between steps."""
 
 from __future__ import annotations
 
@@ -8,12 +8,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup table may have to be broadcast to every
-# task. Above it the join is left to the planner (sort-merge join, with
-# adaptive execution splitting skewed partitions).
-BROADCAST_MAX_ROWS = 2_000_000
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -67,43 +61,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tendero-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      cache_key: tuple | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the planner falls back to a shuffle join. ``cache_key``
-    names an input that never changes (a stored, read-only table), whose
-    count is then taken once per process."""
-    return bounded_broadcasts({"t": df}, max_rows, cache_key)["t"]
-
-
-# Row counts of read-only tables, keyed by the caller (a stored table's size
-# cannot change, so it is counted once per process).
-_SIZE_CACHE: dict[tuple, dict[str, int]] = {}
-
-
-def bounded_broadcasts(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
-                       cache_key: tuple | None = None) -> dict[str, DataFrame]:
-    """:func:`bounded_broadcast` for several lookup tables in one small job.
-
-    ``cache_key`` names inputs that never change (stored, read-only tables);
-    their counts are then taken once."""
-    if not tables:
-        return {}
-    names = list(tables)
-    sizes = _SIZE_CACHE.get((cache_key, max_rows)) if cache_key else None
-    if sizes is None:
-        parts = [tables[n].limit(max_rows + 1).select(F.lit(n).alias("t")) for n in names]
-        counted = parts[0]
-        for p in parts[1:]:
-            counted = counted.unionByName(p)
-        sizes = {r["t"]: r["n"] for r in counted.groupBy("t").agg(F.count("*").alias("n")).collect()}
-        if cache_key:
-            _SIZE_CACHE[(cache_key, max_rows)] = sizes
-    return {n: (F.broadcast(tables[n]) if sizes.get(n, 0) <= max_rows else tables[n]) for n in names}
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage by writing ``df`` as a parquet table in a fresh folder of
     the shared checkpoint folder and reading it back.

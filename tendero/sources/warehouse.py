@@ -89,6 +89,9 @@ class Warehouse:
             raise RuntimeError("this warehouse is read-only")
         schema = WAREHOUSE_SCHEMAS[name]
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if name == "fact_sales":
+            # Few files per month: one task writes a month, or several a large one.
+            out = out.hint("rebalance", "sale_month")
         w = out.write.mode("append")
         if name == "fact_sales":
             w = w.partitionBy("sale_month")
@@ -113,16 +116,13 @@ class Warehouse:
 
 def star_sales(fact: DataFrame, dim_date: DataFrame, dim_branch: DataFrame,
                dim_product: DataFrame, dim_category: DataFrame,
-               dim_payment: DataFrame, broadcast_dims: bool = True,
-               size_cache_key: tuple | None = None) -> DataFrame:
+               dim_payment: DataFrame) -> DataFrame:
     """Rebuild the ten sales columns by joining each fact to its dimensions.
 
     Inner joins: a fact whose date, branch, product, product category or
     payment method is not in its dimension is left out. The category comes
-    from the product's stored category. Dimensions are small lookups: they
-    are broadcast after a size check, so the fact side is never shuffled."""
-    from ..session import bounded_broadcasts
-
+    from the product's stored category. The planner broadcasts dimensions
+    that are small in bytes, so the fact side is not shuffled for them."""
     prod = (dim_product.select("product_id", F.col("name").alias("product"), "category_id")
             .join(dim_category.select("category_id", F.col("name").alias("category")),
                   "category_id", "inner")
@@ -133,8 +133,6 @@ def star_sales(fact: DataFrame, dim_date: DataFrame, dim_branch: DataFrame,
         "product": prod,
         "payment": dim_payment.select("payment_id", F.col("name").alias("payment_method")),
     }
-    if broadcast_dims:
-        dims = bounded_broadcasts(dims, cache_key=size_cache_key)
     return (
         fact.join(dims["date"], "sale_date", "left_semi")
         .join(dims["branch"], "branch_id", "inner")
@@ -155,7 +153,6 @@ def read_star(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
         facts if facts is not None else wh.table("fact_sales"),
         wh.table("dim_date"), wh.table("dim_branch"), wh.table("dim_product"),
         wh.table("dim_category"), wh.table("dim_payment"),
-        size_cache_key=("star-dims", wh.stored) if wh.root is None else None,
     )
 
 

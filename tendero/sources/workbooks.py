@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import CELLS, ID_HEADER, LINEAGE, REQUIRED_HEADERS, WORKBOOK_ROWS
-from ..session import bounded_broadcast
 
 
 def _upper_header() -> F.Column:
@@ -50,17 +49,15 @@ class WorkbookRows:
     rejects: DataFrame
 
 
-def read_workbooks(files: DataFrame, rows: DataFrame, files_key: tuple | None = None) -> WorkbookRows:
+def read_workbooks(files: DataFrame, rows: DataFrame) -> WorkbookRows:
     """All-text sales rows of every file whose header has the required
     columns, cells copied unchanged with lineage.
 
     Rows of files missing a required column, or of a ``file_id`` with no
     ``workbook_files`` row, go to ``rejects`` with the missing names. The file
-    table is tiny next to the rows, so it is broadcast after a size check and
-    the rows are never shuffled. ``files_key`` names a stored, unchanging
-    file table so its size is checked once."""
-    checked = bounded_broadcast(
-        conform_columns(files).select("file_id", "valid", "missing"), cache_key=files_key)
+    table is tiny next to the rows, so the planner broadcasts it and the rows
+    are not shuffled."""
+    checked = conform_columns(files).select("file_id", "valid", "missing")
     raw = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WORKBOOK_ROWS.fields])
     joined = raw.join(checked, "file_id", "left")
     accepted = joined.where(F.col("valid")).select(*LINEAGE, *CELLS)

@@ -17,6 +17,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
@@ -37,6 +38,9 @@ _DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = datetime(1899, 12, 30)
 _CELL_OF_HEADER = {v: k for k, v in HEADER_OF.items()}
 
+# What decoding a damaged workbook raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, ValueError, AttributeError, StopIteration)
+
 DECODED = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("modified", T.TimestampNTZType()),
      T.StructField("sheet_name", T.StringType()), T.StructField("header", T.ArrayType(T.StringType())),
@@ -116,7 +120,8 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
             elif v is None or v.text is None:
                 val = None
             elif int(c.get("s", "0")) in dates:
-                val = (_EPOCH + timedelta(days=float(v.text))).strftime("%Y-%m-%d %H:%M:%S")
+                # A day's fraction is rarely exact: take the nearest second.
+                val = (_EPOCH + timedelta(seconds=round(float(v.text) * 86400))).strftime("%Y-%m-%d %H:%M:%S")
             else:
                 val = _number_text(v.text)
             cells.append(val)
@@ -126,9 +131,13 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
         for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            name, rows = decode_workbook(bytes(content))
+            out = []
+            try:
+                name, rows = decode_workbook(bytes(content))
+            except UNREADABLE:
+                # Without a header the file is set aside like any that lacks columns.
+                name, rows = None, []
             header = [h if h is not None else "" for h in (rows[0] if rows else [])]
             where = {}
             for i, h in enumerate(header):
@@ -146,7 +155,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     i = where.get(c)
                     rec[c] = cells[i] if i is not None and i < len(cells) else None
                 out.append(rec)
-        yield pd.DataFrame(out, columns=[f.name for f in DECODED.fields])
+            yield pd.DataFrame(out, columns=[f.name for f in DECODED.fields])
 
 
 def read_xlsx_uploads(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -45,3 +45,14 @@ def sf0001() -> str:
 @pytest.fixture()
 def workdir() -> str:
     return tempfile.mkdtemp(prefix="tendero-test-")
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Deal even small tables into several ranges, as large ones are."""
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    for key, value in old.items():
+        spark.conf.set(key, value)

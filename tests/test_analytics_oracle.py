@@ -59,9 +59,9 @@ def test_report_equals_single_operators(spark, sf001):
     assert rep[("period", 1, "first_sale")][0] == k["first_sale"].strftime("%d/%m/%Y")
 
 
-def test_abc_by_ranges_equals_one_pass(spark, sf001):
+def test_abc_is_the_same_over_one_range_and_many(spark, sf001, many_ranges):
     from tendero.operators import analytics as an
     sales = A.star_sales(spark, sf001)
-    one = sorted(map(tuple, an.abc_classification(sales).collect()))
-    ranged = sorted(map(tuple, an.abc_classification(sales, single_pass_max=40).collect()))
-    assert ranged == one
+    ranged = sorted(map(tuple, an.abc_classification(sales).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    assert ranged == sorted(map(tuple, an.abc_classification(sales).collect()))

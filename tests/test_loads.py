@@ -127,7 +127,7 @@ class StopAfter(Warehouse):
         super().append(name, df)
 
 
-@pytest.mark.parametrize("n", [0, 2, 5, 6])
+@pytest.mark.parametrize("n", [0, 2, 5, 6, 7])
 def test_resume_after_a_stop_equals_one_load(spark, tmp_path, sf0001, n):
     batch = clean_rows(spark, BATCH + [
         (1, 8, "C1", "2024-06-02", "Nova Sur", "Queso", "Lácteos", 1.0, 9.0, "Cripto")])
