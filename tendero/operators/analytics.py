@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -276,3 +277,24 @@ def filter_domains(sales: DataFrame) -> DataFrame:
             F.struct(F.lit("last_year").alias("field"), F.year("hi").cast("string").alias("item")),
         )).alias("r")).select("r.field", "r.item").where(F.col("item").isNotNull())
     return members.unionByName(edge).orderBy("field", "item")
+
+
+def _long_form(table: DataFrame, analysis: str) -> DataFrame:
+    """One row per metric of each member, the member being the first column."""
+    member, *metrics = table.columns
+    text = {name for name, kind in table.dtypes if kind == "string"}
+    cells = [F.struct(F.lit(m).alias("metric"),
+                      (F.col(m) if m in text else F.lit(None).cast("string")).alias("label"),
+                      (F.lit(None) if m in text else F.col(m)).cast("double").alias("amount")) for m in metrics]
+    return table.select(F.lit(analysis).alias("analysis"), F.col(member).cast("string").alias("member"),
+                        F.inline(F.array(*cells)))
+
+
+def dashboard(sales: DataFrame) -> DataFrame:
+    """Every breakdown of a sales table as ``(analysis, member, metric, label,
+    amount)`` rows. ``sales`` is read once per breakdown, so pass a stored
+    table."""
+    parts = [_long_form(breakdown(sales), breakdown.__name__)
+             for breakdown in (sales_monthly, sales_daily, sales_by_branch, sales_by_category, sales_by_payment,
+                               abc_classification, product_rotation)]
+    return reduce(DataFrame.unionByName, parts)

@@ -46,6 +46,27 @@ def loadable(clean: DataFrame) -> DataFrame:
     return clean.where(" AND ".join(f"{c} IS NOT NULL" for c in DIM_FIELDS))
 
 
+def ignored_corrections(clean: DataFrame, files: DataFrame, facts: DataFrame) -> DataFrame:
+    """Sales whose newest upload reports another quantity or date than the
+    version a load keeps, since loads never update a stored sale.
+
+    The kept version is the stored fact or, without one, the first uploaded
+    row. Rows are ordered by upload time, file and position; those without a
+    sale id and those no load accepts are left out. A sale corrected and later
+    set back is not listed."""
+    rows = loadable(clean).where(F.col("sale_id").isNotNull()).join(files.select("file_id", "uploaded_at"), "file_id")
+    place = F.struct("uploaded_at", "file_id", "row_pos")
+    version = F.struct("file_id", "quantity", F.to_date("sale_ts").alias("date"))
+    uploaded = rows.groupBy("sale_id").agg(F.min_by(version, place).alias("first"), F.max_by(version, place).alias("newest"))
+    stored = facts.select("sale_id", F.struct("quantity", F.col("sale_date").alias("date")).alias("fact"))
+    kept = F.coalesce("fact", F.struct("first.quantity", "first.date"))
+    return (uploaded.join(stored, "sale_id", "left")
+            .select("sale_id", "newest.file_id", kept.getField("quantity").alias("kept_quantity"),
+                    F.col("newest.quantity").alias("newest_quantity"), kept.getField("date").alias("kept_date"),
+                    F.col("newest.date").alias("newest_date"))
+            .where("NOT (kept_quantity <=> newest_quantity AND kept_date <=> newest_date)"))
+
+
 def _quantity_text(q: F.Column) -> F.Column:
     """The shortest decimal text that reads back to the same double, with at
     least one decimal place (2 gives 2.0)."""

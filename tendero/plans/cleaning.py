@@ -19,6 +19,7 @@ from ..session import materialize, scratch_dir
 from ..sources.tables import read_table
 from ..sources.workbooks import WorkbookRows, conform_columns as conform
 from ..sources.workbooks import read_workbooks as read_wb
+from ..sources.xlsx import decode_uploads
 from ..sinks import write_table
 
 
@@ -156,6 +157,23 @@ def clean_per_file(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.schema(CLEAN_SALES).parquet(f"{out}/rows")
 
 
+def clean_excel_uploads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean raw Excel uploads, each workbook on its own. Under ``out`` go the
+    clean ``rows``, which are returned, one ``audit`` row per workbook, and the
+    ``rejects``: damaged workbooks and those lacking columns, which they name."""
+    out = out or scratch_dir(spark, "excel-uploads")
+    files, rows = decode_uploads(read_table(spark, folder, "workbook_blobs"))
+    damaged = F.col("sheet_name").isNull()
+    rejects = files.join(conform(files).where(~F.col("valid")), "file_id").select(
+        "file_id", "file_name", F.when(~damaged, F.col("missing")).alias("missing"),
+        F.when(damaged, "damaged").otherwise("missing columns").alias("reason"))
+    write_table(rejects, f"{out}/rejects")
+    res = cl.clean_sales(read_wb(files, rows).rows, aliases(spark, folder), by=["file_id"])
+    write_table(res.rows, f"{out}/rows")
+    write_table(res.audit, f"{out}/audit")
+    return spark.read.schema(CLEAN_SALES).parquet(f"{out}/rows")
+
+
 def upload_analysis(spark: SparkSession, folder: str, out: str | None = None, start: str | None = None,
                     end: str | None = None, branches: list[str] | None = None,
                     categories: list[str] | None = None) -> DataFrame:
@@ -174,6 +192,15 @@ def upload_analysis(spark: SparkSession, folder: str, out: str | None = None, st
     return an.kpis(an.filter_sales(rows, start, end, branches, categories))
 
 
+def upload_dashboard(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+                     branches: list[str] | None = None, categories: list[str] | None = None) -> DataFrame:
+    """All breakdowns of the cleaned, optionally filtered uploads in one long
+    table: a row per analysis, member and metric, with the number in
+    ``amount`` and the ABC class, which is text, in ``label``."""
+    rows = materialize(an.filter_sales(clean(spark, folder).rows, start, end, branches, categories))
+    return an.dashboard(rows)
+
+
 def upload_report(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
                   branches: list[str] | None = None, categories: list[str] | None = None) -> DataFrame:
     """The executive report of the cleaned, optionally filtered uploads, with

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import warehouse as wo
+from ..schema import WORKBOOK_FILES
 from ..session import scratch_dir
+from ..sources.tables import read_table
 from ..sources.warehouse import Warehouse, read_star as star_read, read_star_period as star_period
 from . import cleaning as cp
 from .analytics import STAR_SALES_SQL
-from .cleaning import ACCEPTED_ROWS_SQL, CLEAN_SALES_SQL
+from .cleaning import ACCEPTED_ROWS_SQL, CLEAN_PER_FILE_SQL, CLEAN_SALES_SQL
 
 DEFAULT_FILE_NAME = "batch"
 
@@ -145,6 +147,13 @@ def star_round_trip(spark: SparkSession, folder: str, root: str | None = None) -
     return _reload(wh, res.load_id)
 
 
+def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that a newer upload corrects although the warehouse keeps the
+    older version; each file is cleaned on its own."""
+    files = read_table(spark, folder, "workbook_files", WORKBOOK_FILES)
+    return wo.ignored_corrections(cp.clean(spark, folder, by=["file_id"]).rows, files, stored(spark, folder).table("fact_sales"))
+
+
 def star_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     wh = stored(spark, folder)
     return wo.star_consistency_check(
@@ -258,3 +267,19 @@ FROM clean c JOIN ids ON c.file_id = ids.file_id AND c.row_pos = ids.row_pos
 LEFT JOIN dim_branch b ON c.branch = b.name
 LEFT JOIN dim_product p ON c.product = p.name
 LEFT JOIN dim_payment m ON c.payment_method = m.name"""
+
+IGNORED_CORRECTIONS_SQL = f"""WITH uploaded AS (
+  SELECT c.sale_id, c.file_id, c.quantity, CAST(c.sale_ts AS DATE) AS day,
+         row_number() OVER (PARTITION BY c.sale_id ORDER BY w.uploaded_at, c.file_id, c.row_pos) AS age,
+         count(*) OVER (PARTITION BY c.sale_id) AS versions
+  FROM ({CLEAN_PER_FILE_SQL}) c JOIN workbook_files w ON c.file_id = w.file_id
+  WHERE c.sale_id IS NOT NULL AND c.branch IS NOT NULL AND c.product IS NOT NULL
+    AND c.category IS NOT NULL AND c.payment_method IS NOT NULL),
+both_versions AS (
+  SELECT n.sale_id, n.file_id, coalesce(f.quantity, o.quantity) AS kept_quantity, n.quantity AS newest_quantity,
+         coalesce(f.sale_date, o.day) AS kept_date, n.day AS newest_date
+  FROM uploaded n JOIN uploaded o ON n.sale_id = o.sale_id AND o.age = 1
+  LEFT JOIN fact_sales f ON n.sale_id = f.sale_id
+  WHERE n.age = n.versions)
+SELECT * FROM both_versions
+WHERE kept_quantity IS DISTINCT FROM newest_quantity OR kept_date IS DISTINCT FROM newest_date"""

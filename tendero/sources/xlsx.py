@@ -1,14 +1,15 @@
 """Uploaded ``.xlsx`` workbooks read straight from their bytes.
 
-``read_xlsx_uploads`` reads a folder of workbooks with the binary-file source
-and decodes each one inside a task (``zipfile`` and ``xml.etree``): the first
-sheet's first row is the header, the other rows are data. It returns the two
-tables the rest of the engine reads: one row per workbook (id, name, upload
-time, sheet name, header cells) and one all-text row per data row with its
-lineage, cells placed by header name (upper-cased, untrimmed). Dates are
-emitted as ``yyyy-MM-dd HH:mm:ss`` text and numbers in one canonical form (4
-and 4.0 both as ``4``), so equal cells compare equal. Each workbook is
-decoded by one task; parallelism is per file.
+``decode_uploads`` takes a table of workbook bytes and ``read_xlsx_uploads`` a
+folder of workbooks. Each workbook is decoded inside a task (``zipfile`` and
+``xml.etree``): the first sheet's first row is the header, the other rows are
+data. Both return the two tables the rest of the engine reads: one row per
+workbook (id, name, upload time, sheet name, header cells) and one all-text row
+per data row with its lineage, cells placed by header name (upper-cased,
+untrimmed). Dates are emitted as ``yyyy-MM-dd HH:mm:ss`` text and numbers in
+one canonical form (4 and 4.0 both as ``4``), so equal cells compare equal;
+empty and error cells are null. A damaged workbook has neither sheet name nor
+header. Each workbook is decoded once, by one task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import CELLS, HEADER_OF, WORKBOOK_FILES, WORKBOOK_ROWS
-from ..session import ship_package
+from ..session import materialize, ship_package
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -39,11 +41,14 @@ _EPOCH = datetime(1899, 12, 30)
 _CELL_OF_HEADER = {v: k for k, v in HEADER_OF.items()}
 
 # What decoding a damaged workbook raises.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, ValueError, AttributeError, StopIteration)
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ET.ParseError, KeyError,
+              IndexError, ValueError, AttributeError, TypeError, OverflowError, StopIteration)
+# Rows of a workbook that leave the decoder together.
+ROWS_AT_ONCE = 20_000
 
 DECODED = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("modified", T.TimestampNTZType()),
-     T.StructField("sheet_name", T.StringType()), T.StructField("header", T.ArrayType(T.StringType())),
+    [T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()),
+     T.StructField("uploaded_at", T.TimestampNTZType()), T.StructField("sheet_name", T.StringType()), T.StructField("header", T.ArrayType(T.StringType())),
      T.StructField("row_pos", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in CELLS]
 )
@@ -62,8 +67,7 @@ def _text(el) -> str:
 
 
 def _number_text(v: str) -> str:
-    f = float(v)
-    return str(int(f)) if f.is_integer() and abs(f) < 1e16 else repr(f)
+    return format(Decimal(repr(float(v))).normalize(), "f")
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -113,7 +117,9 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
                 val = shared[int(v.text)] if v is not None else None
             elif t == "inlineStr":
                 val = _text(c)
-            elif t in ("str", "e"):
+            elif t == "e":
+                val = None
+            elif t == "str":
                 val = v.text if v is not None else None
             elif t == "b":
                 val = "TRUE" if v is not None and v.text == "1" else "FALSE"
@@ -130,9 +136,9 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [f.name for f in DECODED.fields]
     for pdf in batches:
-        for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            out = []
+        for file_id, file_name, uploaded_at, content in pdf.itertuples(index=False, name=None):
             try:
                 name, rows = decode_workbook(bytes(content))
             except UNREADABLE:
@@ -144,30 +150,33 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 cell = _CELL_OF_HEADER.get(h.upper())
                 if cell and cell not in where:
                     where[cell] = i
-            out.append({"path": path, "modified": modified, "sheet_name": name, "header": header,
-                        "row_pos": 0, **{c: None for c in CELLS}})
+            source = (file_id, file_name, uploaded_at, name)
+            out = [(*source, header, 0, *[None] * len(CELLS))]
+            places = [where.get(c) for c in CELLS]
             for pos, cells in enumerate(rows[1:], start=1):
-                if not any(x is not None for x in cells):
-                    continue
-                rec = {"path": path, "modified": modified, "sheet_name": name, "header": None,
-                       "row_pos": pos}
-                for c in CELLS:
-                    i = where.get(c)
-                    rec[c] = cells[i] if i is not None and i < len(cells) else None
-                out.append(rec)
-            yield pd.DataFrame(out, columns=[f.name for f in DECODED.fields])
+                if any(x is not None for x in cells):
+                    out.append((*source, None, pos, *[cells[i] if i is not None and i < len(cells) else None for i in places]))
+                if len(out) == ROWS_AT_ONCE:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
+
+
+def decode_uploads(blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(workbook_files, workbook_rows)`` of a table of workbooks with columns
+    ``file_id``, ``file_name``, ``uploaded_at`` and ``content``, the bytes."""
+    spark = blobs.sparkSession
+    ship_package(spark)
+    raw = blobs.select("file_id", "file_name", F.col("uploaded_at").cast("timestamp_ntz"), "content")
+    decoded = materialize(raw.mapInPandas(_decode_batches, DECODED), "decoded-workbooks")
+    files = decoded.where("row_pos = 0").select(*[F.col(f.name).cast(f.dataType) for f in WORKBOOK_FILES.fields])
+    return files, decoded.where("row_pos > 0").select(*[f.name for f in WORKBOOK_ROWS.fields])
 
 
 def read_xlsx_uploads(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(workbook_files, workbook_rows)`` of every ``.xlsx`` under ``path``.
     The file id is a 64-bit hash of the file's path."""
-    ship_package(spark)
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-           .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
-                   "content"))
-    decoded = raw.mapInPandas(_decode_batches, DECODED).withColumn("file_id", F.xxhash64("path"))
-    files = decoded.where("row_pos = 0").select(
-        "file_id", F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.col("modified").alias("uploaded_at"), "sheet_name", "header")
-    rows = decoded.where("row_pos > 0").select(*[f.name for f in WORKBOOK_ROWS.fields])
-    return (files.select(*[F.col(f.name).cast(f.dataType) for f in WORKBOOK_FILES.fields]), rows)
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    return decode_uploads(found.select(
+        F.xxhash64("path").alias("file_id"), F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"), "content"))

@@ -97,3 +97,37 @@ def test_all_products_summary(spark, sf001):
 def test_horizon_range(spark, sf0001):
     with pytest.raises(ValueError):
         P.forecast_demand(spark, sf0001, horizon=5)
+
+
+def test_dashboard_holds_every_breakdown(spark, sf0001):
+    clean = C.clean(spark, sf0001).rows.cache()
+    got = {(r.analysis, r.member, r.metric): r.label or r.amount for r in C.upload_dashboard(spark, sf0001).collect()}
+    total = clean.count()
+    for analysis in ("sales_daily", "sales_monthly"):
+        assert sum(v for (a, _, m), v in got.items() if (a, m) == (analysis, "transactions")) == total
+    members = {a: {k[1] for k in got if k[0] == a} for a in {k[0] for k in got}}
+    assert members["abc_classification"] == members["product_rotation"] and len(members) == 7
+    for r in an.abc_classification(clean).collect():
+        assert got["abc_classification", r.product, "abc_class"] == r.abc_class
+        assert got["abc_classification", r.product, "revenue"] == r.revenue
+    clean.unpersist()
+
+
+def test_only_lasting_corrections_are_listed(spark):
+    from datetime import date, datetime
+
+    from tendero.operators.warehouse import ignored_corrections
+
+    files = spark.createDataFrame([(1, datetime(2025, 3, 1)), (2, datetime(2025, 2, 1)), (3, datetime(2025, 4, 1))],
+                                  "file_id long, uploaded_at timestamp_ntz")
+    # File 2 came first, file 3 last. Sales made up for the test.
+    seen = [("back", 2, 5.0), ("back", 1, 6.0), ("back", 3, 5.0), ("new", 2, 1.0), ("new", 1, 2.0), ("same", 1, 4.0),
+            ("same", 3, 4.0), ("stored", 1, 7.0), (None, 1, 9.0)]
+    clean = spark.createDataFrame([(f, i, s, datetime(2025, 1, 5, 9), "b", "p", "c", "m", q) for i, (s, f, q) in enumerate(seen)],
+                                  "file_id long, row_pos long, sale_id string, sale_ts timestamp_ntz, branch string, "
+                                  "product string, category string, payment_method string, quantity double")
+    facts = spark.createDataFrame([("stored", 7.0, date(2025, 1, 4)), ("other", 1.0, date(2025, 1, 4))],
+                                  "sale_id string, quantity double, sale_date date")
+    got = sorted(tuple(r) for r in ignored_corrections(clean, files, facts).collect())
+    day = date(2025, 1, 5)
+    assert got == [("new", 1, 1.0, 2.0, day, day), ("stored", 1, 7.0, 7.0, date(2025, 1, 4), day)]

@@ -48,6 +48,7 @@ BUILD_CASES = [
     ("build_dim_date", W.build_dim_date, W.BUILD_DIM_DATE_SQL, ["date_id"]),
     ("build_dim_product", W.build_dim_product, W.BUILD_DIM_PRODUCT_SQL, ["name"]),
     ("build_fact", W.build_fact, W.BUILD_FACT_SQL, ["file_id", "row_pos"]),
+    ("ignored_corrections", W.ignored_corrections, W.IGNORED_CORRECTIONS_SQL, ["sale_id"]),
 ]
 
 

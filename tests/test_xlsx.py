@@ -109,3 +109,31 @@ def test_workbooks_to_star_to_report(spark, tmp_path):
     assert report[("kpi", "transactions", 2)] == 3.0
     assert report[("kpi", "revenue", 1)] == 9.0 + 6.0 + 2.0
     assert report[("cleaning", "amount", 1)] == 1.0
+
+
+def test_uploads_are_cleaned_alone_and_bad_ones_set_aside(spark, tmp_path):
+    """Workbooks made up for the test: one in order, one with its columns
+    turned round, one cut off half way and one without most columns."""
+    from tendero.plans.cleaning import clean_excel_uploads
+
+    from .fixtures import aliases
+
+    row = ["T1", "03/01/2025", "Nova Centro", "pan", "Panadería", 2, 1.5, 3, 10, "Tarjeta"]
+    priceless = ["T2", "04/01/2025", "Nova Centro", "pan", "Panadería", 4, None, 3, 10, "Tarjeta"]
+    make_xlsx(tmp_path / "1.xlsx", HEADER, [row, row, priceless])
+    make_xlsx(tmp_path / "2.xlsx", HEADER[::-1], [row[::-1], [*priceless[::-1][:3], 7, *priceless[::-1][4:]]])
+    make_xlsx(tmp_path / "4.xlsx", HEADER[:4], [row[:4]])
+    contents = {i: (tmp_path / f"{i}.xlsx").read_bytes() for i in (1, 2, 4)}
+    contents[3] = contents[1][:len(contents[1]) // 2]
+    spark.sql("SELECT TIMESTAMP '2025-02-01' AS uploaded_at").crossJoin(spark.createDataFrame(
+        [(i, f"{i}.xlsx", bytearray(b)) for i, b in contents.items()], "file_id long, file_name string, content binary")
+    ).write.parquet(str(tmp_path / "in" / "workbook_blobs.parquet"))
+    aliases(spark).write.parquet(str(tmp_path / "in" / "value_aliases.parquet"))
+    out = str(tmp_path / "out")
+    got = clean_excel_uploads(spark, str(tmp_path / "in"), out).orderBy("file_id", "row_pos").collect()
+    assert [(r.file_id, r.row_pos, r.sale_id, r.quantity, r.unit_price) for r in got] == [
+        (1, 1, "T1", 2.0, 1.5), (1, 3, "T2", 4.0, 1.5), (2, 1, "T1", 2.0, 1.5), (2, 2, "T2", 4.0, 7.0)]
+    assert {r.file_id: r.initial_rows for r in spark.read.parquet(f"{out}/audit").collect()} == {1: 3, 2: 2}
+    rejects = {r.file_id: r for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert (rejects[3].reason, rejects[3].missing) == ("damaged", None)
+    assert rejects[4].reason == "missing columns" and "METODO_PAGO" in rejects[4].missing and len(rejects) == 2
