@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Which code points of the basic plane are letters.
 LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+# Sampling divides the range of hashes into two to this power slices.
+SLICE_BITS = 12
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -17,12 +19,19 @@ def fold(key: Column, folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of the key.
-
-    The keys are ranked first, without the other columns; the chosen ones, at
-    most ``per_label`` times the number of labels, are then sent to the scan."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), F.col(key))
-    chosen = (rows.select(key, label).withColumn("_rank", F.row_number().over(order))
+    """The ``per_label`` rows of each label with the smallest hashes of the key,
+    or all of a label with fewer; rows without a label are left out.
+
+    Rows are first counted by label and slice of the hash range. Only keys of
+    the slices that hold the smallest hashes are ranked, so no task sees all
+    rows of a frequent label. The chosen keys, at most ``per_label`` times the
+    number of labels, are then sent to the scan."""
+    keys = rows.select(key, label, F.xxhash64(key).alias("_hash")).withColumn("_slice", F.shiftright("_hash", 64 - SLICE_BITS))
+    earlier = Window.partitionBy(label).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (keys.groupBy(label, "_slice").count().withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+              .where(F.col("_before") < per_label).select(label, "_slice"))
+    order = Window.partitionBy(label).orderBy("_hash", key)
+    chosen = (keys.join(F.broadcast(slices), [label, "_slice"], "left_semi").withColumn("_rank", F.row_number().over(order))
               .where(F.col("_rank") <= per_label).select(key).distinct())
     return rows.join(F.broadcast(chosen), key, "left_semi")
 

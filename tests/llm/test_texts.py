@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tendero.llm.common import document_texts, fold
+from tendero.llm.common import bounded_sample, document_texts, fold
 from tendero.llm.html_text import extract_text, main_text
 from tendero.llm.language import fit_languages, identify_language
 from tendero.llm.licenses import NOTICES, license_notices
@@ -121,3 +121,12 @@ def test_url_verdicts(spark):
     pages = spark.createDataFrame([(n, u, 1) for n, u in enumerate(cases)], "page_id long, url string, rule int")
     assert [tuple(r)[1:] for r in judge_urls(pages).orderBy("page_id").collect()] == list(cases.values())
     assert judge_urls(pages.where("false")).count() == 0
+
+
+def test_sample_holds_the_smallest_hashes_of_each_label(spark):
+    rows = spark.range(9000).selectExpr("id AS doc_id", "CASE WHEN id % 50 = 0 THEN 'rare' WHEN id % 7 > 0 THEN 'often' END AS lang")
+    got = {tuple(r) for r in bounded_sample(rows, "doc_id", "lang", 300).collect()}
+    by_hash = rows.where("lang IS NOT NULL").selectExpr("doc_id", "lang", "xxhash64(doc_id) AS h").orderBy("h").collect()
+    want = {(r.doc_id, r.lang) for name in ("rare", "often") for r in [r for r in by_hash if r.lang == name][:300]}
+    assert got == want and len(got) == 480
+    assert bounded_sample(rows.where("false"), "doc_id", "lang", 300).count() == 0
