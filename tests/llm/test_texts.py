@@ -89,6 +89,22 @@ def test_license_notices(spark, odd_docs):
     assert license_notices(odd_docs).count() == 0
 
 
+def test_short_and_reworded_notices(spark):
+    filler = "some other words stand here and say nothing of the kind at all "
+    cases = {
+        "All rights reserved.": ("All rights reserved", 0),
+        filler + "© Alle Rechte vorbehalten": ("All rights reserved", 13),
+        filler + "Licensed under the Apache License 2.0": ("Apache-2.0", 16),
+        filler + "You may use it under a CC BY-SA 4.0 licence.": ("CC-BY-SA-4.0", 19),
+        filler + "GPLv3": ("GPL-3.0", 13),
+        filler + NOTICES["AGPL grant"]: ("AGPL grant", 13),
+        filler * 3846 + NOTICES["GPL grant"] + filler * 20: ("GPL grant", 49_998),
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = sorted(tuple(r)[:3] for r in license_notices(docs).collect())
+    assert found == [(n, *want) for n, want in enumerate(cases.values())]
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a></ul></nav>
       <div class="cookie-notice">We use cookies on this site.</div><article><h1>A &amp; B</h1><p>First   <b>bold</b>
