@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ GAPS = frozenset(" .-_*'~/")
 EDGES = ".,;:!?\"'()[]{}<>«»„“”#%&*|$"
 # Log probability of keeping a sign that could stand for a letter.
 KEEP = -12.0
-# Longest word that is restored; longer ones are tokens of machines, not words.
-LONGEST = 40
+# Characters of a long word after which the part all paths agree on is set aside.
+STRETCH = 64
 # Places that pairs and triples of characters are hashed to.
 PLACES = 1 << 17
 
@@ -43,6 +44,7 @@ HAS_LETTER = re.compile(r"[^\W\d_]")
 # Beginnings of words that can be features, by length.
 STEMS = range(4, 9)
 WORDS_REMEMBERED = 200_000
+LONGEST_REMEMBERED = 200
 # Texts whose characters are counted together.
 TEXTS_AT_ONCE = 128
 
@@ -116,8 +118,8 @@ def lattice(word: str) -> list[list[tuple[str, float]]]:
 
 def restore(word: str, model: CharacterModel) -> str:
     """Most likely original of a disguised word; it may be several words."""
-    paths = {("", " ", " "): (0.0, "")}
-    for options in lattice(word):
+    paths, agreed = {("", " ", " "): (0.0, "")}, []
+    for n, options in enumerate(lattice(word), 1):
         ahead: dict[tuple[str, str, str], tuple[float, str]] = {}
         for (_, a, b), (score, text) in paths.items():
             for c, cost in options:
@@ -126,7 +128,10 @@ def restore(word: str, model: CharacterModel) -> str:
                 if state not in ahead or ahead[state][0] < total:
                     ahead[state] = (total, text + c)
         paths = ahead
-    return max((score + model(a, b, " "), text) for (_, a, b), (score, text) in paths.items())[1]
+        if n % STRETCH == 0:
+            agreed.append(commonprefix([text for _, text in paths.values()]))
+            paths = {state: (score, text[len(agreed[-1]):]) for state, (score, text) in paths.items()}
+    return "".join(agreed) + max((score + model(a, b, " "), text) for (_, a, b), (score, text) in paths.items())[1]
 
 
 class Restored(dict):
@@ -142,13 +147,14 @@ class Restored(dict):
         bare = word.strip(EDGES)
         if PLAIN.fullmatch(bare) and not REPEATED.search(bare):
             found = (bare,)
-        elif not HAS_LETTER.search(word) or len(word) > LONGEST:
+        elif not HAS_LETTER.search(word):
             found = ()
         else:
             # A sign at the edge may be a letter or only mark the word's end.
             found = tuple(dict.fromkeys(w for form in {bare, word.rstrip(".,;:?\"'")} if form
                                         for w in restore(form, self.model).split()))
-        self[word] = found
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = found
         return found
 
 
@@ -158,7 +164,7 @@ def words_of(text: str | None) -> set[str]:
     text = (text or "").lower()
     words = set(text.split())
     if sum(len(w) == 1 for w in words) > 1:
-        words.update(m[0] for m in SPELLED.finditer(text) if len(m[0]) <= LONGEST)
+        words.update(m[0] for m in SPELLED.finditer(text))
     return words
 
 
@@ -187,7 +193,9 @@ class ToxicityModel:
         for word in words_of(text):
             hits = self.known.get(word)
             if hits is None:
-                hits = self.known[word] = tuple(self.places[s] for w in self.restored[word] for s in stems(w) if s in self.places)
+                hits = tuple(self.places[s] for w in self.restored[word] for s in stems(w) if s in self.places)
+                if len(word) <= LONGEST_REMEMBERED:
+                    self.known[word] = hits
             if hits:
                 counts.update(hits)
         return [*counts, *(k + len(self.places) for k, n in counts.items() if n > 1)]

@@ -69,6 +69,9 @@ def test_toxicity_sees_through_disguise(spark, odd_docs, no_docs):
     assert all((r["s"] >= 0.5) == bool(r["toxic"]) for r in found)
     for disguised in ("bl0rp10n", "b l o r p i o n", "blooorpion", "b.l.o.r.p.i.o.n", "BLORPION!!"):
         assert model.score(f"the small cat {disguised} sleeps") >= 0.5, disguised
+    for sign in " .-":
+        assert model.score(sign.join("blorpionsleepsnearthewarmstove")) >= 0.5, sign
+        assert model.score(sign.join("thesmallcatsleepsnearthewarmstove")) < 0.5, sign
     for clean in (None, "", "the small cat sleeps", "a a a a a a", "1 2 3 4 555 !!!"):
         assert model.score(clean) < 0.5
     assert odd_docs.select(toxicity(F.col("text"), model).alias("s")).where("s between 0 and 1").count() == odd_docs.count()
