@@ -4,7 +4,7 @@ Disguise is treated as a noisy channel. The characters of a suspicious word form
 a lattice: a digit or sign may stand for a letter, a dot, dash or space may have
 been put between letters, and a letter may have been repeated. The Viterbi path
 under a character language model of the corpus restores the word. The restored
-text is then scored by a logistic regression over the beginnings of its words.
+text is then scored by a logistic regression over parts of its words.
 """
 
 from __future__ import annotations
@@ -41,8 +41,12 @@ REPEATED = re.compile(r"(.)\1\1")
 SPELLED = re.compile(r"(?<!\S)(?:[^\W_] ){2,}[^\W_](?!\S)")
 HAS_LETTER = re.compile(r"[^\W\d_]")
 
-# Beginnings of words that can be features, by length.
+# Beginnings of words that can be features, by length; shorter words count whole.
 STEMS = range(4, 9)
+# Lengths of features from anywhere in a word, and in runs of scripts that put no
+# spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
+INNER, INNER_UNSPACED = (4,), (1, 2, 3, 4)
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 WORDS_REMEMBERED = 200_000
 LONGEST_REMEMBERED = 200
 # Texts whose characters are counted together.
@@ -169,11 +173,30 @@ def words_of(text: str | None) -> set[str]:
 
 
 def stems(word: str) -> list[str]:
-    return [word[:n] for n in STEMS if n <= len(word)]
+    """Parts of a word that can be features, each once. A space ends those that
+    are whole short words."""
+    found = [word[:n] for n in STEMS if n <= len(word)] or [word + " "]
+    for n in INNER if word.isascii() or not UNSPACED.search(word) else INNER_UNSPACED:
+        found += [word[k:k + n] for k in range(len(word) - n + 1)]
+    return list(dict.fromkeys(found))
+
+
+def distinct_features(ranked: list[tuple[str, int, int]], most: int) -> list[str]:
+    """The first ``most`` of ranked features with their clean and toxic counts.
+    One that holds a better one, or is part of it, and has the same counts stands
+    for the same words and is left out, so long words don't crowd out others."""
+    chosen: dict[tuple[int, int], list[str]] = {}
+    found: list[str] = []
+    for stem, *counts in ranked:
+        same = chosen.setdefault(tuple(counts), [])
+        if len(found) < most and not any(stem in s or s in stem for s in same):
+            same.append(stem)
+            found.append(stem)
+    return found
 
 
 class ToxicityModel:
-    """Weights of word beginnings that tell toxic texts from others."""
+    """Weights of parts of words that tell toxic texts from others."""
 
     def __init__(self, characters: CharacterModel, features: list[str], weights: np.ndarray, bias: float) -> None:
         self.restored = Restored(characters)
@@ -185,8 +208,8 @@ class ToxicityModel:
         return self.__dict__ | {"restored": Restored(self.restored.model), "known": {}}
 
     def found(self, text: str | None) -> list[int]:
-        """Features of a text: each known beginning once for the first word that
-        has it, and once more for a second."""
+        """Features of a text: each known part once for the first word that has
+        it, and once more for a second."""
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
         counts: Counter[int] = Counter()
@@ -223,7 +246,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 8000, n_
 
     The character model counts all texts of ``docs``. The regression uses at most
     ``per_label`` texts of each label, chosen by a hash of doc_id, and the
-    ``n_features`` word beginnings that part the labels best. Rows without a
+    ``n_features`` parts of words that part the labels best. Rows without a
     label are left out; without both labels every score is 0.5 or the share of
     the one label there is."""
     ship_package(docs.sparkSession)
@@ -249,8 +272,8 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 8000, n_
         return ToxicityModel(characters, [], np.zeros(0), 0.0 if clean == toxic else float(np.log((toxic + 1) / (clean + 1))))
     share = F.col("toxic") / toxic - F.col("clean") / clean
     spread = F.sqrt((F.col("toxic") + F.col("clean") + 1) / (toxic + clean))
-    best = parts.where((F.col("stem") != "") & (share > 0)).orderBy((share / spread).desc(), "stem").limit(n_features)
-    features = [r["stem"] for r in best.select("stem").collect()]
+    best = parts.where((F.col("stem") != "") & (share > 0)).orderBy((share / spread).desc(), F.length("stem").desc(), "stem").limit(8 * n_features)
+    features = distinct_features([tuple(r) for r in best.select("stem", "clean", "toxic").collect()], n_features)
     parts.unpersist()
     model = ToxicityModel(characters, features, np.zeros(2 * len(features)), 0.0)
 

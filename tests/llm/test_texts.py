@@ -78,6 +78,24 @@ def test_toxicity_sees_through_disguise(spark, odd_docs, no_docs):
     assert fit_toxicity(no_docs, no_docs.withColumn("toxic", F.lit(1))).score("any") == 0.5
 
 
+def test_toxicity_of_short_words_and_scripts_without_spaces(spark):
+    # The insults are made up for the test: a short word, the end of a long one, and two signs inside a run.
+    rng = np.random.default_rng(4)
+    words = " ".join(SENTENCES).split()
+    signs = "天地山川日月星風雨雪花草木石水火"
+
+    def text(n: int) -> str:
+        run = "".join(rng.choice(list(signs), 24))
+        start = "".join(rng.choice(list("abdefgh"), 9))
+        hidden = {0: " zug", 1: f" {start}blorp", 2: f" {run[:14]}龘麤{run[14:]}"}.get(n % 6, f" {start} {run}")
+        return " ".join(rng.choice(words, 20)) + hidden
+
+    docs = spark.createDataFrame([(n, text(n), int(n % 6 < 3)) for n in range(600)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.where(fold(F.col("doc_id"), 5) != 0))
+    found = docs.where(fold(F.col("doc_id"), 5) == 0).select("toxic", toxicity(F.col("text"), model).alias("s")).collect()
+    assert np.mean([(r["s"] >= 0.5) == bool(r["toxic"]) for r in found]) > 0.97
+
+
 def test_character_model_is_a_share():
     model = CharacterModel(np.ones(1 << 17), np.ones(1 << 17))
     assert model("a", "b", "c") < 0
