@@ -9,6 +9,7 @@ article's blocks from menus, notices, adverts and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cache
 from html.parser import HTMLParser
@@ -31,36 +32,47 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb
     cookie cookies footer masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo
     promoted related replies search share sharing sidebar signup skip social sponsor sponsored subscribe widget
     complementary contentinfo""".split())
+# These stand beside an article however much text they hold, and an <article> in
+# them is a teaser or a comment.
+FIRM_TAGS = ASIDE_TAGS - {"form"}
+FIRM_WORDS = frozenset("comment comments related replies".split())
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 # Elements that a new one of the same kind ends without an end tag.
 SELF_CLOSING = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 
 
+# Innermost elements beside an article that are remembered for a block.
+MARKS = 32
+
+
 @dataclass
 class Block:
     """Text between two block tags: its pieces, and how many letters are links."""
 
-    place: int
+    marks: tuple[tuple[int, bool], ...]
+    article: bool
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
 class BlockParser(HTMLParser):
-    """Splits a page into blocks. ``place`` is 1 inside an article, -1 in an
-    element beside it and 0 elsewhere."""
+    """Splits a page into blocks. Each knows whether it is in an article, and the
+    elements around it that seem to stand beside one: their numbers, and whether
+    that is firm."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
-        self.blocks: list[Block] = [Block(0, False)]
+        self.open: list[tuple[str, tuple[tuple[int, bool], ...], bool, bool]] = []
+        self.blocks: list[Block] = [Block((), False, False)]
+        self.marked = 0
 
-    def _state(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (0, False)
+    def _state(self) -> tuple[tuple[tuple[int, bool], ...], bool, bool]:
+        return self.open[-1][1:] if self.open else ((), False, False)
 
     def _break(self) -> None:
         heading = any(tag in ("h1", "h2", "h3", "h4", "h5", "h6") for tag, *_ in self.open[-3:])
-        self.blocks.append(Block(self._state()[0], heading))
+        self.blocks.append(Block(*self._state()[:2], heading))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -71,15 +83,23 @@ class BlockParser(HTMLParser):
             return
         if self.open and tag in SELF_CLOSING.get(self.open[-1][0], ()):
             self.open.pop()
-        place, silent = self._state()
-        words = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower())}
+        marks, article, silent = self._state()
+        names = {n for k, v in attrs if k in ("class", "id", "role") for n in (v or "").lower().split()}
+        words = {w for n in names for w in re.split(r"[^a-z]+", n)}
         hidden = any(k == "hidden" or k == "style" and "display:none" in (v or "").replace(" ", "").lower() for k, v in attrs)
-        if place >= 0:
-            if tag in ASIDE_TAGS or words & ASIDE_WORDS or tag == "header" and place == 0:
-                place = -1
-            elif tag in ARTICLE_TAGS or words & ARTICLE_WORDS:
-                place = 1
-        self.open.append((tag, place, silent or tag in SILENT or hidden))
+        firm = tag in FIRM_TAGS or bool(names & FIRM_WORDS)
+        if tag in ("html", "body"):
+            pass
+        elif tag == "main" and not firm or tag == "article" and not words & ASIDE_WORDS and not any(f for _, f in marks):
+            marks, article = (), True
+        elif tag in ASIDE_TAGS or words & ASIDE_WORDS or tag == "header" and not article:
+            # Inside a firm element nothing more can change.
+            if not any(f for _, f in marks):
+                self.marked += 1
+                marks = (*marks, (self.marked, firm))[-MARKS:]
+        elif words & ARTICLE_WORDS:
+            article = True
+        self.open.append((tag, marks, article, silent or tag in SILENT or hidden))
         if tag in BLOCK_TAGS:
             self._break()
 
@@ -92,7 +112,7 @@ class BlockParser(HTMLParser):
             self._break()
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[1]:
+        if not self._state()[2]:
             self.blocks[-1].parts.append(data)
             if any(tag == "a" for tag, *_ in self.open):
                 self.blocks[-1].linked += len(data.split())
@@ -100,12 +120,21 @@ class BlockParser(HTMLParser):
 
 def text_blocks(html: str | None) -> list[tuple[str, int, bool, int]]:
     """Text, place, heading and linked words of each block that has text. White
-    space inside a block becomes one space."""
+    space inside a block becomes one space.
+
+    The place is 1 inside an article, -1 in an element beside it and 0 elsewhere.
+    Without other article text, an element that holds most words of the page,
+    such as a form or a wrapper named for its sidebar, is not beside anything."""
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
-    found = ((" ".join("".join(b.parts).split()), b) for b in parser.blocks)
-    return [(text, b.place, b.heading, b.linked) for text, b in found if text]
+    found = [(text, b) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
+    held: Counter[int] = Counter()
+    for text, b in found:
+        held.update(dict.fromkeys((n for n, firm in b.marks if not firm), text.count(" ") + 1))
+    most = sum(text.count(" ") + 1 for text, _ in found) / 2
+    wrappers = set() if any(b.article and not b.marks for _, b in found) else {n for n, words in held.items() if words > most}
+    return [(text, -1 if any(n not in wrappers for n, _ in b.marks) else int(b.article), b.heading, b.linked) for text, b in found]
 
 
 FEATURES = ("place", "heading", "words", "links", "words_before", "links_before", "words_after", "links_after")

@@ -136,6 +136,19 @@ def test_main_text(spark):
     assert [r["t"] for r in pages.select(extract_text(F.col("html")).alias("t")).collect()] == [main_text(page), "", "", "", "deep"]
 
 
+def test_main_text_inside_forms_and_wrappers():
+    story = "<h1>A day out</h1>" + f"<p>{SENTENCES[0]} {SENTENCES[0]}</p>" * 3
+    want = "\n\n".join(["A day out", *[f"{SENTENCES[0]} {SENTENCES[0]}"] * 3])
+    menu = '<nav><a href="/">Home</a></nav>'
+    comments = f'<div id="comments"><article><p>{SENTENCES[0] * 20}</p></article></div>'
+    for page in (f'<body><form id="aspnetForm">{menu}<div>{story}</div></form></body>',
+                 f'<body class="no-comments has-sidebar">{menu}{story}</body>',
+                 f'<body><div class="has-sidebar">{menu}{story}</div></body>',
+                 f'<body><div class="has-sidebar">{menu}<article>{story}</article></div>{comments}</body>',
+                 f'<body><form>{menu}<main>{story}</main></form>{comments}</body>'):
+        assert main_text(page) == want, page
+
+
 def test_cascade_is_exact(spark):
     keys = spark.range(6000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     levels = build_cascade(keys)
