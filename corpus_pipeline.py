@@ -23,6 +23,10 @@ from tendero.session import materialize
 from tendero.sources.tables import read_table
 
 
+# Column that stages add for their own use.
+ROW = "_row"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a toxicity score under one half."""
     model = jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
@@ -35,15 +39,25 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(found.getField("lang") != UNDETERMINED)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Give each row a number of its own, as ids may be missing or repeated. The
+    rows are written, so that the numbers stay the same."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with the same text."""
-    return docs.join(exact_duplicates(document_texts(docs)).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the largest id of each group with the same text."""
+    rows = numbered(docs)
+    found = exact_duplicates(document_texts(rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text")))
+    return rows.join(found.where("kept").select(f"doc_id.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(document_texts(docs), shingle=3, distance=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    found = near_duplicates(document_texts(rows.select(key.alias("doc_id"), "text")), shingle=3, distance=3)
+    return rows.join(found.where("doc_id = component_id").select(f"doc_id.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
