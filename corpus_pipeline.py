@@ -23,8 +23,8 @@ from tendero.session import materialize
 from tendero.sources.tables import read_table
 
 
-# Column that stages add for their own use.
-ROW = "_row"
+# Columns that stages add for their own use.
+ROW, FOUND = "_row", "_found"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +34,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told."""
-    found = identify_language(F.col("text"), jobs.language_model(docs))
-    return docs.where(found.getField("lang") != UNDETERMINED)
+    """Keep documents whose language can be told: no score may be lower than
+    those of held-out documents with a known language. If no language can be
+    learned, every document with a letter stays."""
+    model = jobs.language_model(docs)
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # Scores differ in the last digits with the texts that are scored together.
+    lowest = 0.999 * jobs.lowest_language_score(docs, model)
+    rows = docs.withColumn(FOUND, identify_language(F.col("text"), model))
+    return rows.where((F.col(FOUND)["lang"] != UNDETERMINED) & (F.col(FOUND)["score"] >= lowest)).select(*docs.columns)
 
 
 def numbered(docs: DataFrame) -> DataFrame:

@@ -39,6 +39,14 @@ def language_model(docs: DataFrame) -> LanguageModel:
     return fit_languages(docs.select("doc_id", "text", "lang").where(learned))
 
 
+def lowest_language_score(docs: DataFrame, model: LanguageModel) -> float:
+    """Lowest score of the labelled documents in the held-out fold whose
+    language was told right; 0 without any."""
+    held_out = docs.where((fold(F.col("doc_id"), LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT) & F.col("lang").isNotNull())
+    found = held_out.select("lang", identify_language(F.col("text"), model).alias("found"))
+    return found.where("found.lang = lang").agg(F.min("found.score")).first()[0] or 0.0
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, with the fold it was not learned from."""
     docs = read_table(spark, folder, "documents")
