@@ -103,27 +103,27 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     """Empty the emptiest sequences into the room of the others.
 
     Every exchange makes a fuller sequence fuller and an emptier one emptier,
-    so the sum of squared fills rises and the search ends. It stops early when
-    no packing could have fewer sequences."""
+    so the sum of squared fills rises and the search ends: when no exchange
+    raises it any more, or when no packing could have fewer sequences."""
     fewest = -(-sum(lengths) // capacity)
     fill = [sum(lengths[k] for k in b) for b in bins]
-    order = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: fill[b])
-    used = len(bins)
-    for n, source in enumerate(order):
-        if used <= fewest:
-            break
-        moved = True
-        while moved and bins[source]:
-            moved = False
-            for target in reversed(order[n + 1:]):
-                while fill[target] < capacity and fill[target] >= fill[source] and bins[source] and _exchange(
-                        bins[source], bins[target], capacity - fill[target], lengths):
-                    fill[target] = sum(lengths[k] for k in bins[target])
-                    fill[source] = sum(lengths[k] for k in bins[source])
-                    moved = True
-        if bins[source]:
-            break
-        used -= 1
+    used, raised = len(bins), True
+    while raised and used > fewest:
+        raised = False
+        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: fill[b])
+        for n, source in enumerate(order):
+            if used <= fewest:
+                break
+            moved = True
+            while moved and bins[source]:
+                moved = False
+                for target in reversed(order[n + 1:]):
+                    while fill[target] < capacity and fill[target] >= fill[source] and bins[source] and _exchange(
+                            bins[source], bins[target], capacity - fill[target], lengths):
+                        fill[target] = sum(lengths[k] for k in bins[target])
+                        fill[source] = sum(lengths[k] for k in bins[source])
+                        moved = raised = True
+            used -= not bins[source]
     return [b for b in bins if b]
 
 

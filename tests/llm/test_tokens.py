@@ -72,6 +72,12 @@ def test_local_search_saves_a_sequence():
     assert sorted(k for b in packed for k in b) == list(range(7))
 
 
+def test_local_search_goes_on_after_a_failure():
+    """The emptiest sequence can't be emptied here, but another one can."""
+    lengths = np.random.default_rng(5).integers(20, 50, 40).tolist()
+    assert len(improve(best_fit(lengths, 100), lengths, 100)) == 14
+
+
 def test_local_search_keeps_every_piece():
     rng = np.random.default_rng(5)
     for _ in range(40):
