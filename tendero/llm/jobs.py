@@ -17,8 +17,10 @@ from tendero.llm.html_text import extract_text
 from tendero.llm.language import LanguageModel, fit_languages, identify_language
 from tendero.llm.licenses import license_notices
 from tendero.llm.packing import pack_documents
+from tendero.llm.phrases import collocations
 from tendero.llm.quality import POLICIES, fails, rule_ledger
 from tendero.llm.simhash import near_duplicates
+from tendero.llm.top_k import nearest
 from tendero.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from tendero.llm.urls import judge_urls
 from tendero.session import ship_package
@@ -119,3 +121,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, and by which rule."""
     return judge_urls(read_table(spark, folder, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(read_table(spark, folder, "documents").select("lang", "text"), longest=5, at_least=100, best=2000)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth, in steps of 1/256. Vectors with
+    a missing or infinite component take no part."""
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.when(finite, scaled).alias("vector"))
+    queries = vectors.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
+    return nearest(queries, vectors, k=5)
