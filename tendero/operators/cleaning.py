@@ -9,7 +9,7 @@ The thirteen steps run in a fixed order; each is also usable alone:
  5. canonicalize_payment    alias lookup, else title case
  6. normalize_product       strip, collapse whitespace, title case
  7. coerce_numeric          text to double, junk to null
- 8. impute_price            null price -> exact median price of the product
+ 8. impute_price            null price -> exact median price of the product; no product, no price
  9. impute_stock            null stock -> exact median stock of the input
 10. impute_payment          null method -> a default (cash)
 11. drop_invalid_quantity   keep quantity > 0
@@ -118,13 +118,13 @@ def coerce_numeric(df: DataFrame, columns: list[str] = NUMERIC) -> DataFrame:
 
 
 def impute_price(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Fill a null price with its product's exact median price. Rows with a
-    null product, and products with no known price, keep a null price.
-    ``by`` adds grouping keys (for example ``file_id`` to impute per file)."""
+    """Fill a null price with its product's exact median price. Products with
+    no known price keep a null price. A row without a product belongs to no
+    group of prices, so it has none, even where its cell held one. ``by`` adds grouping keys (for example ``file_id`` to impute per file)."""
     keys = (by or []) + ["product"]
     med = medians(df.where(F.col("product").isNotNull()), "unit_price", "_median_price", keys)
     return (df.join(med, keys, "left")
-            .withColumn("unit_price", F.coalesce("unit_price", "_median_price"))
+            .withColumn("unit_price", F.when(F.col("product").isNotNull(), F.coalesce("unit_price", "_median_price")))
             .drop("_median_price"))
 
 
@@ -238,14 +238,17 @@ def _typed_rows(raw: DataFrame, spellings: DataFrame, by: list[str]) -> DataFram
 def _impute_and_flag(typed: DataFrame, by: list[str]) -> DataFrame:
     """Steps 8-13 on typed rows. Medians cover the rows that survive step 2
     only, including those step 11 drops later."""
-    valid = typed.where("_date_ok")
-    keys = by + ["product"]
-    price_med = medians(valid.where(F.col("product").isNotNull()), "unit_price", "_median_price", keys)
-    df = (typed.join(price_med, keys, "left")
-          .withColumn("unit_price", F.when(F.col("_date_ok"), F.coalesce("unit_price", "_median_price"))
-                      .otherwise(F.col("unit_price")))
+    # Prices by product and all stock values are ranked in one pass.
+    values = typed.where("_date_ok").select(*by, F.explode(F.array(
+        F.struct(F.lit("unit_price").alias("_measure"), "product", F.col("unit_price").alias("_value")),
+        F.struct(F.lit("stock").alias("_measure"), F.lit("").alias("product"), F.col("stock").alias("_value")))).alias("_v"))
+    found = materialize(medians(values.select(*by, "_v.*").where(F.col("product").isNotNull()), "_value", "_median",
+                                [*by, "_measure", "product"]), "medians")
+    price_med = found.where("_measure = 'unit_price'").select(*by, "product", F.col("_median").alias("_median_price"))
+    df = (typed.join(price_med, [*by, "product"], "left")
+          .withColumn("unit_price", F.when(F.col("product").isNotNull(), F.coalesce("unit_price", "_median_price")))
           .drop("_median_price"))
-    stock_med = medians(valid, "stock", "_median_stock", by)
+    stock_med = found.where("_measure = 'stock'").select(*by, F.col("_median").alias("_median_stock"))
     df = df.join(stock_med, by, "left") if by else df.withColumn("_median_stock", stock_med.scalar())
     df = (df.withColumn("stock", F.coalesce("stock", "_median_stock")).drop("_median_stock")
             .withColumn("payment_method", F.coalesce(F.col("payment_method"), F.lit(DEFAULT_PAYMENT)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics as ops
+from ..operators import inventory as inv
 from ..sources.warehouse import Warehouse, read_star
 
 
@@ -41,6 +42,11 @@ def top_rotation(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
     return ops.top_rotation(ops.product_rotation(star_sales(spark, folder)), n)
 
 
+def stock_outs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each period in which a branch had run out of a product."""
+    return inv.stock_outs(star_sales(spark, folder))
+
+
 def sales_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sales_by_branch(star_sales(spark, folder))
 
@@ -232,3 +238,15 @@ UNION SELECT 'first_date', strftime(lo, '%Y-%m-%d') FROM bounds WHERE lo IS NOT
 UNION SELECT 'last_date', strftime(hi, '%Y-%m-%d') FROM bounds WHERE hi IS NOT NULL
 UNION SELECT 'first_year', CAST(year(lo) AS VARCHAR) FROM bounds WHERE lo IS NOT NULL
 UNION SELECT 'last_year', CAST(year(hi) AS VARCHAR) FROM bounds WHERE hi IS NOT NULL"""
+
+STOCK_OUTS_SQL = f"""WITH {STAR_SALES_SQL},
+days AS (
+  SELECT branch, product, CAST(sale_ts AS DATE) AS day, MIN(stock) <= 0 AS empty
+  FROM star WHERE branch IS NOT NULL AND product IS NOT NULL AND stock IS NOT NULL GROUP BY 1, 2, 3),
+placed AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY branch, product ORDER BY day)
+          - ROW_NUMBER() OVER (PARTITION BY branch, product, empty ORDER BY day) AS run,
+         MIN(CASE WHEN NOT empty THEN day END) OVER (PARTITION BY branch, product ORDER BY day
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS stocked FROM days)
+SELECT branch, product, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS days, MIN(stocked) AS back_in_stock
+FROM placed WHERE empty GROUP BY branch, product, run"""

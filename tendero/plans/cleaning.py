@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics as an
 from ..operators import cleaning as cl
+from ..operators import history as hi
+from ..operators import spellings as sp
 from ..operators.report import executive_report
 from ..schema import CLEAN_SALES, LINEAGE, VALUE_ALIASES, WORKBOOK_FILES, WORKBOOK_ROWS
 from ..session import materialize, scratch_dir
 from ..sources.tables import read_table
+from ..sources.warehouse import Warehouse
 from ..sources.workbooks import WorkbookRows, conform_columns as conform
 from ..sources.workbooks import read_workbooks as read_wb
 from ..sources.xlsx import decode_uploads
@@ -157,6 +160,25 @@ def clean_per_file(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.schema(CLEAN_SALES).parquet(f"{out}/rows")
 
 
+def spelling_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Known names near each unlisted spelling of the uploads and the stored
+    dimensions: candidates for the alias list."""
+    stored = Warehouse(spark, None, folder)
+    dims = {kind: stored.table(f"dim_{kind}") for kind in ("category", "branch", "payment", "product")}
+    return sp.spelling_matches(raw_rows(spark, folder), aliases(spark, folder), dims)
+
+
+def category_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Category of each product over time. Writes the history and every clean sale
+    with the category valid on its date under ``out`` (``history/`` and ``sales/``)."""
+    out = out or scratch_dir(spark, "category-history")
+    sales = materialize(clean(spark, folder).rows, "clean")
+    write_table(hi.category_history(hi.category_months(sales)), f"{out}/history")
+    history = spark.read.parquet(f"{out}/history")
+    write_table(hi.with_valid_category(sales, history), f"{out}/sales")
+    return history
+
+
 def clean_excel_uploads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean raw Excel uploads, each workbook on its own. Under ``out`` go the
     clean ``rows``, which are returned, one ``audit`` row per workbook, and the
@@ -357,7 +379,7 @@ t AS (SELECT file_id, row_pos, {_NORMALIZED_PRODUCT} AS product, {_number("unit_
       FROM accepted),
 m AS (SELECT product, median(price) AS med FROM t
       WHERE product IS NOT NULL AND price IS NOT NULL GROUP BY product)
-SELECT t.file_id, t.row_pos, coalesce(t.price, m.med) AS unit_price
+SELECT t.file_id, t.row_pos, CASE WHEN t.product IS NOT NULL THEN coalesce(t.price, m.med) END AS unit_price
 FROM t LEFT JOIN m ON t.product = m.product"""
 
 IMPUTE_STOCK_SQL = f"""WITH {ACCEPTED_ROWS_SQL},
@@ -416,7 +438,7 @@ pm AS (SELECT {part}product, median(p) AS med FROM valid WHERE product IS NOT NU
        GROUP BY {part}product),
 sm AS (SELECT {part}median(st) AS med FROM valid {"GROUP BY file_id" if per_file else ""}),
 filled AS (
-  SELECT v.*, coalesce(v.p, pm.med) AS price, coalesce(v.st, sm.med) AS stock_filled,
+  SELECT v.*, CASE WHEN v.product IS NOT NULL THEN coalesce(v.p, pm.med) END AS price, coalesce(v.st, sm.med) AS stock_filled,
          coalesce(v.payment, 'Efectivo') AS pay
   FROM valid v LEFT JOIN pm ON {join_pm} {join_sm})"""
 
@@ -459,6 +481,22 @@ FROM filled WHERE q > 0"""
 
 CLEAN_PER_FILE_SQL = _clean_steps_sql(True) + _CLEAN_OUTPUT
 
+CATEGORY_HISTORY_SQL = f"""WITH clean AS ({CLEAN_SALES_SQL}),
+counts AS (
+  SELECT product, CAST(date_trunc('month', sale_ts) AS DATE) AS month, category, COUNT(*) AS n
+  FROM clean WHERE product IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2, 3),
+months AS (
+  SELECT *, SUM(n) OVER (PARTITION BY product, month) AS sales,
+         ROW_NUMBER() OVER (PARTITION BY product, month ORDER BY n DESC, encode(category)) AS place FROM counts),
+usual AS (
+  SELECT *, category IS DISTINCT FROM LAG(category) OVER (PARTITION BY product ORDER BY month) AS begins
+  FROM months WHERE place = 1),
+spans AS (SELECT *, COUNT(*) FILTER (begins) OVER (PARTITION BY product ORDER BY month) AS span FROM usual)
+SELECT product, MIN(month) AS valid_from,
+       CAST(LEAD(MIN(month)) OVER (PARTITION BY product ORDER BY span) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       category, CAST(SUM(sales) AS BIGINT) AS sales, CAST(SUM(sales - n) AS BIGINT) AS misfiled
+FROM spans GROUP BY product, span, category"""
+
 UPLOAD_ANALYSIS_SQL = f"""WITH clean AS ({CLEAN_SALES_SQL})
 SELECT CAST(COALESCE(SUM(total), 0) AS DOUBLE) AS revenue, COUNT(DISTINCT product) AS products,
        COUNT(*) AS transactions, CAST(SUM(total) AS DOUBLE) / NULLIF(COUNT(total), 0) AS avg_ticket,

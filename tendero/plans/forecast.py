@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import demand as de
 from ..operators import forecast as fo
 from ..session import scratch_dir
 from ..sinks import write_table
@@ -90,6 +91,16 @@ def forecast_by_grain(spark: SparkSession, folder: str, grain: str = "weekly", h
     return fo.forecast_demand(series, ["product"], horizon, grain).forecast
 
 
+def sparse_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily demand of every branch and product, however rare its sales."""
+    return de.sparse_demand(star_sales(spark, folder))
+
+
+def demand_shifts(spark: SparkSession, folder: str, strictness: float = 3.0) -> DataFrame:
+    """Weeks in which a product's demand moved to a lasting new level."""
+    return de.demand_shifts(star_sales(spark, folder), strictness)
+
+
 # -- SQL stating the same results, for DuckDB over the stored tables ----------
 
 DEMAND_SERIES_SQL = f"""WITH {STAR_SALES_SQL}

@@ -14,9 +14,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import history as hi
 from ..operators import warehouse as wo
 from ..schema import WORKBOOK_FILES
 from ..session import scratch_dir
+from ..sinks import write_table
 from ..sources.tables import read_table
 from ..sources.warehouse import Warehouse, read_star as star_read, read_star_period as star_period
 from . import cleaning as cp
@@ -82,6 +84,21 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return wo.insert_if_absent(batch, stored(spark, folder).table("fact_sales"))
 
 
+def sales_as_known(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every version of each sale, stored or uploaded, as a table under
+    ``out``; :func:`sales_known_at` reads the sales of any moment from it."""
+    out = out or scratch_dir(spark, "sale-versions")
+    clean = cp.clean(spark, folder, by=["file_id"]).rows
+    files = read_table(spark, folder, "workbook_files", WORKBOOK_FILES)
+    write_table(hi.sale_versions(clean, files, stored(spark, folder).table("fact_sales")), out)
+    return spark.read.parquet(out)
+
+
+def sales_known_at(spark: SparkSession, versions: str, moment: str | datetime | None) -> DataFrame:
+    """The sales as they were known at a moment, from a table of versions."""
+    return hi.sales_known_at(spark.read.parquet(versions), moment)
+
+
 def star_initial_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the clean uploads into an empty warehouse under ``root``; one row
     of six counts."""

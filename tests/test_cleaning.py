@@ -20,8 +20,7 @@ def result(spark):
 
 def test_clean_rows(result):
     got = {r["sale_id"]: r.asDict() for r in result.rows.collect()}
-    # V10 has no product but a price of its own; prices that are present are
-    # never changed, so it keeps 2.00.
+    # V10 has a price in its cell but no product, so it has no price.
     expected = [
         ("V1", "2025-01-03", "Store North", "Leche 400G", "Lácteos", 10.0, 4.0, "40.00", 10.0, "Efectivo"),
         ("V2", "2025-01-05", "Store North", "Leche 400G", "Lácteos", 8.0, 4.25, "34.00", 20.0, "Tarjeta"),
@@ -30,7 +29,7 @@ def test_clean_rows(result):
         ("V6", "2025-02-02", "Store South", "Coca-Cola", "Bebidas", 2.0, 4.0, "8.00", 0.0, "Yape"),
         ("V7", "2025-02-03", "Store North", "Coca-Cola", "Bebidas", 1.0, 5.0, "5.00", 40.0, "Tarjeta"),
         ("V9", "2025-02-12", "Store South", "Pan", "Panadería", 4.0, 2.22, "8.88", 5.0, "Efectivo"),
-        ("V10", "2025-02-12", "Store North", None, "Snacks", 3.0, 2.0, "6.00", 15.0, "Yape"),
+        ("V10", "2025-02-12", "Store North", None, "Snacks", 3.0, None, None, 15.0, "Yape"),
     ]
     assert set(got) == {e[0] for e in expected}
     for sid, day, br, prod, cat, q, p, tot, st, pay in expected:
@@ -60,10 +59,10 @@ def test_actions(result):
 
 def test_analytics_on_golden(result):
     k = an.kpis(result.rows).first()
-    assert k["revenue"] == pytest.approx(106.0)
+    assert k["revenue"] == pytest.approx(100.0)
     assert (k["products"], k["transactions"], k["units"], k["branches"], k["categories"], k["days"]) == \
         (4, 8, 31, 2, 5, 40)
-    assert k["avg_ticket"] == pytest.approx(106.0 / 7)
+    assert k["avg_ticket"] == pytest.approx(100.0 / 6)
     abc = {r["product"]: (r["revenue"], r["cumulative_pct"], r["abc_class"])
            for r in an.abc_classification(result.rows).collect()}
     assert abc == {"Leche 400G": (78.12, 78.12, "A"), "Coca-Cola": (13.0, 91.12, "B"),
@@ -75,13 +74,13 @@ def test_analytics_on_golden(result):
     weekly = {r["period"]: r["revenue"] for r in an.sales_weekly(result.rows).collect()}
     assert weekly == {"2024-12-30/2025-01-05": 74.0, "2025-01-06/2025-01-12": 4.12,
                       "2025-01-27/2025-02-02": 8.0, "2025-02-03/2025-02-09": 5.0,
-                      "2025-02-10/2025-02-16": 14.88}
+                      "2025-02-10/2025-02-16": 8.88}
     monthly = {r["period"]: (r["revenue"], r["transactions"], r["units"])
                for r in an.sales_monthly(result.rows).collect()}
-    assert monthly == {"2025-01": (78.12, 4, 21.0), "2025-02": (27.88, 4, 10.0)}
+    assert monthly == {"2025-01": (78.12, 4, 21.0), "2025-02": (21.88, 4, 10.0)}
     branch = {r["branch"]: (r["revenue"], r["transactions"], r["avg_ticket"])
               for r in an.sales_by_branch(result.rows).collect()}
-    assert branch == {"Store North": (85.0, 4, 21.25), "Store South": (21.0, 4, 7.0)}
+    assert branch == {"Store North": (79.0, 4, 26.33), "Store South": (21.0, 4, 7.0)}
 
 
 def test_per_file_equals_single_file(spark):
@@ -105,11 +104,11 @@ def test_executive_report(spark, result):
             for r in executive_report(result.rows, result.audit).collect()}
     assert rows[("period", 1, "first_sale")] == ("03/01/2025", None)
     assert rows[("period", 2, "last_sale")] == ("12/02/2025", None)
-    assert rows[("kpi", 1, "revenue")] == (None, 106.0)
+    assert rows[("kpi", 1, "revenue")] == (None, 100.0)
     assert rows[("kpi", 7, "days")] == (None, 40.0)
     assert rows[("top_products", 1, "revenue")] == ("Leche 400G", 78.12)
     assert rows[("abc", 2, "revenue")] == ("B", 13.0)
-    assert rows[("branches", 1, "revenue")] == ("Store North", 85.0)
+    assert rows[("branches", 1, "revenue")] == ("Store North", 79.0)
     assert rows[("cleaning", 1, "amount")] == ("duplicates_removed", 1.0)
     assert sum(1 for k in rows if k[0] == "kpi") == 7
 
