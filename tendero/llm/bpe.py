@@ -12,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from hashlib import sha256
 
@@ -197,9 +198,16 @@ def _codec(rules: str) -> Codec:
     return Codec(rules)
 
 
-def worker_codec(rules: Broadcast) -> Codec:
-    """The codec of a broadcast tokenizer file, built once per worker."""
-    return _codec(rules.value)
+@contextmanager
+def worker_codec(rules: Broadcast) -> Iterator[Codec]:
+    """The codec of a broadcast tokenizer file, built once per worker. What it
+    remembers of the texts goes when the task ends, since other work may follow
+    in the same worker."""
+    codec = _codec(rules.value)
+    try:
+        yield codec
+    finally:
+        codec.forget()
 
 
 def tokenizer_rules(spark: SparkSession, folder: str | None = None,
@@ -225,8 +233,10 @@ def encode_texts(text: Column, rules: Broadcast) -> Column:
     """Token ids of a text column; null and empty texts have none."""
 
     @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([x.astype(np.int32) for x in encoded(worker_codec(rules), texts)], dtype=object)
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with worker_codec(rules) as codec:
+            for texts in batches:
+                yield pd.Series([x.astype(np.int32) for x in encoded(codec, texts)], dtype=object)
 
     # So marked, Spark never runs it anew for each use of the ids.
     return ids.asNondeterministic()(text)
@@ -236,9 +246,10 @@ def decode_ids(ids: Column, rules: Broadcast) -> Column:
     """Text of a column of token ids; null and empty lists give empty text."""
 
     @F.pandas_udf("string")
-    def text(lists: pd.Series) -> pd.Series:
-        codec = worker_codec(rules)
-        return pd.Series(["" if x is None else codec.decode(np.asarray(x, np.int64)) for x in lists], dtype=object)
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with worker_codec(rules) as codec:
+            for lists in batches:
+                yield pd.Series(["" if x is None else codec.decode(np.asarray(x, np.int64)) for x in lists], dtype=object)
 
     return text(ids)
 
@@ -248,11 +259,12 @@ def token_digests(text: Column, rules: Broadcast) -> Column:
     decoded from them, without ever holding the ids of more than a few texts."""
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        codec = worker_codec(rules)
-        rows = [(len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
-                 sha256(codec.decode(ids).encode()).hexdigest()) for ids in encoded(codec, texts)]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        with worker_codec(rules) as codec:
+            for texts in batches:
+                rows = [(len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
+                         sha256(codec.decode(ids).encode()).hexdigest()) for ids in encoded(codec, texts)]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     # So marked, Spark never runs it anew for each of its columns.
     return of.asNondeterministic()(text)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Which code points of the basic plane are letters.
 LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer,
+# Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 # Sampling divides the range of hashes into two to this power slices.
 SLICE_BITS = 12
 

@@ -60,6 +60,9 @@ def exact_duplicates(docs: DataFrame, with_digest: bool = False) -> DataFrame:
     # Written first, so that Spark may split a large group in the join below.
     groups = materialize(hashed.where("compared").groupBy("digest")
                          .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "groups")
-    return hashed.join(groups, "digest", "left").select(
+    # Texts that were not compared are alone in their group and need no join.
+    alone = hashed.where("NOT compared").select("*", F.lit(None).cast(groups.schema["keep_id"].dataType).alias("keep_id"),
+                                                F.lit(None).cast("long").alias("group_size"))
+    return hashed.where("compared").join(groups, "digest", "left").unionByName(alone).select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "digest")

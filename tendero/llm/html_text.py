@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tendero.llm.common import UNSPACED
+
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section
     summary table tbody td template tfoot th thead title tr ul""".split())
@@ -36,6 +38,9 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 # them is a teaser or a comment.
 FIRM_TAGS = ASIDE_TAGS - {"form"}
 FIRM_WORDS = frozenset("comment comments related replies".split())
+# Inside an article, the class of such an element tells of itself, not of its place:
+# only a whole name counts there, not a word of it, as in ``share-price``.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption span".split())
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 # Elements that a new one of the same kind ends without an end tag.
 SELF_CLOSING = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
@@ -45,6 +50,11 @@ SELF_CLOSING = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt",
 MARKS = 32
 
 
+def n_words(text: str) -> int:
+    """Number of words; two letters count as one where no spaces part them."""
+    return len(text.split()) + len(UNSPACED.findall(text)) // 2
+
+
 @dataclass
 class Block:
     """Text between two block tags: its pieces, and how many letters are links."""
@@ -92,7 +102,7 @@ class BlockParser(HTMLParser):
             pass
         elif tag == "main" and not firm or tag == "article" and not words & ASIDE_WORDS and not any(f for _, f in marks):
             marks, article = (), True
-        elif tag in ASIDE_TAGS or words & ASIDE_WORDS or tag == "header" and not article:
+        elif tag in ASIDE_TAGS or (names if article and tag in TEXT_TAGS else words) & ASIDE_WORDS or tag == "header" and not article:
             # Inside a firm element nothing more can change.
             if not any(f for _, f in marks):
                 self.marked += 1
@@ -115,7 +125,7 @@ class BlockParser(HTMLParser):
         if not self._state()[2]:
             self.blocks[-1].parts.append(data)
             if any(tag == "a" for tag, *_ in self.open):
-                self.blocks[-1].linked += len(data.split())
+                self.blocks[-1].linked += n_words(data)
 
 
 def text_blocks(html: str | None) -> list[tuple[str, int, bool, int]]:
@@ -131,8 +141,8 @@ def text_blocks(html: str | None) -> list[tuple[str, int, bool, int]]:
     found = [(text, b) for b in parser.blocks if (text := " ".join("".join(b.parts).split()))]
     held: Counter[int] = Counter()
     for text, b in found:
-        held.update(dict.fromkeys((n for n, firm in b.marks if not firm), text.count(" ") + 1))
-    most = sum(text.count(" ") + 1 for text, _ in found) / 2
+        held.update(dict.fromkeys((n for n, firm in b.marks if not firm), n_words(text)))
+    most = sum(n_words(text) for text, _ in found) / 2
     wrappers = set() if any(b.article and not b.marks for _, b in found) else {n for n, words in held.items() if words > most}
     return [(text, -1 if any(n not in wrappers for n, _ in b.marks) else int(b.article), b.heading, b.linked) for text, b in found]
 
@@ -142,20 +152,21 @@ FEATURES = ("place", "heading", "words", "links", "words_before", "links_before"
 
 def features(blocks: list[tuple[str, int, bool, int]]) -> np.ndarray:
     """One row of ``FEATURES`` per block; missing neighbours have no words."""
-    words = np.array([0, *(text.count(" ") + 1 for text, *_ in blocks), 0], float)
+    words = np.array([0, *(n_words(text) for text, *_ in blocks), 0], float)
     links = np.array([0, *(b[3] for b in blocks), 0], float) / np.maximum(words, 1)
     own = np.array([(b[1], b[2]) for b in blocks], float).reshape(-1, 2)
     return np.column_stack([own, words[1:-1], links[1:-1], words[:-2], links[:-2], words[2:], links[2:]])
 
 
 # Blocks labelled by hand, in the order of FEATURES, then 1 for article text.
-# Made-up typical cases: paragraphs, headings and short lines inside and outside
-# marked articles; menus, link lists, notices, bylines and footers.
+# Made-up typical cases: paragraphs, headings, short lines and lists of sources
+# inside marked articles; long and short paragraphs and lines outside; menus, link
+# lists, notices, bylines and footers.
 LABELLED = (
     (1, 0, 80, 0.0, 9, 0.0, 60, 0.0, 1), (1, 0, 35, 0.1, 80, 0.0, 2, 0.0, 1), (1, 0, 1, 0.0, 90, 0.0, 40, 0.0, 1),
     (1, 0, 2, 0.0, 3, 0.0, 0, 0.0, 1), (1, 0, 12, 0.0, 4, 1.0, 5, 1.0, 1), (1, 1, 6, 0.0, 10, 0.0, 70, 0.0, 1),
     (1, 1, 3, 0.0, 2, 1.0, 1, 0.0, 1), (1, 0, 25, 0.4, 30, 0.0, 30, 0.0, 1), (1, 0, 3, 0.0, 1, 1.0, 12, 0.0, 1),
-    (1, 0, 6, 1.0, 4, 1.0, 5, 1.0, 0), (1, 0, 2, 1.0, 60, 0.0, 3, 1.0, 0), (1, 0, 3, 1.0, 2, 1.0, 0, 0.0, 0),
+    (1, 0, 6, 1.0, 4, 1.0, 5, 1.0, 1), (1, 0, 2, 1.0, 60, 0.0, 3, 1.0, 1), (1, 0, 3, 1.0, 2, 1.0, 0, 0.0, 1),
     (1, 0, 9, 1.0, 60, 0.0, 50, 0.0, 1), (1, 0, 4, 1.0, 30, 0.0, 70, 0.0, 1), (1, 0, 12, 1.0, 8, 0.0, 0, 0.0, 1),
     (-1, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (-1, 0, 3, 1.0, 2, 1.0, 10, 0.0, 0), (-1, 0, 14, 0.0, 1, 1.0, 9, 0.0, 0),
     (-1, 0, 60, 0.0, 70, 0.0, 0, 0.0, 0), (-1, 0, 120, 0.0, 40, 0.0, 50, 0.0, 0), (-1, 1, 2, 0.0, 40, 0.0, 30, 0.0, 0),
@@ -164,6 +175,10 @@ LABELLED = (
     (0, 0, 22, 0.2, 6, 0.0, 25, 0.0, 1), (0, 1, 7, 0.0, 2, 1.0, 60, 0.0, 1), (0, 1, 4, 0.0, 50, 0.0, 45, 0.0, 1),
     (0, 0, 4, 0.0, 60, 0.0, 55, 0.0, 1), (0, 0, 2, 0.0, 35, 0.0, 40, 0.0, 1), (0, 0, 2, 1.0, 1, 1.0, 3, 1.0, 0),
     (0, 0, 5, 1.0, 0, 0.0, 4, 1.0, 0), (0, 0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 0, 6, 0.0, 3, 1.0, 0, 0.0, 0),
+    (0, 0, 900, 0.0, 2, 0.0, 3, 0.0, 1), (0, 0, 250, 0.1, 1, 1.0, 2, 1.0, 1), (0, 0, 45, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 0, 16, 0.0, 30, 0.0, 2, 0.0, 1), (0, 0, 17, 0.0, 2, 1.0, 1, 1.0, 1), (0, 0, 60, 0.3, 3, 0.0, 4, 0.0, 1),
+    (0, 0, 40, 1.0, 50, 0.0, 60, 0.0, 0), (0, 0, 25, 0.9, 3, 1.0, 2, 1.0, 0), (0, 1, 3, 0.0, 1, 1.0, 20, 0.0, 1),
+    (0, 0, 2, 0.0, 17, 0.0, 0, 0.0, 0), (0, 0, 3, 0.0, 70, 0.0, 0, 0.0, 0), (0, 0, 2, 1.0, 80, 0.0, 0, 0.0, 0),
     (0, 1, 2, 0.0, 30, 0.0, 3, 1.0, 0), (0, 0, 20, 0.9, 5, 0.0, 12, 0.8, 0), (0, 0, 7, 0.0, 2, 0.0, 4, 0.0, 0),
 )
 

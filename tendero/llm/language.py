@@ -23,7 +23,10 @@ from tendero.session import ship_package
 # Longest n-gram, and places that n-grams are hashed to.
 SPECTRUM = 4
 PLACES = 1 << 14
-# Texts scored by one matrix product.
+# Characters scored together. The places would fill up with the n-grams of a much
+# longer text, and all texts of that length look alike.
+STRETCH = 20_000
+# Stretches of text scored by one matrix product.
 TEXTS_AT_ONCE = 128
 UNDETERMINED = "und"
 
@@ -46,6 +49,12 @@ def grams(text: str | None) -> np.ndarray:
     return np.flatnonzero(present)
 
 
+def stretches(text: str) -> Iterator[str]:
+    """Even parts of a text of at most ``STRETCH`` characters."""
+    n = max(1, -(-len(text) // STRETCH))
+    return (text[k * len(text) // n:(k + 1) * len(text) // n] for k in range(n))
+
+
 def presence(texts: list[str | None]) -> np.ndarray:
     """Rows of n-gram presence, scaled so that a row's product with itself is one."""
     rows = np.zeros((len(texts), PLACES), np.float32)
@@ -83,9 +92,17 @@ class LanguageModel:
         self.matrix = (chosen.T @ (project @ weights)).astype(np.float32)
 
     def identify(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
-        """Language and score of each text; texts without a letter are undetermined."""
-        scores = presence(texts) @ self.matrix
-        for text, row in zip(texts, scores, strict=True):
+        """Language and score of each text; texts without a letter are undetermined.
+        A long text is scored in even stretches, and gets the mean of those with
+        letters."""
+        parts = [(n, part) for n, text in enumerate(texts) for part in stretches(text or "")]
+        scores, counted = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts))
+        for at in range(0, len(parts), TEXTS_AT_ONCE):
+            owners = [n for n, _ in parts[at:at + TEXTS_AT_ONCE]]
+            rows = presence([part for _, part in parts[at:at + TEXTS_AT_ONCE]])
+            np.add.at(scores, owners, rows @ self.matrix)
+            np.add.at(counted, owners, rows.any(axis=1))
+        for text, row in zip(texts, scores / np.maximum(counted, 1)[:, None], strict=True):
             if not self.langs or not any(map(str.isalpha, text or "")):
                 yield UNDETERMINED, 0.0
             else:

@@ -10,7 +10,7 @@ left in the emptiest sequence of every group is packed again with the others'.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,14 +32,16 @@ def cut_pieces(text: Column, rules: Broadcast, capacity: int, separator: int = 0
     and gives the separator alone."""
 
     @F.pandas_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        out = []
-        for ids in encoded(worker_codec(rules), texts):
-            ids = np.append(ids, separator).astype("<u4")
-            out.append([{"piece": n, "start": at, "length": min(capacity, len(ids) - at),
-                         "ids_crc32": zlib.crc32(ids[at:at + capacity].tobytes())}
-                        for n, at in enumerate(range(0, len(ids), capacity))])
-        return pd.Series(out, dtype=object)
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with worker_codec(rules) as codec:
+            for texts in batches:
+                out = []
+                for ids in encoded(codec, texts):
+                    ids = np.append(ids, separator).astype("<u4")
+                    out.append([{"piece": n, "start": at, "length": min(capacity, len(ids) - at),
+                                 "ids_crc32": zlib.crc32(ids[at:at + capacity].tobytes())}
+                                for n, at in enumerate(range(0, len(ids), capacity))])
+                yield pd.Series(out, dtype=object)
 
     return cut(text)
 
@@ -161,7 +163,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     while True:
         rows = left.count()
         groups = max(1, -(-rows // PIECES_PER_GROUP))
-        packed = (left.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(passed)), F.lit(groups)))
+        packed = (left.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(passed)), F.lit(groups)))
                   .groupBy("part").applyInPandas(_packer(capacity, passed << 32), PACKED + ", emptiest boolean"))
         if groups == 1:
             parts.append(packed.drop("emptiest"))

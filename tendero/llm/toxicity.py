@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.common import LETTERS, bounded_sample
+from tendero.llm.common import LETTERS, UNSPACED, bounded_sample
 from tendero.session import ship_package
 
 # Letters that signs and digits are written for.
@@ -46,8 +46,9 @@ STEMS = range(4, 9)
 # Lengths of features from anywhere in a word, and in runs of scripts that put no
 # spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
 INNER, INNER_UNSPACED = (4,), (1, 2, 3, 4)
-UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 WORDS_REMEMBERED = 200_000
+# Distinct word parts that a task counts before it passes them on.
+PARTS_COUNTED = 100_000
 LONGEST_REMEMBERED = 200
 # Texts whose characters are counted together.
 TEXTS_AT_ONCE = 128
@@ -255,13 +256,20 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 8000, n_
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restored, counts = Restored(characters), (Counter(), Counter())
+
+        def portion() -> pd.DataFrame:
+            rows = [(s, (1 - toxic) * n, toxic * n) for toxic in (0, 1) for s, n in counts[toxic].items()]
+            for c in counts:
+                c.clear()
+            return pd.DataFrame(rows, columns=["stem", "clean", "toxic"])
+
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 counts[toxic].update({s for w in words_of(text) for r in restored[w] for s in stems(r)})
                 counts[toxic][""] += 1
-        frame = pd.DataFrame([(s, counts[0][s], n) for s, n in counts[1].items()] +
-                             [(s, n, 0) for s, n in counts[0].items() if s not in counts[1]], columns=["stem", "clean", "toxic"])
-        yield frame
+                if len(counts[0]) + len(counts[1]) > PARTS_COUNTED:
+                    yield portion()
+        yield portion()
 
     parts = (sample.mapInPandas(counted, "stem string, clean long, toxic long")
              .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("stem = '' or toxic > 2").persist())

@@ -149,6 +149,34 @@ def test_main_text_inside_forms_and_wrappers():
         assert main_text(page) == want, page
 
 
+def test_main_text_without_article_elements():
+    """The length of a block counts there, not only that of its neighbours."""
+    line, end = SENTENCES[0], '<div><a href="/x">About us</a></div>'
+    menu = '<ul><li><a href="/">Home</a><li><a href="/b">News</a></ul>'
+    report = "今天北京下了大雨，许多道路被淹，人们只好待在家里。"
+    sources = "".join(f'<li><a href="{n}">Source {n}</a>' for n in range(3))
+    for page, want in {
+        f"<body>{menu}<div><h1>A day</h1><div>{f'{line} ' * 50}</div></div>{end}</body>": ["A day", " ".join([line] * 50)],
+        f"<body>{menu}<h1>A day</h1><p>{line}</p>{end}</body>": ["A day", line],
+        f"<body>{menu}<h1>天气新闻</h1><p>{report * 3}</p>{end}</body>": ["天气新闻", report * 3],
+        f"<article><p>{line}</p><ul>{sources}</ul></article>": [line, "Source 0", "Source 1", "Source 2"],
+        f'<article><p class="ad-hoc">{line}</p><p class="share-price">{line}</p><p class="ad">Buy</p></article>': [line, line],
+    }.items():
+        assert main_text(page).split("\n\n") == want
+
+
+def test_long_texts_keep_their_language(spark):
+    words = [s.split() for s in SENTENCES]
+    rng = np.random.default_rng(9)
+    rows = [(n, " ".join(rng.choice(words[n % 3], 30)), ("en", "de", "es")[n % 3]) for n in range(150)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), landmarks=40)
+    # Random syllables, made up for the test, bring ever new n-grams.
+    syllables = ["".join(rng.choice(list("aeioubcdfghklmnprst"), 3)) for _ in range(3000)]
+    short = " ".join(rng.choice([*words[1] * 300, *syllables], 3000))
+    (lang, score), (long_lang, long_score) = model.identify([short, " ".join([short[:19_000]] * 100)])
+    assert lang == long_lang == "de" and abs(score - long_score) < 0.1 * score
+
+
 def test_cascade_is_exact(spark):
     keys = spark.range(6000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     levels = build_cascade(keys)
