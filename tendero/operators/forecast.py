@@ -196,12 +196,12 @@ def _backtest_function(by: list[str], window: int, min_points: int):
         train, test = ds < start, ds >= start
         if train.sum() < min_points:
             return pd.DataFrame(columns=[*by, "held_out", "covered", "mae"])
-        model = model_for("daily").fit(day_numbers(ds[train]), y[train])
-        yhat, lo, hi = model.predict(day_numbers(ds[test]))
-        yt = y[test]
-        row = dict(keys)
-        row.update(held_out=int(test.sum()), covered=int(np.sum((yt >= lo) & (yt <= hi))),
-                   mae=float(np.mean(np.abs(yt - yhat))))
+        yt, row = y[test], keys | {"held_out": int(test.sum()), "covered": None, "mae": None}
+        try:
+            yhat, lo, hi = model_for("daily").fit(day_numbers(ds[train]), y[train]).predict(day_numbers(ds[test]))
+            row |= {"covered": int(np.sum((yt >= lo) & (yt <= hi))), "mae": float(np.mean(np.abs(yt - yhat)))}
+        except np.linalg.LinAlgError:
+            pass  # one failed fit must not stop the other series; its row says nothing of the fit
         return pd.DataFrame([row])[[*by, "held_out", "covered", "mae"]]
 
     return run

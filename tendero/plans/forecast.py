@@ -82,7 +82,9 @@ def forecast_selection(spark: SparkSession, folder: str, product: str | None = N
         raise ValueError(f"horizon must be between {HORIZON_RANGE[0]} and {HORIZON_RANGE[1]} days")
     series = fo.demand_series(star_sales(spark, folder), grain, [], product)
     found = fo.forecast_demand(series, [], horizon, grain)
-    write_table(found.status, f"{out or scratch_dir(spark, 'forecast')}/status")
+    # A product without any sale has a status too.
+    status = found.status.agg(F.coalesce(F.max("points"), F.lit(0)).alias("points"), F.coalesce(F.max("status"), F.lit(fo.SHORT_REASON)).alias("status"))
+    write_table(status, f"{out or scratch_dir(spark, 'forecast')}/status")
     return found.forecast.join(series, "ds", "left").select("ds", "y", "yhat", "yhat_lower", "yhat_upper")
 
 

@@ -37,7 +37,11 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that show dates or times.
 _DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
-_EPOCH = datetime(1899, 12, 30)
+# Day 0 of the two date systems a workbook can have.
+_EPOCH, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+# Parts of a number format that stand for themselves: quoted text, colours and
+# conditions, and signs after an escape, a gap or a fill.
+_LITERAL = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].', re.I)
 _CELL_OF_HEADER = {v: k for k, v in HEADER_OF.items()}
 
 # What decoding a damaged workbook raises.
@@ -63,7 +67,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """Text of a string, whole or in formatted runs, without phonetic hints."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in el.iterfind(path, _NS))
 
 
 def _number_text(v: str) -> str:
@@ -81,8 +86,8 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     out = set()
     for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
         fid = int(xf.get("numFmtId", "0"))
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", custom.get(fid, ""))
-        if fid in _DATE_FORMATS or re.search(r"[dy]", code, re.I):
+        code = _LITERAL.sub("", custom.get(fid, "")).lower().replace("general", "")
+        if fid in _DATE_FORMATS or re.search(r"[dmyhs]", code):
             out.add(i)
     return out
 
@@ -101,7 +106,8 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
         shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
     except KeyError:
         shared = []
-    dates = _date_styles(z)
+    dates, settings = _date_styles(z), wb.find("m:workbookPr", _NS)
+    epoch = _EPOCH_1904 if settings is not None and settings.get("date1904") in ("1", "true") else _EPOCH
     rows: list[list[str | None]] = []
     for row in ET.fromstring(z.read(path)).iterfind("m:sheetData/m:row", _NS):
         r = int(row.get("r", len(rows) + 1))
@@ -116,7 +122,7 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
             if t == "s":
                 val = shared[int(v.text)] if v is not None else None
             elif t == "inlineStr":
-                val = _text(c)
+                val = _text(c.find("m:is", _NS))
             elif t == "e":
                 val = None
             elif t == "str":
@@ -127,7 +133,7 @@ def decode_workbook(content: bytes) -> tuple[str, list[list[str | None]]]:
                 val = None
             elif int(c.get("s", "0")) in dates:
                 # A day's fraction is rarely exact: take the nearest second.
-                val = (_EPOCH + timedelta(seconds=round(float(v.text) * 86400))).strftime("%Y-%m-%d %H:%M:%S")
+                val = (epoch + timedelta(seconds=round(float(v.text) * 86400))).strftime("%Y-%m-%d %H:%M:%S")
             else:
                 val = _number_text(v.text)
             cells.append(val)

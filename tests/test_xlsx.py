@@ -137,3 +137,19 @@ def test_uploads_are_cleaned_alone_and_bad_ones_set_aside(spark, tmp_path):
     rejects = {r.file_id: r for r in spark.read.parquet(f"{out}/rejects").collect()}
     assert (rejects[3].reason, rejects[3].missing) == ("damaged", None)
     assert rejects[4].reason == "missing columns" and "METODO_PAGO" in rejects[4].missing and len(rejects) == 2
+
+
+def test_date_systems_formats_and_phonetic_hints(tmp_path):
+    old, new = tmp_path / "a.xlsx", tmp_path / "b.xlsx"
+    make_xlsx(old, ["FECHA"], [[(45678, "date")], ["Tokio"]])
+    changes = {
+        "xl/workbook.xml": ("<sheets>", '<workbookPr date1904="1"/><sheets>'),
+        "xl/styles.xml": ("<cellXfs", '<numFmts><numFmt numFmtId="170" formatCode="mmm"/></numFmts><cellXfs'),
+        "xl/sharedStrings.xml": ("<t>Tokio</t>", "<r><t>To</t></r><r><t>kio</t></r><rPh sb=\"0\" eb=\"1\"><t>hint</t></rPh>"),
+    }
+    with zipfile.ZipFile(old) as source, zipfile.ZipFile(new, "w") as target:
+        for name in source.namelist():
+            text = source.read(name).decode().replace(*changes.get(name, ("", "")))
+            target.writestr(name, text.replace('numFmtId="14"', 'numFmtId="170"'))
+    assert decode_workbook(old.read_bytes())[1][1:] == [["2025-01-21 00:00:00"], ["Tokio"]]
+    assert decode_workbook(new.read_bytes())[1][1:] == [["2029-01-22 00:00:00"], ["Tokio"]]
