@@ -16,7 +16,9 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +26,19 @@ from pyspark.sql import functions as F
 
 from tendero.session import materialize, ship_package
 
+# The words of a phrase are joined by tabs while it is counted. The few signs that
+# sort before a tab are put as bytes that no text has, so that phrases with the same
+# first words stand together when sorted.
+JOINT = b"\x09"
+LOW, UNUSED = bytes(range(9)), bytes([0xC0, *range(0xF8, 0x100)])
 # Lower-cases A-Z, and leaves two kinds of gaps: a space between words, a line
 # break between pieces.
-GAPS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x09\x0b\x0c\x0d", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n \n\n\n")
+GAPS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x09\x0b\x0c\x0d" + LOW, b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n \n\n\n" + UNUSED)
+AS_WRITTEN = bytes.maketrans(UNUSED, LOW)
 # Bytes of text that are counted at once.
 BYTES_AT_ONCE = 1 << 22
 # Distinct words, and distinct phrases, that a task holds before it spills.
-WORDS_HELD, PHRASES_HELD = 400_000, 500_000
+WORDS_HELD, PHRASES_HELD = 400_000, 800_000
 # Distinct phrases in a container before it bursts.
 BURST = 8192
 # Bits of the map that marks frequent words or pairs (8 MB). Others may share a
@@ -55,7 +63,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word of each language occurs: lang, word, n."""
+    """How often each word of each language occurs: lang, word (bytes), n."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter[bytes]] = {}
@@ -63,7 +71,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         def run() -> Iterator[pa.RecordBatch]:
             for lang, found in counts.items():
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(found), pa.string()),
-                                                  "word": pa.array(found.keys(), pa.binary()).cast(pa.string()),
+                                                  "word": pa.array(found.keys(), pa.binary()),
                                                   "n": pa.array(found.values(), pa.int64())})
             counts.clear()
 
@@ -73,7 +81,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 yield from run()
         yield from run()
 
-    return docs.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(counted, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
 def _marks(frequent: DataFrame, hashed: Column) -> Broadcast:
@@ -180,9 +188,9 @@ def _run(entries: Iterator[tuple[bytes, int]], names: list[tuple[str, bytes]], l
         rows = rank[rows]
         order = np.lexsort(rows.T[::-1])
         rows = rows[order]
-        text = pa.array([names[n][1] for n in ordered], pa.binary()).cast(pa.string())
+        text = pa.array([names[n][1] for n in ordered], pa.binary())
         lang = pa.array([names[n][0] for n in ordered], pa.string())
-        yield pa.RecordBatch.from_pydict({"lang": lang.take(pa.array(rows[:, 0] - 1)), "words": _lists(rows - 1, text),
+        yield pa.RecordBatch.from_pydict({"lang": lang.take(pa.array(rows[:, 0] - 1)), "phrase": pc.binary_join(_lists(rows - 1, text), JOINT),
                                           "n": pa.array(np.array(counts, np.int64)[order])})
 
 
@@ -194,8 +202,8 @@ def _lists(rows: np.ndarray, text: pa.Array) -> pa.Array:
 
 def count_phrases(docs: DataFrame, words: Broadcast, pairs: Broadcast | None, shortest: int, longest: int, at_least: int) -> DataFrame:
     """Phrases of ``shortest`` to ``longest`` words that occur at least so often:
-    lang, words, n. Only those are counted whose words are marked in ``words``,
-    and whose pairs of neighbours are in ``pairs``."""
+    lang, words (bytes), n. Only those are counted whose words are marked in
+    ``words``, and whose pairs of neighbours are in ``pairs``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Number 0 is for words that are not frequent.
@@ -235,7 +243,7 @@ def count_phrases(docs: DataFrame, words: Broadcast, pairs: Broadcast | None, sh
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lang, lists, n = batch["lang"].dictionary_encode(), batch["words"], batch["n"].to_numpy()
+            lang, lists, n = batch["lang"].dictionary_encode(), pc.split_pattern(batch["phrase"], JOINT), batch["n"].to_numpy()
             text = lists.flatten().dictionary_encode()
             given = np.arange(longest) < np.diff(lists.offsets.to_numpy())[:, None]
             rows = np.full(given.shape, -1, np.int64)
@@ -254,9 +262,9 @@ def count_phrases(docs: DataFrame, words: Broadcast, pairs: Broadcast | None, sh
                     "lang": lang.dictionary.take(pa.array(speech[starts[kept]])),
                     "words": _lists(rows[starts[kept], :k], text.dictionary), "n": pa.array(total[kept])})
 
-    schema = "lang string, words array<string>, n long"
-    runs = materialize(docs.mapInArrow(counted, schema), "runs")
-    return (runs.repartitionByRange("lang", "words").sortWithinPartitions("lang", "words").mapInArrow(merged, schema)
+    runs = materialize(docs.mapInArrow(counted, "lang string, phrase binary, n long"), "runs")
+    return (runs.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+            .mapInArrow(merged, "lang string, words array<binary>, n long")
             .groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least))
 
 
@@ -298,6 +306,11 @@ def collocations(docs: DataFrame, longest: int = 5, at_least: int = 100, best: i
     scored = (cuts.join(totals, "lang").groupBy("lang", "words", "a", "n")
               .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
+
+    @F.pandas_udf("string")
+    def written(words: pd.Series) -> pd.Series:
+        return words.map(lambda ws: b" ".join(ws).translate(AS_WRITTEN).decode())
+
+    return (scored.select("lang", written("words").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
             .withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
