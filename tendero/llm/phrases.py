@@ -38,7 +38,7 @@ AS_WRITTEN = bytes.maketrans(UNUSED, LOW)
 # Bytes of text that are counted at once.
 BYTES_AT_ONCE = 1 << 22
 # Distinct words, and distinct phrases, that a task holds before it spills.
-WORDS_HELD, PHRASES_HELD = 400_000, 800_000
+WORDS_HELD, PHRASES_HELD = 300_000, 400_000
 # Distinct phrases in a container before it bursts.
 BURST = 8192
 # Bits of the map that marks frequent words or pairs (8 MB). Others may share a
