@@ -52,7 +52,7 @@ MARKS = 32
 
 def n_words(text: str) -> int:
     """Number of words; two letters count as one where no spaces part them."""
-    return len(text.split()) + len(UNSPACED.findall(text)) // 2
+    return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
 
 
 @dataclass
