@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import demand as de
 from ..operators import forecast as fo
+from ..operators import inventory as inv
+from ..operators import reconcile as rc
 from ..session import scratch_dir
 from ..sinks import write_table
 from .analytics import STAR_SALES_SQL, star_sales
@@ -24,13 +26,17 @@ def forecast_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 HORIZON_RANGE = (7, 90)
 
 
+def _check_horizon(horizon: int) -> None:
+    if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
+        raise ValueError(f"horizon must be between {HORIZON_RANGE[0]} and {HORIZON_RANGE[1]} days")
+
+
 def forecast_demand(spark: SparkSession, folder: str, horizon: int = 30,
                     product: str | None = None, out: str | None = None) -> DataFrame:
     """Daily forecast of every eligible product (or of one), ``horizon`` days
     ahead (7 to 90). The forecast and a status for every product (ok, or why it
     has none) are written to ``<out>/forecast`` and ``<out>/status``."""
-    if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
-        raise ValueError(f"horizon must be between {HORIZON_RANGE[0]} and {HORIZON_RANGE[1]} days")
+    _check_horizon(horizon)
     out = out or scratch_dir(spark, "forecast")
     series = fo.demand_series(star_sales(spark, folder), product=product)
     found = fo.forecast_demand(series, ["product"], horizon)
@@ -78,8 +84,7 @@ def forecast_selection(spark: SparkSession, folder: str, product: str | None = N
     observed periods with their demand ``y``, then those of the next
     ``horizon`` days (7 to 90). The status is written to ``<out>/status``; it
     says why a short series has no rows."""
-    if not HORIZON_RANGE[0] <= horizon <= HORIZON_RANGE[1]:
-        raise ValueError(f"horizon must be between {HORIZON_RANGE[0]} and {HORIZON_RANGE[1]} days")
+    _check_horizon(horizon)
     series = fo.demand_series(star_sales(spark, folder), grain, [], product)
     found = fo.forecast_demand(series, [], horizon, grain)
     # A product without any sale has a status too.
@@ -103,6 +108,22 @@ def demand_shifts(spark: SparkSession, folder: str, strictness: float = 3.0) ->
     return de.demand_shifts(star_sales(spark, folder), strictness)
 
 
+def reconciled_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
+    """Daily forecasts per branch and product, per branch, per product and in
+    total that add up, ``horizon`` days ahead (7 to 90)."""
+    _check_horizon(horizon)
+    return rc.reconciled_forecast(star_sales(spark, folder), horizon)
+
+
+def restock_plan(spark: SparkSession, folder: str, horizon: int = 30, out: str | None = None) -> DataFrame:
+    """What each branch must reorder for the next ``horizon`` days (7 to 90).
+    The plan, with a status for every branch and product, is written to ``out``."""
+    _check_horizon(horizon)
+    out = out or scratch_dir(spark, "restock")
+    write_table(inv.restock_plan(star_sales(spark, folder), horizon), out)
+    return spark.read.parquet(out).drop("status")
+
+
 # -- SQL stating the same results, for DuckDB over the stored tables ----------
 
 DEMAND_SERIES_SQL = f"""WITH {STAR_SALES_SQL}
