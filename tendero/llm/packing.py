@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -69,36 +70,92 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: list[int], target: list[int], room: int, lengths: list[int]) -> bool:
-    """Make ``target`` fuller at the cost of the emptier ``source``: move one
-    piece, or exchange one for one smaller, or one for two smaller together.
-    Takes the exchange that fills the target best; false if none exists."""
-    best = (0, -1, [])
-    sized = sorted(target, key=lambda k: lengths[k])
-    for k in source:
-        if best[0] < lengths[k] <= room:
-            best = (lengths[k], k, [])
-        for i, a in enumerate(sized):
-            gain = lengths[k] - lengths[a]
-            if gain <= best[0]:
+class Exchanges:
+    """What underfull sequences would give back for a longer piece, found by the
+    length of that piece: nothing, one piece or two.
+
+    An offer stands under its reach, the longest piece that then fits, and under
+    the sequence's room. Offers of a sequence that has changed since are dropped
+    when they are met."""
+
+    def __init__(self, lengths: list[int], capacity: int) -> None:
+        self.lengths = lengths
+        self.by_reach: list[dict[int, list[tuple[int, int, tuple[int, ...]]]]] = [{} for _ in range(capacity + 1)]
+        self.reaches = 0  # bit r is set if an offer may stand under reach r
+        self.version: dict[int, int] = {}
+
+    def withdraw(self, sequence: int) -> None:
+        self.version[sequence] = self.version.get(sequence, 0) + 1
+
+    def offer(self, sequence: int, pieces: list[int], room: int) -> None:
+        self.withdraw(sequence)
+        if not room:
+            return
+        alike: dict[int, list[int]] = {}
+        for k in pieces:
+            alike.setdefault(self.lengths[k], []).append(k)
+        # Of pieces with equal lengths, any will do.
+        some = [k for same in alike.values() for k in same[:2]]
+        returns = {0: ()} | {self.lengths[a] + self.lengths[b]: (a, b) for n, a in enumerate(some) for b in some[n + 1:]}
+        returns |= {self.lengths[a]: (a,) for a in some}
+        for back, members in returns.items():
+            self.by_reach[room + back].setdefault(room, []).append((self.version[sequence], sequence, members))
+            self.reaches |= 1 << (room + back)
+
+    def find(self, length: int, widest: int) -> tuple[int, int, int, tuple[int, ...]] | None:
+        """The offer that leaves a sequence fullest in exchange for a piece, and of
+        equals the one that gains most: minus the room left, the gain, the sequence
+        and what it gives back. No sequence has more room than ``widest``."""
+        reach, later = length, self.reaches >> length
+        while later:
+            ahead = (later & -later).bit_length() - 1
+            reach, later = reach + ahead, (later >> ahead) - 1
+            left = reach - length
+            if left >= widest:
+                return None
+            rooms = self.by_reach[reach]
+            while rooms and (room := max(rooms)) > left:
+                offers = rooms[room]
+                while offers and self.version[offers[-1][1]] != offers[-1][0]:
+                    offers.pop()
+                if offers:
+                    return -left, room - left, offers[-1][1], offers[-1][2]
+                del rooms[room]
+            if not rooms:
+                self.reaches &= ~(1 << reach)
+        return None
+
+
+def _search(bins: list[list[int]], lengths: list[int], capacity: int, fewest: int) -> tuple[list[list[int]], bool]:
+    """Take every sequence once, the emptiest first, and exchange its pieces until
+    it is empty or no exchange is left. Also says whether any was made."""
+    fill = [sum(lengths[k] for k in b) for b in bins]
+    exchanges = Exchanges(lengths, capacity)
+    for b, pieces in enumerate(bins):
+        exchanges.offer(b, pieces, capacity - fill[b])
+    emptiest = [(f, b) for b, f in enumerate(fill) if f < capacity]
+    heapify(emptiest)
+    used, raised = len(bins), False
+    while emptiest and used > fewest:
+        was, source = heappop(emptiest)
+        if was != fill[source] or was == capacity:
+            continue  # filled further since
+        exchanges.withdraw(source)
+        while bins[source]:
+            pieces = {lengths[k]: k for k in bins[source]}.values()
+            found = [(*offer, k) for k in pieces if (offer := exchanges.find(lengths[k], capacity - fill[source]))]
+            if not found:
                 break
-            if gain <= room:
-                best = (gain, k, [a])
-            for b in sized[i + 1:]:
-                both = gain - lengths[b]
-                if both <= best[0]:
-                    break
-                if both <= room:
-                    best = (both, k, [a, b])
-    gain, k, back = best
-    if not gain:
-        return False
-    source.remove(k)
-    target.append(k)
-    for x in back:
-        target.remove(x)
-        source.append(x)
-    return True
+            _, gain, target, back, k = max(found)
+            bins[source] = [x for x in bins[source] if x != k] + list(back)
+            bins[target] = [x for x in bins[target] if x not in back] + [k]
+            fill[source] -= gain
+            fill[target] += gain
+            exchanges.offer(target, bins[target], capacity - fill[target])
+            heappush(emptiest, (fill[target], target))
+            raised = True
+        used -= not bins[source]
+    return [b for b in bins if b], raised
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
@@ -106,27 +163,13 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
 
     Every exchange makes a fuller sequence fuller and an emptier one emptier,
     so the sum of squared fills rises and the search ends: when no exchange
-    raises it any more, or when no packing could have fewer sequences."""
-    fewest = -(-sum(lengths) // capacity)
-    fill = [sum(lengths[k] for k in b) for b in bins]
-    used, raised = len(bins), True
-    while raised and used > fewest:
-        raised = False
-        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: fill[b])
-        for n, source in enumerate(order):
-            if used <= fewest:
-                break
-            moved = True
-            while moved and bins[source]:
-                moved = False
-                for target in reversed(order[n + 1:]):
-                    while fill[target] < capacity and fill[target] >= fill[source] and bins[source] and _exchange(
-                            bins[source], bins[target], capacity - fill[target], lengths):
-                        fill[target] = sum(lengths[k] for k in bins[target])
-                        fill[source] = sum(lengths[k] for k in bins[source])
-                        moved = raised = True
-            used -= not bins[source]
-    return [b for b in bins if b]
+    raises it any more, or when no packing could have fewer sequences, as their
+    tokens or the pieces longer than half a sequence show."""
+    fewest = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+    raised = True
+    while raised and len(bins) > fewest:
+        bins, raised = _search(bins, lengths, capacity, fewest)
+    return bins
 
 
 def pack_group(pieces: pd.DataFrame, capacity: int, number: int) -> pd.DataFrame:
@@ -163,7 +206,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     while True:
         rows = left.count()
         groups = max(1, -(-rows // PIECES_PER_GROUP))
-        packed = (left.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(passed)), F.lit(groups)))
+        # Rows are dealt by their place in the stored table, so repeated rows and missing ids make no group larger.
+        packed = (left.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(passed)), F.lit(groups)))
                   .groupBy("part").applyInPandas(_packer(capacity, passed << 32), PACKED + ", emptiest boolean"))
         if groups == 1:
             parts.append(packed.drop("emptiest"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tendero.llm import packing
 from tendero.llm.bpe import Codec, decode_ids, encode_texts, tokenizer_rules
 from tendero.llm.common import document_texts
 from tendero.llm.packing import best_fit, improve, pack_documents
@@ -87,3 +89,42 @@ def test_local_search_keeps_every_piece():
         assert len(packed) <= len(first)
         assert sorted(k for b in packed for k in b) == list(range(70))
         assert all(sum(lengths[k] for k in b) <= 100 for b in packed)
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The fewest sequences that hold all pieces, by trying every way."""
+    states = {(0,)}
+    for length in sorted(lengths, reverse=True):
+        grown = set()
+        for fills in states:
+            for n, fill in enumerate(fills):
+                if fill + length <= capacity:
+                    grown.add(tuple(sorted((*fills[:n], fill + length, *fills[n + 1:]))))
+            grown.add(tuple(sorted((*fills, length))))
+        states = grown
+    return min(sum(f > 0 for f in fills) for fills in states)
+
+
+def test_local_search_is_near_the_fewest_sequences():
+    rng = np.random.default_rng(8)
+    more = []
+    for _ in range(40):
+        lengths = rng.integers(10, 60, 9).tolist()
+        more.append(len(improve(best_fit(lengths, 100), lengths, 100)) - fewest_sequences(lengths, 100))
+    assert min(more) == 0 and max(more) <= 1 and sum(more) <= 2
+
+
+def test_local_search_over_many_middle_sized_pieces():
+    """Best fit leaves about a tenth of each sequence empty here."""
+    lengths = np.random.default_rng(5).integers(640, 720, 6000).tolist()
+    first = best_fit(lengths, 2048)
+    packed = improve([list(b) for b in first], lengths, 2048)
+    assert len(first) > 1.08 * len(packed) and len(packed) < 1.02 * sum(lengths) / 2048
+
+
+def test_repeated_rows_without_an_id_share_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 50)
+    pieces = spark.range(600).selectExpr("CAST(NULL AS bigint) AS doc_id", "0 AS piece", "0L AS start", "60L AS length", "7L AS ids_crc32")
+    rows = packing.pack_pieces(pieces, 128).collect()
+    assert len(rows) == 600
+    assert sorted(Counter(r["sequence_id"] for r in rows).values()) == [2] * 300
