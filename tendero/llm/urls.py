@@ -5,7 +5,8 @@ The cascade answers whether a host is listed without a join and without error.
 Its first level is a Bloom filter of the listed hosts. The next holds the other
 hosts of the corpus that the first lets through, the one after that the listed
 hosts that the second lets through, and so on, until a level lets no more hosts
-through by mistake. Every level is a short constant array inside the plan.
+through by mistake. Every level is a constant inside the plan, in arrays of
+bounded size.
 """
 
 from __future__ import annotations
@@ -29,15 +30,21 @@ RULES = (
 )
 BITS_PER_KEY = 12
 HASHES = 4
+# 64-bit words of a filter that one array holds: 8 MB.
+WORDS_PER_ARRAY = 1 << 20
 # Most levels of a cascade; each is about a hundred times smaller than the last
 # but one, so a filter that needs more has unequal spellings of a key.
 MAX_LEVELS = 40
 
 
+def _lowered(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def url_host(url: Column) -> Column:
     """Host of a URL, A-Z lowered; empty without ``://``."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(_lowered(host), F.lit(""))
 
 
 def url_path(url: Column) -> Column:
@@ -52,11 +59,20 @@ def spam_named(host: Column, words: tuple[str, ...] = SPAM_WORDS) -> Column:
 
 @dataclass
 class Level:
-    """One Bloom filter: its 64-bit words as a constant, and its size in bits."""
+    """One Bloom filter: its 64-bit words as constant arrays, the words in each
+    (the last may hold fewer), and the filter's size in bits."""
 
-    words: Column
+    arrays: list[Column]
+    array_words: int
     bits: int
 
+    def word(self, place: Column) -> Column:
+        """The word at a place; only the array that holds it is read."""
+        found = F.get(self.arrays[-1], (place % self.array_words).cast("int"))
+        for n in reversed(range(len(self.arrays) - 1)):
+            found = F.when(place < (n + 1) * self.array_words, F.get(self.arrays[n], (place % self.array_words).cast("int"))).otherwise(found)
+        return found
+
 
 def _places(key: Column, level: int, bits: int) -> list[Column]:
     """Bits of a key: two hashes, salted by the level, combined."""
@@ -72,13 +88,16 @@ def _build(keys: DataFrame, level: int, bits: int) -> Level:
              .unionByName(keys.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bit")))
              .groupBy("word").agg(F.bit_or("bit").alias("bit")))
     words = materialize(words, "level")
-    return Level(words.agg(F.sort_array(F.collect_list(F.struct("word", "bit"))).getField("bit")).scalar(), bits)
+    arrays = [words.where(F.col("word").between(at, at + WORDS_PER_ARRAY - 1))
+              .agg(F.sort_array(F.collect_list(F.struct("word", "bit"))).getField("bit")).scalar()
+              for at in range(0, bits // 64, WORDS_PER_ARRAY)]
+    return Level(arrays, WORDS_PER_ARRAY, bits)
 
 
 def _holds(level: Level, n: int, key: Column) -> Column:
     found = F.lit(True)
     for place in _places(key, n, level.bits):
-        word = F.get(level.words, F.shiftright(place, 6).cast("int"))
+        word = level.word(F.shiftright(place, 6))
         found = found & (F.getbit(word, (place % 64).cast("int")) == 1)
     return found
 
@@ -122,15 +141,22 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...]
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES,
-               spam_words: tuple[str, ...] = SPAM_WORDS) -> DataFrame:
+               spam_words: tuple[str, ...] = SPAM_WORDS, blocklist: DataFrame | None = None) -> DataFrame:
     """Allow or block every page (page_id, url).
 
     A fitting rule decides; else listed hosts are blocked and all others
-    allowed. A URL that is null or has no ``://`` has an empty host and path and
+    allowed. ``blocklist`` is a table of hosts (host) of any size; without one,
+    hosts named with a spam word are listed. Hosts that no page has take no room
+    in the cascade. Case, repeated rows and nulls in the list don't matter. A URL that is null or has no ``://`` has an empty host and path and
     is allowed. Repeated rows get the same answer."""
     pages = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     hosts = pages.select(F.col("host").alias("key")).distinct()
-    hosts = materialize(hosts.withColumn("listed", spam_named(F.col("key"), spam_words)), "hosts")
+    if blocklist is None:
+        hosts = hosts.withColumn("listed", spam_named(F.col("key"), spam_words))
+    else:
+        listed = blocklist.select(_lowered(F.col("host")).alias("key")).distinct().withColumn("listed", F.lit(True))
+        hosts = hosts.join(listed, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed"))
+    hosts = materialize(hosts, "hosts")
     levels = build_cascade(hosts)
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     listed = F.when(is_listed(F.col("host"), levels), "block").otherwise("allow")

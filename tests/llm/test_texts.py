@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from tendero.llm import urls
 from tendero.llm.common import bounded_sample, document_texts, fold
 from tendero.llm.html_text import extract_text, main_text
 from tendero.llm.language import fit_languages, identify_language
@@ -201,6 +202,18 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.where("false")).count() == 0
 
 
+def test_given_hosts_are_blocked(spark, monkeypatch):
+    # Small arrays, as if the list were very long.
+    monkeypatch.setattr(urls, "WORDS_PER_ARRAY", 100)
+    pages = spark.range(20_000).selectExpr("id AS page_id", "concat('http://H', id % 15000, '.net/a') AS url")
+    blocklist = spark.range(9_000).selectExpr("concat('h', id * 3, '.NET') AS host", "1 AS page_id")
+    blocklist = blocklist.unionByName(blocklist.limit(50)).unionByName(spark.createDataFrame([(None, 1), ("casino.net", 1)], "host string, page_id int"))
+    judged = judge_urls(pages, blocklist=blocklist)
+    assert judged.count() == 20_000
+    assert judged.where("(verdict = 'block') != (page_id % 15000 % 3 = 0)").count() == 0
+    assert judge_urls(pages, blocklist=blocklist.where("false")).where("verdict != 'allow'").count() == 0
+
+
 def test_sample_holds_the_smallest_hashes_of_each_label(spark):
     rows = spark.range(9000).selectExpr("id AS doc_id", "CASE WHEN id % 50 = 0 THEN 'rare' WHEN id % 7 > 0 THEN 'often' END AS lang")
     got = {tuple(r) for r in bounded_sample(rows, "doc_id", "lang", 300).collect()}
