@@ -32,6 +32,13 @@ def test_numbers(spark):
                    None, 4.5, None, 7.0]
 
 
+def test_a_cell_is_matched_once(spark):
+    df = spark.createDataFrame([("1",)], "v string")
+    for parse in (parse_number, parse_sale_ts):
+        plan = df.select(parse("v"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("(v#") == 1, plan
+
+
 def test_title_case(spark):
     vals = ["agua con-gas 1.5l", "arroz lumbre 5kg", "NOVA   PUERTO", " frutas ", "ÑANDÚ ÁGIL", None, ""]
     got = one_col(spark, vals, title_case)
