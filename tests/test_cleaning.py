@@ -117,3 +117,9 @@ def test_sorted_clean_rows(spark):
     rows = cl.clean_sales(fx.raw(spark), fx.aliases(spark), sort=True).rows.collect()
     keys = [(r["sale_ts"], r["file_id"], r["row_pos"]) for r in rows]
     assert keys == sorted(keys) and len(keys) == 8
+
+
+def test_rows_are_dealt_before_copies_are_grouped(spark):
+    plan = cl.drop_exact_duplicates(fx.raw(spark))._jdf.queryExecution().executedPlan().toString()
+    # Plans list the first step last.
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate"), plan
