@@ -28,3 +28,9 @@ def test_running_sums_over_ranges(spark, many_ranges):
     for r, n in zip(got, range(999, -1, -1), strict=True):
         total += n
         assert tuple(r[c] for c in ("n", "running", "whole")) == (n, total, whole)
+
+
+def test_medians_of_small_groups_equal_those_of_large_ones(spark, many_ranges):
+    rows = spark.createDataFrame([(g, float(v * v % 17)) for g in range(5) for v in range(g * 7)] + [(9, None)], "g int, v double")
+    small, large = (sorted(map(tuple, medians(rows, "v", "m", ["g"], small_groups=s).collect())) for s in (True, False))
+    assert small == large and len(small) == 4
