@@ -21,7 +21,8 @@ def sale_versions(clean: DataFrame, files: DataFrame, facts: DataFrame) -> DataF
     have no beginning. A statement opens a version if its quantity or date differs
     from the one before."""
     stated = (loadable(assign_sale_id(clean, by=["file_id"])).where("sale_id IS NOT NULL")
-              .groupBy("sale_id", "file_id")
+              # Dealt first: few sales have several rows to combine before the shuffle.
+              .repartition("sale_id").groupBy("sale_id", "file_id")
               .agg(F.max(F.struct("row_pos", day_of("sale_ts").alias("sale_date"), "quantity", "total")).alias("s"))
               .join(files.select("file_id", F.col("uploaded_at").alias("valid_from")), "file_id")
               .select("sale_id", "file_id", "s.*", "valid_from"))

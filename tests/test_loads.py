@@ -142,3 +142,13 @@ def test_resume_after_a_stop_equals_one_load(spark, tmp_path, sf0001, n):
     for name in ("dim_branch", "dim_category", "dim_product", "dim_payment", "dim_date", "fact_sales"):
         assert table_rows(resumed, name) == table_rows(whole, name), name
     assert table_rows(resumed, "load_history") == table_rows(whole, "load_history")
+
+
+def test_rows_are_dealt_before_the_first_of_an_id_is_taken(spark):
+    rows = spark.createDataFrame([("a", 1, 2, 5.0), ("a", 1, 1, 7.0), (None, 1, 3, 1.0)],
+                                 "sale_id string, file_id long, row_pos long, quantity double")
+    first = wo.first_per_id(rows, carry=["quantity"])
+    assert [tuple(r) for r in first.collect()] == [("a", 1, 1, 7.0)]
+    plan = first._jdf.queryExecution().sparkPlan().toString()
+    # Plans list the first step last.
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate"), plan
