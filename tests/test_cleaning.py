@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tendero.operators import analytics as an
 from tendero.operators import cleaning as cl
@@ -123,3 +124,15 @@ def test_rows_are_dealt_before_copies_are_grouped(spark):
     plan = cl.drop_exact_duplicates(fx.raw(spark))._jdf.queryExecution().executedPlan().toString()
     # Plans list the first step last.
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate"), plan
+
+
+def test_rows_are_compared_by_codes_of_their_spellings(spark):
+    rows, listed = fx.raw(spark), fx.aliases(spark)
+    spellings = cl.spelling_table(rows, listed).withColumn("code", F.monotonically_increasing_id()).localCheckpoint()
+    coded = cl.code_spellings(rows, spellings)
+    assert {dict(coded.dtypes)[c] for c in cl.SPELLING_COLUMNS} == {"bigint"}
+    for column in cl.SPELLING_COLUMNS:
+        pairs = rows.select("row_pos", column).join(coded.select("row_pos", F.col(column).alias("code")), "row_pos")
+        counts = pairs.agg(F.count_distinct(column), F.count_distinct("code"), F.count_distinct(column, "code"),
+                           F.count_if(F.col(column).isNull() != F.col("code").isNull())).first()
+        assert counts[0] == counts[1] == counts[2] and counts[3] == 0, column
