@@ -136,3 +136,9 @@ def test_rows_are_compared_by_codes_of_their_spellings(spark):
         counts = pairs.agg(F.count_distinct(column), F.count_distinct("code"), F.count_distinct(column, "code"),
                            F.count_if(F.col(column).isNull() != F.col("code").isNull())).first()
         assert counts[0] == counts[1] == counts[2] and counts[3] == 0, column
+
+
+def test_profile_from_cleaned_rows_equals_that_of_raw_rows(spark):
+    rows = fx.raw(spark)
+    typed = cl.clean_sales(rows, fx.aliases(spark)).typed
+    assert cl.profile_dataset(rows, typed).collect() == cl.profile_dataset(rows).collect()
