@@ -152,3 +152,15 @@ def test_rows_are_dealt_before_the_first_of_an_id_is_taken(spark):
     plan = first._jdf.queryExecution().sparkPlan().toString()
     # Plans list the first step last.
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate"), plan
+
+
+def test_members_of_all_dimensions_are_numbered_in_one_pass(spark):
+    batch = clean_rows(spark, BATCH).withColumn("_load", F.col("row_pos").cast("int"))
+    stored = {kind: spark.createDataFrame([(7, "Pan" if kind == "product" else None)], f"{key} long, name string")
+              for kind, key in wo.DIMENSION_IDS.items()}
+    new = wo.new_members(wo.batch_members(batch), stored)
+    assert sorted(tuple(r) for r in new.drop("category").collect()) == [
+        ("branch", "Nova Centro", 8), ("branch", "Nova Lomas", 9),
+        ("category", "Bebidas", 10), ("category", "Lácteos", 8), ("category", "Panadería", 9),
+        ("payment", "Efectivo", 8), ("payment", "Tarjeta", 9), ("payment", "Yape", 10),
+        ("product", "Leche 400G", 8)]
