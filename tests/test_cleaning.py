@@ -142,3 +142,14 @@ def test_profile_from_cleaned_rows_equals_that_of_raw_rows(spark):
     rows = fx.raw(spark)
     typed = cl.clean_sales(rows, fx.aliases(spark)).typed
     assert cl.profile_dataset(rows, typed).collect() == cl.profile_dataset(rows).collect()
+
+
+def test_few_rows_are_cleaned_alike_with_fewer_jobs(spark):
+    # The same made-up upload twice, under two file ids.
+    rows = fx.raw(spark).unionByName(fx.raw(spark, file_id=2))
+    usual = cl.clean_sales(rows, fx.aliases(spark), by=["file_id"])
+    few = cl.clean_sales(rows, fx.aliases(spark), by=["file_id"], few_rows=True)
+    for name in ("rows", "audit"):
+        a, b = getattr(usual, name), getattr(few, name)
+        assert a.columns == b.columns
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect())), name
