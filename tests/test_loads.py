@@ -9,10 +9,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tendero.operators import cleaning as cl
 from tendero.operators import warehouse as wo
 from tendero.schema import CLEAN_SALES
 from tendero.sources.warehouse import Warehouse, read_star, read_star_period
 
+from . import fixtures as fx
+
 T0 = datetime(2026, 1, 1, 12, 0)
 
 
@@ -164,3 +167,11 @@ def test_members_of_all_dimensions_are_numbered_in_one_pass(spark):
         ("category", "Bebidas", 10), ("category", "Lácteos", 8), ("category", "Panadería", 9),
         ("payment", "Efectivo", 8), ("payment", "Tarjeta", 9), ("payment", "Yape", 10),
         ("product", "Leche 400G", 8)]
+
+
+def test_members_without_first_rows_are_the_same_names(spark):
+    clean = cl.clean_sales(fx.raw(spark), fx.aliases(spark)).rows
+    whole, names = wo.batch_members(clean), wo.batch_members(clean, first_rows=False)
+    assert names.schema["first"].dataType == whole.schema["first"].dataType
+    assert names.where("first IS NOT NULL").count() == 0 < whole.where("first IS NOT NULL").count()
+    assert sorted(map(tuple, names.drop("first").collect())) == sorted(map(tuple, whole.drop("first").collect()))
