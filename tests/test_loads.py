@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tendero.operators import cleaning as cl
 from tendero.operators import warehouse as wo
 from tendero.schema import CLEAN_SALES
+from tendero.session import materialize
 from tendero.sources.warehouse import Warehouse, read_star, read_star_period
 
 from . import fixtures as fx
@@ -175,3 +178,18 @@ def test_members_without_first_rows_are_the_same_names(spark):
     assert names.schema["first"].dataType == whole.schema["first"].dataType
     assert names.where("first IS NOT NULL").count() == 0 < whole.where("first IS NOT NULL").count()
     assert sorted(map(tuple, names.drop("first").collect())) == sorted(map(tuple, whole.drop("first").collect()))
+
+
+def test_tables_between_steps_take_little_room(spark):
+    # Made-up names that repeat their beginnings, as products do.
+    df = spark.range(20_000).selectExpr("id", "concat('Product of the north ', id * 7919 % 20011) AS name").coalesce(1)
+    plain = tempfile.mkdtemp(prefix="tendero-test-") + "/plain"
+    df.write.option("compression", "snappy").parquet(plain)
+
+    def size(folder):
+        return sum(f.stat().st_size for f in Path(folder).glob("*.parquet"))
+
+    kept = materialize(df)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, df.collect()))
+    written = sum(Path(f.removeprefix("file://")).stat().st_size for f in kept.inputFiles())
+    assert written < 0.8 * size(plain)
