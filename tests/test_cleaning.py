@@ -126,6 +126,15 @@ def test_rows_are_dealt_before_copies_are_grouped(spark):
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate"), plan
 
 
+def test_more_rows_are_compared_by_more_tasks(spark, monkeypatch):
+    rows = fx.raw(spark).unionByName(fx.raw(spark, file_id=2))
+    first = sorted(map(tuple, cl.drop_exact_duplicates(rows).collect()), key=repr)
+    monkeypatch.setattr(cl, "TASK_ROWS", 2, raising=False)
+    fine = cl.drop_exact_duplicates(rows)
+    assert fine.rdd.getNumPartitions() == rows.count() // 2
+    assert sorted(map(tuple, fine.collect()), key=repr) == first
+
+
 def test_rows_are_compared_by_codes_of_their_spellings(spark):
     rows, listed = fx.raw(spark), fx.aliases(spark)
     spellings = cl.spelling_table(rows, listed).withColumn("code", F.monotonically_increasing_id()).localCheckpoint()
