@@ -160,6 +160,28 @@ def test_rows_are_dealt_before_the_first_of_an_id_is_taken(spark):
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate"), plan
 
 
+def test_new_facts_are_dealt_by_sale_id_once(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wo.star_incremental_load(wh, clean_rows(spark, BATCH[:2]), "f", T0)
+    plans, append = [], wh.append
+
+    def explained(name, df):
+        if name == "fact_sales":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        append(name, df)
+
+    monkeypatch.setattr(wh, "append", explained)
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        res = wo.star_incremental_load(wh, clean_rows(spark, BATCH), "g", T0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert res.new_rows == 3
+    # Once for the batch and once for the stored ids.
+    assert plans[0].count("Exchange hashpartitioning(sale_id") == 2, plans[0]
+
+
 def test_members_of_all_dimensions_are_numbered_in_one_pass(spark):
     batch = clean_rows(spark, BATCH).withColumn("_load", F.col("row_pos").cast("int"))
     stored = {kind: spark.createDataFrame([(7, "Pan" if kind == "product" else None)], f"{key} long, name string")
